@@ -51,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` in the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    Used where one intermediate result feeds several branches of a job, so
+    it is computed once and its lineage is cut.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
