@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS
+from corpusflow.operators import extract as ex
 from corpusflow.operators import lemmas, vocabulary as vb
 from corpusflow.operators.ranking import sequential_index, top_k, top_k_per_group
 from corpusflow.session import run_dir
@@ -215,3 +216,14 @@ def plot_ngram_counts(spark: SparkSession, tables: str, stop_words=ENGLISH_STOP_
     counts = vb.term_counts(docs, "movie_id")
     vocab = vb.fit_vocabulary(docs, "movie_id", max_df=max_df, max_features=max_features, counts=counts)
     return vb.bag_of_words(counts, vocab, "movie_id")
+
+
+def extract_key_phrases(spark: SparkSession, tables: str, max_chars: int = 5000) -> DataFrame:
+    """(movie_id, key_phrases) from a rule-based key phrase detector (RAKE).
+
+    Runs on the first ``max_chars`` characters of each non-null plot, so the
+    offsets match the text sent to a detector.
+    """
+    docs = unique_plots(spark, tables).where(F.col("plot").isNotNull()).select(
+        "movie_id", tx.truncate("plot", max_chars).alias("text"))
+    return ex.key_phrases(docs, "movie_id", "text")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import annotations as an
+from corpusflow.operators import extract as ex
 from corpusflow.session import run_dir
 from corpusflow.sources.tables import read_table
 
@@ -143,3 +144,43 @@ def release_event_analysis(spark: SparkSession, tables: str, out_dir: str | None
     return summary.fillna(zero).select(
         "release_id", "file_name", "line", F.col("n_entities").cast("int"), F.col("n_events").cast("int"),
         "n_mentions", "n_compact", "n_nodes", "n_edges")
+
+
+# -- rule-based detection ----------------------------------------------------------
+
+def gazetteer_lexicon(spark: SparkSession, tables: str) -> DataFrame:
+    """Stripped gazetteer surfaces, the smallest entry_id per surface."""
+    return ex.prepare_lexicon(read_table(spark, tables, "gazetteer"), "surface", "entry_id",
+                              ["entity_type", "group_key"])
+
+
+def trigger_lexicon(spark: SparkSession, tables: str) -> DataFrame:
+    """Lower-cased trigger phrases; a phrase listed twice keeps its smallest trigger_id."""
+    return ex.prepare_lexicon(read_table(spark, tables, "trigger_lexicon"), "trigger", "trigger_id",
+                              ["event_type"], lower=True)
+
+
+def extract_entities(spark: SparkSession, tables: str) -> DataFrame:
+    """Gazetteer names in each release line, longest match first, as typed mentions."""
+    releases = read_table(spark, tables, "releases", spread=True)
+    found = ex.match_lexicon(releases, "release_id", "text", gazetteer_lexicon(spark, tables),
+                             ["entity_type", "group_key", "entry_id"])
+    return found.select("release_id", "begin_offset", "end_offset", "text", "entity_type", "group_key", "entry_id")
+
+
+def extract_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Finance events, triggers, arguments and entity groups of each release line,
+    in the detector's nested schema (release_id, file_name, line, entities, events)."""
+    releases = read_table(spark, tables, "releases", spread=True)
+    mentions = extract_entities(spark, tables)
+    lowered = releases.select("release_id", F.lower("text").alias("text"))
+    triggers = ex.match_lexicon(lowered, "release_id", "text", trigger_lexicon(spark, tables),
+                                ["event_type", "trigger_id"])
+    original = releases.select("release_id", "text")
+    triggers = (triggers.join(original.withColumnRenamed("text", "_orig"), "release_id")
+                .withColumn("text", F.col("_orig").substr(F.col("begin_offset") + 1,
+                                                          F.col("end_offset") - F.col("begin_offset")))
+                .drop("_orig"))
+    nested = ex.assemble_events(releases, "release_id", "text", mentions, triggers)
+    return (releases.select("release_id", "file_name", "line").join(nested, "release_id")
+            .select("release_id", "file_name", "line", "entities", "events"))

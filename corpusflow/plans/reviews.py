@@ -9,6 +9,8 @@ aggregates, which combine partial counts map-side before the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS, SENTIMENT_KEEP_WORDS, review_stop_words
 from corpusflow.operators import lemmas, stems
-from corpusflow.session import run_dir
+from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import SCHEMAS, read_table
 
 REVIEW_COLUMNS = [f.name for f in SCHEMAS["reviews"].fields]
@@ -161,11 +163,74 @@ def _presence(tokens_col: str, vocab: list[str]):
                        lambda t: F.when(F.array_contains(tokens_col, t), 1.0).otherwise(0.0))
 
 
-def _scaled(col: str, lo: float | None, hi: float | None):
+def _scaled(col, lo: float | None, hi: float | None):
+    """(x - lo) / (hi - lo), with a divisor of 1 when the bounds are equal; not clipped."""
     lo = lo if lo is not None else 0.0
     hi = hi if hi is not None else lo
     span = (hi - lo) if hi != lo else 1.0
-    return ((F.col(col) - F.lit(lo)) / F.lit(span)).cast("double")
+    return ((col - F.lit(lo)) / F.lit(span)).cast("double")
+
+
+def with_review_terms(rows: DataFrame) -> DataFrame:
+    """Add ``summary_terms`` and ``review_terms``: the vectoriser tokens of the
+    cleaned (stemmed) summary and review text."""
+    docs = rows.select("review_id", review_tokens(F.col("summary")).alias("summary_tokens"),
+                       review_tokens(F.col("review_text")).alias("review_tokens"))
+    cleaned = stem_tokens(docs, "review_id", ["summary_tokens", "review_tokens"])
+    terms = cleaned.select("review_id", tx.vectorizer_tokens("summary_tokens").alias("summary_terms"),
+                           tx.vectorizer_tokens("review_tokens").alias("review_terms"))
+    return rows.join(terms, "review_id")
+
+
+@dataclass
+class ReviewFeaturizer:
+    """Fitted state of the 202-value review features (all learned on train rows)."""
+    mean_votes: float
+    time_lo: float | None
+    time_hi: float | None
+    votes_lo: float | None
+    votes_hi: float | None
+    summary_vocab: list[str]
+    review_vocab: list[str]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """(review_id, label, features) plus the other columns of ``rows``, which
+        must carry the review columns and the term columns of :func:`with_review_terms`."""
+        filled = F.coalesce(F.col("log_votes"), F.lit(self.mean_votes))
+        features = F.concat(
+            F.array(_scaled(F.col("review_time"), self.time_lo, self.time_hi),
+                    _scaled(filled, self.votes_lo, self.votes_hi)),
+            _presence("summary_terms", self.summary_vocab), _presence("review_terms", self.review_vocab))
+        return rows.withColumn("label", F.when(F.col("is_positive") == 0, 1).otherwise(0)) \
+                   .withColumn("features", features)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = ([("mean_log_votes", None, self.mean_votes), ("review_time_min", None, self.time_lo),
+                 ("review_time_max", None, self.time_hi), ("log_votes_min", None, self.votes_lo),
+                 ("log_votes_max", None, self.votes_hi)]
+                + [("summary_term", t, float(i)) for i, t in enumerate(self.summary_vocab)]
+                + [("review_term", t, float(i)) for i, t in enumerate(self.review_vocab)])
+        spark.createDataFrame(rows, "name string, term string, value double").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ReviewFeaturizer":
+        rows = spark.read.parquet(path).collect()  # bounded: 5 values and the two capped vocabularies
+        values = {r["name"]: r["value"] for r in rows if r["term"] is None}
+        vocab = {k: [r["term"] for r in sorted((r for r in rows if r["name"] == k), key=lambda r: r["value"])]
+                 for k in ("summary_term", "review_term")}
+        return cls(values["mean_log_votes"], values["review_time_min"], values["review_time_max"],
+                   values["log_votes_min"], values["log_votes_max"], vocab["summary_term"], vocab["review_term"])
+
+
+def fit_featurizer(train: DataFrame, n_summary: int = 50, n_review: int = 150) -> ReviewFeaturizer:
+    """Fit the vote mean, numeric bounds and both vocabularies on train rows."""
+    mean_votes = train.agg(F.avg("log_votes")).first()[0]
+    mean_votes = float(mean_votes) if mean_votes is not None else 0.0
+    b = (train.withColumn("log_votes", F.coalesce("log_votes", F.lit(mean_votes)))
+         .agg(F.min("review_time"), F.max("review_time"), F.min("log_votes"), F.max("log_votes")).first())
+    as_float = [float(v) if v is not None else None for v in b]
+    return ReviewFeaturizer(mean_votes, *as_float, _binary_vocabulary(train, "summary_terms", n_summary),
+                            _binary_vocabulary(train, "review_terms", n_review))
 
 
 def build_review_features(spark: SparkSession, tables: str, out_dir: str, n_summary: int = 50,
@@ -176,40 +241,10 @@ def build_review_features(spark: SparkSession, tables: str, out_dir: str, n_summ
     ``out_dir/fitted``.
     """
     reviews = ingest_reviews(spark, tables, f"{out_dir}/ingest").withColumn("split", tx.split_of("review_id"))
-    docs = reviews.select("review_id", review_tokens(F.col("summary")).alias("summary_tokens"),
-                          review_tokens(F.col("review_text")).alias("review_tokens"))
-    cleaned = stem_tokens(docs, "review_id", ["summary_tokens", "review_tokens"])
-    terms = cleaned.select("review_id", tx.vectorizer_tokens("summary_tokens").alias("summary_terms"),
-                           tx.vectorizer_tokens("review_tokens").alias("review_terms"))
-    rows = reviews.join(terms, "review_id")
-    rows.write.parquet(f"{out_dir}/rows")
-    rows = spark.read.parquet(f"{out_dir}/rows")
-    train = rows.where(F.col("split") == "train")
-
-    mean_votes = train.agg(F.avg("log_votes")).first()[0]
-    mean_votes = float(mean_votes) if mean_votes is not None else 0.0
-    filled = rows.withColumn("log_votes", F.coalesce("log_votes", F.lit(mean_votes)))
-    b = (filled.where(F.col("split") == "train")
-         .agg(F.min("review_time"), F.max("review_time"), F.min("log_votes"), F.max("log_votes")).first())
-    summary_vocab = _binary_vocabulary(train, "summary_terms", n_summary)
-    review_vocab = _binary_vocabulary(train, "review_terms", n_review)
-
-    fitted = spark.createDataFrame(
-        [("mean_log_votes", None, float(mean_votes)),
-         ("review_time_min", None, float(b[0]) if b[0] is not None else None),
-         ("review_time_max", None, float(b[1]) if b[1] is not None else None),
-         ("log_votes_min", None, float(b[2]) if b[2] is not None else None),
-         ("log_votes_max", None, float(b[3]) if b[3] is not None else None)]
-        + [("summary_term", t, float(i)) for i, t in enumerate(summary_vocab)]
-        + [("review_term", t, float(i)) for i, t in enumerate(review_vocab)],
-        "name string, term string, value double")
-    fitted.write.parquet(f"{out_dir}/fitted")
-
-    features = F.concat(
-        F.array(_scaled("review_time", b[0], b[1]), _scaled("log_votes", b[2], b[3])),
-        _presence("summary_terms", summary_vocab), _presence("review_terms", review_vocab))
-    return filled.select("review_id", "split", F.when(F.col("is_positive") == 0, 1).otherwise(0).alias("label"),
-                         features.alias("features"))
+    rows = materialize(with_review_terms(reviews), f"{out_dir}/rows")
+    featurizer = fit_featurizer(rows.where(F.col("split") == "train"), n_summary, n_review)
+    featurizer.save(spark, f"{out_dir}/fitted")
+    return featurizer.transform(rows).select("review_id", "split", "label", "features")
 
 
 def review_features(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -228,7 +263,8 @@ def split_metrics(scored: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(pred & actual), F.count_if(actual)).cast("double").alias("recall"))
 
 
-def _score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
+def score_features(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
+    """Add p_negative, the model's probability of a negative review."""
     vec = features.withColumn("fv", array_to_vector("features"))
     out = model.transform(vec)
     return out.withColumn("p_negative", vector_to_array("probability")[1]).drop("fv", "rawPrediction",
@@ -248,7 +284,7 @@ def train_sentiment(spark: SparkSession, tables: str, out_dir: str, reg_grid=(0.
     best = None
     for reg in reg_grid:
         model = LogisticRegression(featuresCol="fv", labelCol="label", regParam=reg, maxIter=100).fit(train)
-        acc = (split_metrics(_score(model, features.where(F.col("split") == "validation")))
+        acc = (split_metrics(score_features(model, features.where(F.col("split") == "validation")))
                .first())
         acc = acc["accuracy"] if acc is not None else 0.0
         if best is None or acc > best[0]:
@@ -262,7 +298,7 @@ def review_sentiment_training(spark: SparkSession, tables: str, out_dir: str | N
     """The whole sentiment job; returns accuracy, precision and recall per split."""
     out_dir = out_dir or run_dir(spark, "sentiment")
     features, model, _ = train_sentiment(spark, tables, out_dir)
-    metrics = split_metrics(_score(model, features))
+    metrics = split_metrics(score_features(model, features))
     metrics.write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
 
@@ -271,5 +307,11 @@ def score_reviews(spark: SparkSession, tables: str, out_dir: str | None = None)
     """(review_id, p_negative, is_negative) for every valid review, with a freshly trained model."""
     out_dir = out_dir or run_dir(spark, "sentiment_scores")
     features, model, _ = train_sentiment(spark, tables, out_dir)
-    return _score(model, features).select("review_id", "p_negative",
+    return score_features(model, features).select("review_id", "p_negative",
                                           (F.col("p_negative") >= 0.5).alias("is_negative"))
+
+
+def load_sentiment(spark: SparkSession, out_dir: str) -> tuple[ReviewFeaturizer, LogisticRegressionModel]:
+    """The featurizer and classifier saved by :func:`train_sentiment` under ``out_dir``."""
+    return (ReviewFeaturizer.load(spark, f"{out_dir}/features/fitted"),
+            LogisticRegressionModel.load(f"{out_dir}/model"))

@@ -1,0 +1,51 @@
+"""Upserting micro-batches into a bucketed current-version table.
+
+The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  A
+micro-batch touches only the buckets of its keys: those buckets are read,
+merged with the batch (the row with the latest ordering value wins), staged
+in the shared folder to cut lineage, and written back with dynamic partition
+overwrite, which replaces only the touched buckets.  Merging is idempotent,
+so a micro-batch that Spark replays after a failure gives the same table.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def _latest(df: DataFrame, key: str, order_col: str, columns: list[str]) -> DataFrame:
+    return df.groupBy(key).agg(F.max_by(F.struct(*columns), order_col).alias("_r")).select("_r.*")
+
+
+def table_exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def upsert_latest(batch: DataFrame, table_path: str, staging_dir: str, key: str, order_col: str,
+                  buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``table_path``: per key, the row with the
+    largest ``order_col`` among the stored and arriving rows is kept."""
+    spark = batch.sparkSession
+    columns = [c for c in batch.columns if c != "bucket"]
+    arriving = _latest(batch, key, order_col, columns).withColumn(
+        "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]  # at most `buckets`
+    if not touched:
+        return
+    merged = arriving
+    if table_exists(spark, table_path):
+        stored = spark.read.parquet(table_path).where(F.col("bucket").isin(touched)).select(*columns, "bucket")
+        merged = _latest(stored.unionByName(arriving), key, order_col, columns + ["bucket"])
+    stage = f"{staging_dir}/{uuid.uuid4().hex}"
+    merged.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))
