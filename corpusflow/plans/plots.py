@@ -227,3 +227,72 @@ def extract_key_phrases(spark: SparkSession, tables: str, max_chars: int = 5000)
     docs = unique_plots(spark, tables).where(F.col("plot").isNotNull()).select(
         "movie_id", tx.truncate("plot", max_chars).alias("text"))
     return ex.key_phrases(docs, "movie_id", "text")
+
+
+# -- reference SQL (DuckDB) for tests --------------------------------------------
+# Python's Unicode white space as an RE2 class.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_PLOTS = "(SELECT DISTINCT ON (movie_id) movie_id, plot FROM plots)"
+
+# The 20 commonest raw white-space tokens.
+TOP_RAW_WORDS_SQL = f"""
+WITH w AS (SELECT unnest(regexp_split_to_array(plot, '{_WS}+')) AS word FROM {_PLOTS} WHERE plot IS NOT NULL),
+c AS (SELECT word, COUNT(*)::BIGINT AS n FROM w WHERE word <> '' GROUP BY word)
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n
+FROM c ORDER BY n DESC, word LIMIT 20
+"""
+
+# Word-count statistics of plots (pieces between single spaces).
+WORD_COUNT_STATS_SQL = f"""
+WITH w AS (SELECT len(string_split(plot, ' '))::BIGINT AS wc FROM {_PLOTS} WHERE plot IS NOT NULL)
+SELECT COUNT(*)::BIGINT AS n_docs, AVG(wc) AS mean, STDDEV_SAMP(wc) AS std, MIN(wc) AS min,
+       quantile_cont(wc, 0.25) AS q25, quantile_cont(wc, 0.5) AS median, quantile_cont(wc, 0.75) AS q75,
+       MAX(wc) AS max
+FROM w
+"""
+
+# Plot normalisation: links, case, white space, then tags.
+NORMALIZE_SQL = f"""
+SELECT movie_id,
+       regexp_replace(
+         regexp_replace(regexp_replace(lower(regexp_replace(plot, 'http[^{_WS[1:-1]}]+', '', 'g')),
+                                       '^{_WS}+|{_WS}+$', '', 'g'),
+                        '{_WS}+', ' ', 'g'),
+         '<[^\\n]*?>', '', 'g') AS text
+FROM {_PLOTS}
+"""
+
+_VOCAB_DOCS = f"""
+docs AS (SELECT movie_id, regexp_extract_all(lower(coalesce(plot, '')), '[\\pL\\pN_]{{2,}}') AS tokens FROM {_PLOTS}),
+counts AS (SELECT movie_id, term, COUNT(*)::BIGINT AS count FROM (SELECT movie_id, unnest(tokens) AS term FROM docs)
+           GROUP BY movie_id, term),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_id, SUM(count)::BIGINT AS tf,
+                 COUNT(*)::BIGINT AS df FROM counts GROUP BY term),
+n AS (SELECT COUNT(*) AS n_docs FROM docs)
+"""
+
+# Vocabulary of plot terms, numbered alphabetically.
+FIT_VOCABULARY_SQL = f"WITH {_VOCAB_DOCS} SELECT term, term_id, tf, df FROM vocab"
+
+# Count bag of words.
+BOW_COUNTS_SQL = f"""WITH {_VOCAB_DOCS}
+SELECT c.movie_id, v.term_id, c.count FROM counts c JOIN vocab v USING (term)"""
+
+# Binary bag of words.
+BOW_BINARY_SQL = f"""WITH {_VOCAB_DOCS}
+SELECT c.movie_id, v.term_id, 1 AS value FROM counts c JOIN vocab v USING (term)"""
+
+# Smoothed idf.
+IDF_SQL = f"""WITH {_VOCAB_DOCS}
+SELECT term, term_id, ln((n_docs + 1.0) / (df + 1)) + 1 AS idf FROM vocab, n"""
+
+# L2-normalised term frequencies.
+TF_SQL = f"""WITH {_VOCAB_DOCS}
+SELECT c.movie_id, v.term_id, c.count / sqrt(SUM(c.count * c.count) OVER (PARTITION BY c.movie_id)) AS weight
+FROM counts c JOIN vocab v USING (term)"""
+
+# L2-normalised TF-IDF.
+TFIDF_SQL = f"""WITH {_VOCAB_DOCS},
+raw AS (SELECT c.movie_id, v.term_id, c.count * (ln((n_docs + 1.0) / (v.df + 1)) + 1) AS r
+        FROM counts c JOIN vocab v USING (term), n)
+SELECT movie_id, term_id, r / sqrt(SUM(r * r) OVER (PARTITION BY movie_id)) AS weight FROM raw"""

@@ -186,3 +186,13 @@ def write_training_shards(spark: SparkSession, tables: str, out_dir: str | None
     (matrix.join(assigned.select("post_id", "shard"), "post_id")
      .write.partitionBy("split", "shard").parquet(f"{out_dir}/shards"))
     return assigned
+
+
+# -- reference SQL (DuckDB) for tests --------------------------------------------
+
+# Files, empty files and bytes per newsgroup.
+NEWSGROUP_STATS_SQL = """
+SELECT newsgroup, COUNT(*)::BIGINT AS n_posts, COUNT_IF(octet_length(content) = 0)::BIGINT AS n_empty,
+       SUM(octet_length(content))::BIGINT AS n_bytes
+FROM posts GROUP BY newsgroup
+"""

@@ -184,3 +184,39 @@ def extract_events(spark: SparkSession, tables: str) -> DataFrame:
     nested = ex.assemble_events(releases, "release_id", "text", mentions, triggers)
     return (releases.select("release_id", "file_name", "line").join(nested, "release_id")
             .select("release_id", "file_name", "line", "entities", "events"))
+
+
+# -- reference SQL (DuckDB) for tests --------------------------------------------
+_ANN = "(SELECT DISTINCT ON (release_id) * FROM release_annotations)"
+
+# Events per first-trigger type, and release lines having one.
+EVENT_TYPE_COUNTS_SQL = f"""
+WITH t AS (SELECT release_id, unnest(list_transform(list_filter(events, lambda e: len(e.triggers) > 0),
+                                                    lambda e: e.triggers[1].type)) AS event_type FROM {_ANN})
+SELECT event_type, COUNT(*)::BIGINT AS n_events, COUNT(DISTINCT release_id)::BIGINT AS n_releases
+FROM t GROUP BY event_type
+"""
+
+# One row per mention with its positions.
+FLATTEN_MENTIONS_SQL = f"""
+WITH g AS (SELECT release_id, (i - 1)::INT AS entity_index, entities[i].mentions AS ms
+           FROM {_ANN} a, range(1, len(a.entities) + 1) r(i)),
+m AS (SELECT release_id, entity_index, (j - 1)::INT AS mention_index, ms[j] AS m
+      FROM g, range(1, len(g.ms) + 1) r(j))
+SELECT release_id, entity_index, mention_index, m.begin_offset, m.end_offset, m.score, m.text, m.type,
+       m.group_score FROM m
+"""
+
+# One row per (event, argument, trigger).
+FLATTEN_EVENTS_SQL = f"""
+WITH e AS (SELECT release_id, (i - 1)::INT AS event_index, events[i] AS ev
+           FROM {_ANN} a, range(1, len(a.events) + 1) r(i)),
+ea AS (SELECT release_id, event_index, ev, (j - 1)::INT AS argument_index, ev.arguments[j] AS arg
+       FROM e, range(1, len(e.ev.arguments) + 1) r(j)),
+eat AS (SELECT release_id, event_index, argument_index, arg, (k - 1)::INT AS trigger_index, ev.triggers[k] AS t
+        FROM ea, range(1, len(ea.ev.triggers) + 1) r(k))
+SELECT release_id, event_index, argument_index, trigger_index, arg.entity_index, arg.role,
+       arg.score AS argument_score, t.text AS trigger_text, t.type AS trigger_type, t.score AS trigger_score,
+       t.group_score AS trigger_group_score
+FROM eat
+"""

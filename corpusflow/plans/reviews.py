@@ -315,3 +315,41 @@ def load_sentiment(spark: SparkSession, out_dir: str) -> tuple[ReviewFeaturizer,
     """The featurizer and classifier saved by :func:`train_sentiment` under ``out_dir``."""
     return (ReviewFeaturizer.load(spark, f"{out_dir}/features/fitted"),
             LogisticRegressionModel.load(f"{out_dir}/model"))
+
+
+# -- reference SQL (DuckDB) for tests: the same results stated as queries ----------
+
+# Raw rows per non-null label value.
+LABEL_COUNTS_SQL = """
+SELECT is_positive, COUNT(*)::BIGINT AS n_rows
+FROM reviews WHERE is_positive IS NOT NULL GROUP BY is_positive
+"""
+
+# Seeded MD5 bucket split of every distinct review id.
+SPLIT_SQL = """
+SELECT review_id,
+       CASE WHEN b < 80 THEN 'train' WHEN b < 90 THEN 'validation' ELSE 'test' END AS split
+FROM (SELECT DISTINCT review_id,
+             (('0x' || substr(md5('324:' || review_id::VARCHAR), 1, 8))::UBIGINT % 100) AS b
+      FROM reviews)
+"""
+
+# Valid current reviews per product and their negative share.
+NEGATIVE_SHARE_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY received_at DESC) AS rn
+                 FROM reviews) WHERE rn = 1)
+SELECT product_id, COUNT(*)::BIGINT AS n_reviews, COUNT_IF(is_positive = 0)::BIGINT AS n_negative,
+       COUNT_IF(is_positive = 0) / COUNT(*) AS negative_share
+FROM cur WHERE is_positive IN (0, 1) GROUP BY product_id
+"""
+
+# Current versions with valid labels, NaN votes as null.
+INGEST_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY received_at DESC) AS rn
+                 FROM reviews) WHERE rn = 1)
+SELECT review_id, product_id, review_text, summary, verified, review_time,
+       CASE WHEN isnan(log_votes) THEN NULL ELSE log_votes END AS log_votes, is_positive, received_at
+FROM cur WHERE is_positive IN (0, 1)
+"""

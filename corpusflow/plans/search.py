@@ -139,3 +139,54 @@ def facet_doc_count(spark: SparkSession, tables: str) -> DataFrame:
     stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f).cast("long").alias("n_docs"))
                                   for f in ("all",) + FACETS]))
     return counts.select(stacked.alias("s")).select("s.facet", "s.n_docs")
+
+
+# -- reference SQL (DuckDB) for tests --------------------------------------------
+
+# Entity texts by type per film.
+ENTITIES_BY_TYPE_SQL = """
+SELECT movie_id,
+  list_transform(list_filter(entities, lambda e: e.type = 'PERSON'), lambda e: e.text) AS persons,
+  list_transform(list_filter(entities, lambda e: e.type = 'LOCATION'), lambda e: e.text) AS locations,
+  list_transform(list_filter(entities, lambda e: e.type = 'EVENT'), lambda e: e.text) AS events,
+  list_transform(list_filter(entities, lambda e: e.type = 'ORGANIZATION'), lambda e: e.text) AS organizations
+FROM (SELECT DISTINCT ON (movie_id) * FROM plot_entities)
+"""
+
+_DOCS = """
+docs AS (
+  SELECT p.movie_id, list_transform(k.key_phrases, lambda x: x.text) AS keyphrases,
+    list_transform(list_filter(e.entities, lambda x: x.type = 'PERSON'), lambda x: x.text) AS persons,
+    list_transform(list_filter(e.entities, lambda x: x.type = 'LOCATION'), lambda x: x.text) AS locations,
+    list_transform(list_filter(e.entities, lambda x: x.type = 'EVENT'), lambda x: x.text) AS events,
+    list_transform(list_filter(e.entities, lambda x: x.type = 'ORGANIZATION'), lambda x: x.text) AS organizations
+  FROM (SELECT DISTINCT ON (movie_id) * FROM plots WHERE plot IS NOT NULL) p
+  JOIN (SELECT DISTINCT ON (movie_id) * FROM plot_phrases) k USING (movie_id)
+  JOIN (SELECT DISTINCT ON (movie_id) * FROM plot_entities) e USING (movie_id)
+  JOIN films f USING (movie_id))
+"""
+
+# Documents per facet with a non-empty array, and in total.
+FACET_DOC_COUNT_SQL = f"""
+WITH {_DOCS}
+SELECT 'all' AS facet, COUNT(*)::BIGINT AS n_docs FROM docs
+UNION ALL SELECT 'keyphrases', COUNT_IF(len(keyphrases) > 0)::BIGINT FROM docs
+UNION ALL SELECT 'persons', COUNT_IF(len(persons) > 0)::BIGINT FROM docs
+UNION ALL SELECT 'locations', COUNT_IF(len(locations) > 0)::BIGINT FROM docs
+UNION ALL SELECT 'events', COUNT_IF(len(events) > 0)::BIGINT FROM docs
+UNION ALL SELECT 'organizations', COUNT_IF(len(organizations) > 0)::BIGINT FROM docs
+"""
+
+# Top 25 values per facet by documents.
+FACET_TOP_TERMS_SQL = f"""
+WITH {_DOCS},
+v AS (SELECT movie_id, 'keyphrases' AS facet, unnest(list_distinct(keyphrases)) AS text FROM docs
+      UNION ALL SELECT movie_id, 'persons', unnest(list_distinct(persons)) FROM docs
+      UNION ALL SELECT movie_id, 'locations', unnest(list_distinct(locations)) FROM docs
+      UNION ALL SELECT movie_id, 'events', unnest(list_distinct(events)) FROM docs
+      UNION ALL SELECT movie_id, 'organizations', unnest(list_distinct(organizations)) FROM docs),
+c AS (SELECT facet, text, COUNT(*)::BIGINT AS n_docs FROM v WHERE text IS NOT NULL GROUP BY facet, text),
+r AS (SELECT facet, (row_number() OVER (PARTITION BY facet ORDER BY n_docs DESC, text))::INT AS rank, text, n_docs
+      FROM c)
+SELECT facet, rank, text, n_docs FROM r WHERE rank <= 25
+"""
