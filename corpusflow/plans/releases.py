@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import annotations as an
 from corpusflow.operators import extract as ex
 from corpusflow.session import run_dir
-from corpusflow.sources.tables import read_table
+from corpusflow.sources.tables import SCHEMAS, read_table
 
 ANNOTATION_COLUMNS = ["release_id", "file_name", "line", "entities", "events"]
 
@@ -182,8 +182,10 @@ def extract_events(spark: SparkSession, tables: str) -> DataFrame:
                                                           F.col("end_offset") - F.col("begin_offset")))
                 .drop("_orig"))
     nested = ex.assemble_events(releases, "release_id", "text", mentions, triggers)
+    schema = SCHEMAS["release_annotations"]
     return (releases.select("release_id", "file_name", "line").join(nested, "release_id")
-            .select("release_id", "file_name", "line", "entities", "events"))
+            .select("release_id", "file_name", "line", F.col("entities").cast(schema["entities"].dataType),
+                    F.col("events").cast(schema["events"].dataType)))
 
 
 # -- reference SQL (DuckDB) for tests --------------------------------------------
