@@ -88,10 +88,16 @@ def uniqueness(terms: DataFrame) -> DataFrame:
     return per_topic.unionByName(overall)
 
 
-def unit(vector_col: str):
-    """The vector over its Euclidean norm; a zero vector stays zero."""
+def with_unit(df: DataFrame, vector_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the vector over its Euclidean norm; a zero vector stays zero.
+
+    The norm gets its own column first, so the per-element division does not
+    recompute it for every element.
+    """
     norm = F.sqrt(F.aggregate(vector_col, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.transform(vector_col, lambda x: F.when(norm > 0, x.cast("double") / norm).otherwise(F.lit(0.0)))
+    with_norm = df.withColumn("_norm", norm)
+    return with_norm.withColumn(out_col, F.transform(vector_col, lambda x: F.when(
+        F.col("_norm") > 0, x.cast("double") / F.col("_norm")).otherwise(F.lit(0.0)))).drop("_norm")
 
 
 def coherence(terms: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -103,8 +109,9 @@ def coherence(terms: DataFrame, vectors: DataFrame) -> DataFrame:
     (|sum u|^2 - sum |u|^2) / 2, so no pairs are materialised: each topic sums
     its unit vectors component-wise.
     """
-    with_vec = (terms.select("topic", "term").distinct()
-                .join(vectors.select(F.col("word").alias("term"), unit("vector").alias("u")), "term"))
+    matched = (terms.select("topic", "term").distinct()
+               .join(vectors.select(F.col("word").alias("term"), "vector"), "term"))
+    with_vec = with_unit(matched, "vector", "u").drop("vector")
     comps = with_vec.select("topic", "term", F.posexplode("u").alias("i", "x"))
     sums = comps.groupBy("topic", "i").agg(F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("sq"))
     per_topic = sums.groupBy("topic").agg(F.sum(F.col("s") * F.col("s")).alias("ss"), F.sum("sq").alias("norms"))

@@ -32,7 +32,7 @@ class TopicRun:
     model: LocalLDAModel
 
 
-def lda(k: int = N_TOPICS, max_iter: int = 25, subsampling: float = 0.3, seed: int = SEED) -> LDA:
+def lda(k: int = N_TOPICS, max_iter: int = 15, subsampling: float = 0.5, seed: int = SEED) -> LDA:
     return LDA(k=k, optimizer="online", maxIter=max_iter, subsamplingRate=subsampling, seed=seed,
                featuresCol="features")
 
