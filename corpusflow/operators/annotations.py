@@ -42,8 +42,15 @@ def _arguments(event: Column) -> Column:
 
 
 def explode_rows(df: DataFrame, keys: list[str], rows: Column) -> DataFrame:
-    """One output row per struct of ``rows``, with ``keys`` copied."""
-    return df.select(*keys, F.inline(rows))
+    """One output row per struct of ``rows``, with ``keys`` copied.
+
+    ``inline_outer`` plus a filter on the struct's first field (a position,
+    never null) is used instead of ``inline``, for which Spark would infer a
+    ``size(rows) > 0`` filter that evaluates the whole array expression twice.
+    """
+    out = df.select(*keys, F.inline_outer(rows))
+    first = [c for c in out.columns if c not in keys][0]
+    return out.where(F.col(first).isNotNull())
 
 
 # -- spans and flat tables -------------------------------------------------------

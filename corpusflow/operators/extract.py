@@ -34,8 +34,8 @@ def word_run_rows(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     running sum of piece lengths over a window per document, so the work per
     document is linear in its length.
     """
-    pieces = docs.select(key, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(PIECE), F.lit(0)))
-                         .alias("pos", "piece"))
+    pieces = (docs.select(key, F.posexplode_outer(F.regexp_extract_all(F.col(text_col), F.lit(PIECE), F.lit(0)))
+                          .alias("pos", "piece")).where(F.col("piece").isNotNull()))
     w = Window.partitionBy(key).orderBy("pos")
     offsets = pieces.select(
         key, "pos", "piece",
@@ -90,7 +90,7 @@ def match_lexicon(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
         m.start >= acc.last_end,
         F.struct((m.start - m.neg_len).alias("last_end"), F.concat(acc.out, F.array(m)).alias("out"))).otherwise(acc),
         lambda acc: acc.out)
-    return (per_doc.select(key, F.inline(chosen))
+    return (per_doc.select(key, F.inline_outer(chosen)).where(F.col("start").isNotNull())
             .select(key, F.col("start").cast("int").alias("begin_offset"),
                     (F.col("start") - F.col("neg_len")).cast("int").alias("end_offset"), "text", *payload))
 

@@ -39,28 +39,54 @@ def fit_lemmas(vocabulary: DataFrame, term_col: str = "term") -> DataFrame:
 
 def distinct_tokens(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """The distinct tokens of a corpus as a one-column ``term`` table."""
-    return docs.select(F.explode(tokens_col).alias("term")).distinct()
+    return explode_tokens(docs, tokens_col).distinct()
+
+
+def explode_tokens(docs: DataFrame, tokens_col: str = "tokens", keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per token, as (*keys, term).
+
+    ``explode_outer`` plus a null filter is used instead of ``explode``:
+    for ``explode`` Spark infers a ``size(tokens) > 0`` filter and pushes it
+    below the projection, which would evaluate a computed token array (the
+    whole cleaning pipeline) twice per row.
+    """
+    return (docs.select(*keys, F.explode_outer(tokens_col).alias("term"))
+            .where(F.col("term").isNotNull()))
+
+
+def _tagged(col: str, index: int):
+    """(c, pos, term) structs of one token column, tagged with its index."""
+    arr = F.coalesce(F.col(col), F.array().cast("array<string>"))
+    return F.transform(arr, lambda t, i: F.struct(F.lit(index).alias("_c"), i.alias("_pos"), t.alias("_term")))
+
+
+def map_token_columns(docs: DataFrame, key: str, mapping: DataFrame, columns: list[str], from_col: str = "term",
+                      to_col: str = "lemma") -> DataFrame:
+    """Replace the tokens of several array columns through one (term -> form) table.
+
+    All columns are exploded in one pass (tagged by column), joined once to
+    the entries that change a term, and regrouped per document in one
+    aggregation; order and repeats are kept and every document is returned.
+    """
+    m = (mapping.select(F.col(from_col).alias("_term"), F.col(to_col).alias("_to"))
+         .where(F.col("_term") != F.col("_to")))
+    tagged = F.concat(*[_tagged(c, i) for i, c in enumerate(columns)])
+    exploded = docs.select(key, F.inline_outer(tagged))
+    joined = exploded.join(m, "_term", "left")
+    tok = F.coalesce(F.col("_to"), F.col("_term"))
+    aggs = [F.sort_array(F.collect_list(F.when((F.col("_c") == i) & F.col("_pos").isNotNull(),
+                                                F.struct(F.col("_pos"), tok.alias("_tok"))))).alias(f"_s{i}")
+            for i in range(len(columns))]
+    regrouped = joined.groupBy(key).agg(*aggs)
+    return regrouped.select(key, *[F.col(f"_s{i}._tok").alias(c) for i, c in enumerate(columns)])
 
 
 def map_tokens(docs: DataFrame, key: str, mapping: DataFrame, tokens_col: str = "tokens",
-               from_col: str = "term", to_col: str = "lemma", drop_unmapped: bool = False) -> DataFrame:
+               from_col: str = "term", to_col: str = "lemma") -> DataFrame:
     """Replace each token through a (term -> normal form) table, keeping token order.
 
-    Tokens are exploded with their positions, joined to the mapping by term and
-    regrouped per document; every input document is kept, empty ones too.
-    Only entries that change a term are joined unless ``drop_unmapped`` asks to
-    drop tokens without an entry.
+    Tokens are exploded with their positions, joined to the entries that
+    change a term and regrouped per document; every input document is kept,
+    empty ones too.
     """
-    m = mapping.select(F.col(from_col).alias("_term"), F.col(to_col).alias("_to"))
-    if not drop_unmapped:
-        m = m.where(F.col("_term") != F.col("_to"))
-    exploded = docs.select(key, F.posexplode_outer(tokens_col).alias("_pos", "_term"))
-    joined = exploded.join(m, "_term", "left")
-    if drop_unmapped:
-        tok = F.col("_to")
-    else:
-        tok = F.coalesce(F.col("_to"), F.col("_term"))
-    keep = F.col("_pos").isNotNull() & tok.isNotNull()
-    regrouped = joined.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.when(keep, F.struct(F.col("_pos"), tok.alias("_tok"))))).alias("_s"))
-    return regrouped.select(key, F.col("_s._tok").alias(tokens_col))
+    return map_token_columns(docs, key, mapping, [tokens_col], from_col, to_col)

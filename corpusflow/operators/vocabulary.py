@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.operators.lemmas import explode_tokens
 from corpusflow.operators.ranking import sequential_index
 
 
 def term_counts(docs: DataFrame, key: str, tokens_col: str = "tokens") -> DataFrame:
     """(key, term, count): occurrences of each term in each document."""
-    return (docs.select(key, F.explode(tokens_col).alias("term"))
+    return (explode_tokens(docs, tokens_col, (key,))
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -37,8 +37,9 @@ def normalize_plot_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_raw_words(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The k commonest raw white-space tokens over all plots, case and punctuation kept."""
-    words = (unique_plots(spark, tables).where(F.col("plot").isNotNull())
-             .select(F.explode(tx.white_space_tokens("plot")).alias("word"))
+    docs = unique_plots(spark, tables).where(F.col("plot").isNotNull()).select(
+        tx.white_space_tokens("plot").alias("tokens"))
+    words = (lemmas.explode_tokens(docs).withColumnRenamed("term", "word")
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     ranked = top_k(words, [F.desc("n"), F.asc("word")], k)
     return ranked.select(F.col("rank").cast("int"), "word", "n")
@@ -104,7 +105,8 @@ def top_ngrams(spark: SparkSession, tables: str, k: int = 20, max_n: int = 4) ->
     docs = clean_plots_for_ngrams(spark, tables).select(
         "movie_id", F.filter("tokens", lambda t: F.length(t) > 1).alias("tokens"))
     grams = F.concat(*[_tagged_ngrams("tokens", n) for n in range(1, max_n + 1)])
-    counts = (docs.select(F.inline(grams)).groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count")))
+    counts = (docs.select(F.inline_outer(grams)).where(F.col("ngram").isNotNull())
+              .groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("count")))
     ranked = top_k_per_group(counts, ["n"], [F.desc("count"), F.asc("ngram")], k)
     return ranked.select(F.col("n").cast("int"), F.col("rank").cast("int"), "ngram", "count")
 

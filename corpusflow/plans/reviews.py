@@ -122,11 +122,8 @@ def stem_tokens(docs: DataFrame, key: str, columns: list[str], stem_map: DataFra
             t = lemmas.distinct_tokens(docs, c)
             terms = t if terms is None else terms.unionByName(t)
         stem_map = stems.fit_stems(terms)
-    out = docs.select(key)
-    for c in columns:
-        stemmed = lemmas.map_tokens(docs.select(key, c), key, stem_map, tokens_col=c, to_col="stem")
-        out = out.join(stemmed.select(key, F.array_join(c, " ").alias(c)), key)
-    return out
+    stemmed = lemmas.map_token_columns(docs, key, stem_map, columns, to_col="stem")
+    return stemmed.select(key, *[F.array_join(c, " ").alias(c) for c in columns])
 
 
 def clean_reviews(spark: SparkSession, tables: str) -> DataFrame:
