@@ -197,11 +197,29 @@ def edge_rows(events="events", entities="entities", threshold: float = 0.5) -> C
     return F.filter(edges, lambda x: F.array_contains(node_ids, x.source) & F.array_contains(node_ids, x.target))
 
 
-def connected_node_rows(events="events", entities="entities", threshold: float = 0.5) -> Column:
-    """The nodes of :func:`node_rows` that are an end of some edge."""
+def edge_ends(events="events", entities="entities", threshold: float = 0.5) -> Column:
+    """Node ids that are an end of some edge of :func:`edge_rows`."""
     edges = edge_rows(events, entities, threshold)
-    ends = F.concat(F.transform(edges, lambda x: x.source), F.transform(edges, lambda x: x.target))
-    return F.filter(node_rows(events, entities, threshold), lambda n: F.array_contains(ends, n.node_id))
+    return F.array_distinct(F.concat(F.transform(edges, lambda x: x.source), F.transform(edges, lambda x: x.target)))
+
+
+def connected_node_count(events="events", entities="entities", threshold: float = 0.5) -> Column:
+    """How many nodes of :func:`node_rows` are an end of some edge (node ids are unique)."""
+    ids = F.transform(node_rows(events, entities, threshold), lambda n: n.node_id)
+    return F.size(F.array_intersect(ids, edge_ends(events, entities, threshold)))
+
+
+def connected_nodes(df: DataFrame, keys: list[str], threshold: float = 0.5) -> DataFrame:
+    """The nodes of :func:`node_rows` that are an end of some edge, one row each.
+
+    The edge ends are computed once per annotation row and compared after the
+    nodes are exploded, so no array expression is re-evaluated per element.
+    """
+    staged = (df.select(*keys, edge_ends(threshold=threshold).alias("_ends"),
+                        node_rows(threshold=threshold).alias("_nodes"))
+              .select(*keys, "_ends", F.inline_outer("_nodes")))
+    return (staged.where(F.col("node_id").isNotNull() & F.array_contains(F.col("_ends"), F.col("node_id")))
+            .drop("_ends"))
 
 
 def full_graph_rows(events="events", entities="entities") -> Column:

@@ -164,9 +164,14 @@ def assemble_events(docs: DataFrame, key: str, text_col: str, mentions: DataFram
     t = with_sentence(triggers).groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
         "begin_offset", "end_offset", "text", "event_type", "sent"))).alias("ts"))
     joined = base.join(m, key, "left").join(t, key, "left")
-    ms = F.coalesce(F.col("ms"), F.array().cast(m.schema["ms"].dataType.simpleString()))
-    ts = F.coalesce(F.col("ts"), F.array().cast(t.schema["ts"].dataType.simpleString()))
-    groups = F.array_distinct(F.transform(ms, lambda x: x.group_key))
+    # Stage the arrays as columns, so lambdas below refer to computed values
+    # instead of re-evaluating the expressions for every element.
+    joined = joined.select(
+        key,
+        F.coalesce(F.col("ms"), F.array().cast(m.schema["ms"].dataType.simpleString())).alias("ms"),
+        F.coalesce(F.col("ts"), F.array().cast(t.schema["ts"].dataType.simpleString())).alias("ts"))
+    joined = joined.withColumn("groups", F.array_distinct(F.transform("ms", lambda x: x.group_key)))
+    ms, ts, groups = F.col("ms"), F.col("ts"), F.col("groups")
     entities = F.transform(groups, lambda g: F.struct(F.transform(
         F.filter(ms, lambda x: x.group_key == g), lambda x: _mention(x, x.entity_type)).alias("mentions")))
     def event(tr):

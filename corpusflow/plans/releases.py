@@ -92,8 +92,7 @@ def event_graph_edges(spark: SparkSession, tables: str, threshold: float = 0.5)
 
 def drop_isolated_nodes(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
     """Graph nodes that touch at least one edge."""
-    return an.explode_rows(unique_annotations(spark, tables), ["release_id"],
-                           an.connected_node_rows(threshold=threshold))
+    return an.connected_nodes(unique_annotations(spark, tables), ["release_id"], threshold)
 
 
 def full_event_graph(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +127,7 @@ def release_event_analysis(spark: SparkSession, tables: str, out_dir: str | None
     valid = ingest_release_annotations(spark, tables, f"{out_dir}/annotations")
     keys = ["release_id"]
     an.explode_rows(valid, keys, an.compact_event_rows()).write.parquet(f"{out_dir}/compact_events")
-    an.explode_rows(valid, keys, an.connected_node_rows(threshold=threshold)).write.parquet(f"{out_dir}/nodes")
+    an.connected_nodes(valid, keys, threshold).write.parquet(f"{out_dir}/nodes")
     an.explode_rows(valid, keys, an.edge_rows(threshold=threshold)).write.parquet(f"{out_dir}/edges")
     sizes = valid.select(
         "release_id",
@@ -136,7 +135,7 @@ def release_event_analysis(spark: SparkSession, tables: str, out_dir: str | None
         F.size(an._events()).alias("n_events"),
         F.size(an.mention_rows()).cast("long").alias("n_mentions"),
         F.size(an.compact_event_rows()).cast("long").alias("n_compact"),
-        F.size(an.connected_node_rows(threshold=threshold)).cast("long").alias("n_nodes"),
+        an.connected_node_count(threshold=threshold).cast("long").alias("n_nodes"),
         F.size(an.edge_rows(threshold=threshold)).cast("long").alias("n_edges"))
     releases = read_table(spark, tables, "releases").select("release_id", "file_name", "line")
     summary = releases.join(sizes, "release_id", "left")

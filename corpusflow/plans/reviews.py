@@ -268,7 +268,7 @@ def score_features(model: LogisticRegressionModel, features: DataFrame) -> DataF
                                                                                 "probability", "prediction")
 
 
-def train_sentiment(spark: SparkSession, tables: str, out_dir: str, reg_grid=(0.0, 0.001, 0.01, 0.1)):
+def train_sentiment(spark: SparkSession, tables: str, out_dir: str, reg_grid=(0.0, 0.01, 0.1)):
     """Fit logistic regression on train rows for each regularisation in the grid,
     keep the one with the best validation accuracy, and save it.
 
@@ -277,15 +277,16 @@ def train_sentiment(spark: SparkSession, tables: str, out_dir: str, reg_grid=(0.
     features = build_review_features(spark, tables, f"{out_dir}/features")
     features.write.parquet(f"{out_dir}/feature_rows")
     features = spark.read.parquet(f"{out_dir}/feature_rows")
-    train = features.where(F.col("split") == "train").withColumn("fv", array_to_vector("features"))
+    train = features.where(F.col("split") == "train").withColumn("fv", array_to_vector("features")).cache()
     best = None
     for reg in reg_grid:
-        model = LogisticRegression(featuresCol="fv", labelCol="label", regParam=reg, maxIter=100).fit(train)
+        model = LogisticRegression(featuresCol="fv", labelCol="label", regParam=reg, maxIter=50).fit(train)
         acc = (split_metrics(score_features(model, features.where(F.col("split") == "validation")))
                .first())
         acc = acc["accuracy"] if acc is not None else 0.0
         if best is None or acc > best[0]:
             best = (acc, reg, model)
+    train.unpersist()
     model_path = f"{out_dir}/model"
     best[2].save(model_path)
     return features, LogisticRegressionModel.load(model_path), model_path

@@ -117,8 +117,9 @@ def test_event_reshaping_golden(spark):
     assert nodes == {"tr0", "tr1", "en0", "en1", "en2"}
     edges = an.explode_rows(ann, k, an.edge_rows()).collect()
     assert [(e["source"], e["target"], round(e["weight"], 6)) for e in edges] == [("tr0", "en0", 90.0)]
-    kept = {r["node_id"] for r in an.explode_rows(ann, k, an.connected_node_rows()).collect()}
+    kept = {r["node_id"] for r in an.connected_nodes(ann, k).collect()}
     assert kept == {"tr0", "en0"}
+    assert ann.select(an.connected_node_count().alias("n")).first()["n"] == 2
     spans = ann.select(an.span_rows().alias("s")).first()["s"]
     assert [s["start"] for s in spans] == sorted(s["start"] for s in spans)
     full = an.explode_rows(ann, k, an.full_graph_rows()).collect()
