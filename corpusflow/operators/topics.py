@@ -24,29 +24,22 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
     return [r["term"] for r in vocab.orderBy("term_id").select("term").collect()]
 
 
-def frozen_lemma_map(lemma_map: DataFrame, vocab: DataFrame) -> dict[str, str]:
-    """The lemma entries that matter for counting against ``vocab``.
+def frozen_lemma_table(lemma_map: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(term, lemma): the lemma entries that matter for counting against ``vocab``.
 
     Only terms whose lemma differs and either the term or its lemma is in the
     vocabulary can change an in-vocabulary count; there are at most four such
-    terms per vocabulary term, so the map is bounded by the vocabulary cap.
+    terms per vocabulary term, so the table is bounded by the vocabulary cap.
     Terms whose lemma is outside the vocabulary map to '' (never counted).
     """
     v = vocab.select(F.col("term").alias("_v"))
     changed = lemma_map.where(F.col("term") != F.col("lemma"))
     by_lemma = changed.join(v, changed.lemma == v._v, "left_semi")
     by_term = changed.join(v, changed.term == v._v, "left_semi")
-    rows = by_lemma.unionByName(by_term).distinct().collect()
-    vocab_set = set(r["term"] for r in vocab.select("term").collect())
-    return {r["term"]: (r["lemma"] if r["lemma"] in vocab_set else "") for r in rows}
-
-
-def apply_frozen_lemmas(tokens_col: str, mapping: dict[str, str]):
-    """Map tokens through a small literal map; unmapped tokens stay as they are."""
-    if not mapping:
-        return F.col(tokens_col)
-    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
-    return F.transform(tokens_col, lambda t: F.coalesce(F.try_element_at(m, t), t))
+    entries = by_lemma.unionByName(by_term).distinct()
+    known = entries.join(v, entries.lemma == v._v, "left").select(
+        "term", F.when(F.col("_v").isNotNull(), F.col("lemma")).otherwise(F.lit("")).alias("lemma"))
+    return known
 
 
 def top_terms(model: LDAModel, vocab: DataFrame, k: int = 10) -> DataFrame:

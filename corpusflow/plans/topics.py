@@ -42,9 +42,7 @@ def prepare_topic_inputs(spark: SparkSession, tables: str, out_dir: str):
     tokens, vocab, matrix, lemma_map = ps.post_matrix(spark, tables, out_dir)
     ps.write_vocabulary(vocab, f"{out_dir}/vocabulary")
     matrix = materialize(matrix, f"{out_dir}/matrix")
-    lemma_map = tp.frozen_lemma_map(lemma_map, vocab)
-    spark.createDataFrame(sorted(lemma_map.items()), "term string, lemma string").coalesce(1) \
-        .write.parquet(f"{out_dir}/lemma_map")
+    tp.frozen_lemma_table(lemma_map, vocab).write.parquet(f"{out_dir}/lemma_map")
     kept = matrix.select("post_id").distinct()
     docs = tokens.join(kept, "post_id", "left_semi")
     vectors = tp.vectorizer(tp.vocabulary_terms(vocab)).transform(docs).select("post_id", "split", "features")

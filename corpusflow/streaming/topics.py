@@ -1,9 +1,11 @@
 """Topic inference for arriving posts with a saved topic model.
 
-The stream is stateless: each post is decoded, cleaned, mapped through the
-saved lemma entries (bounded by the vocabulary cap), counted against the
-frozen vocabulary and passed through the saved LDA model; results are
-appended to a Parquet table whose checkpoint makes restarts exactly-once.
+Each micro-batch runs the same batch code as a one-off inference: posts are
+decoded, cleaned, mapped through the saved lemma entries (a join with a table
+bounded by the vocabulary cap), counted against the frozen vocabulary and
+passed through the saved LDA model.  Results are written under
+``batch=<micro-batch id>`` with dynamic partition overwrite, so a micro-batch
+that Spark replays after a failure replaces its own rows and nothing repeats.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.operators import lemmas
 from corpusflow.operators import topics as tp
 from corpusflow.plans import posts as ps
 from corpusflow.sources.tables import read_stream_table
@@ -21,25 +24,34 @@ def saved_topic_featurizer(spark: SparkSession, model_dir: str):
     """A function from raw posts to (post_id, topic_weights) with the saved
     model, vocabulary and lemma entries of a topic run in ``model_dir``."""
     vocab = spark.read.parquet(f"{model_dir}/vocabulary_table")
-    terms = tp.vocabulary_terms(vocab)
-    lemma_map = {r["term"]: r["lemma"] for r in spark.read.parquet(f"{model_dir}/lemma_map").collect()}
-    vectorizer = tp.vectorizer(terms)
+    vectorizer = tp.vectorizer(tp.vocabulary_terms(vocab))  # bounded by the vocabulary cap
+    lemma_table = spark.read.parquet(f"{model_dir}/lemma_map")
     model = LocalLDAModel.load(f"{model_dir}/model")
 
     def infer(posts: DataFrame) -> DataFrame:
         decoded = ps.decode_posts(posts)
         body = decoded.select("post_id", ps.post_body(F.col("text")).alias("body"))
-        words = body.select("post_id", ps.topic_tokens_before_lemmas(F.col("body")).alias("words"))
-        tokens = words.select("post_id", tp.apply_frozen_lemmas("words", lemma_map).alias("tokens"))
+        words = body.select("post_id", ps.topic_tokens_before_lemmas(F.col("body")).alias("tokens"))
+        tokens = lemmas.map_tokens(words, "post_id", lemma_table)
         return tp.mixtures(model, vectorizer.transform(tokens))
     return infer
 
 
 def run_topic_inference(spark: SparkSession, source: str, model_dir: str, table: str, checkpoint: str,
                         max_files: int | None = None) -> None:
-    """Infer every post file now in ``source``, append to ``table`` and stop (restartable)."""
+    """Infer every post file now in ``source`` into ``table`` and stop (restartable)."""
     infer = saved_topic_featurizer(spark, model_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (infer(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
+
     stream = read_stream_table(spark, source, "posts", max_files)
-    query = (infer(stream).writeStream.format("parquet").option("path", table)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def inferred_topics(spark: SparkSession, table: str) -> DataFrame:
+    """(post_id, topic_weights) written by the stream."""
+    return spark.read.parquet(table).select("post_id", "topic_weights")
