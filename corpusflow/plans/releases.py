@@ -221,3 +221,93 @@ SELECT release_id, event_index, argument_index, trigger_index, arg.entity_index,
        t.group_score AS trigger_group_score
 FROM eat
 """
+
+_MENTIONS = f"""
+g AS (SELECT release_id, (i - 1)::INT AS entity_index, entities[i].mentions AS ms
+      FROM {_ANN} a, range(1, len(a.entities) + 1) r(i)),
+m AS (SELECT release_id, entity_index, (j - 1)::INT AS mention_index, ms[j] AS m FROM g, range(1, len(g.ms) + 1) r(j))
+"""
+
+_EVENT_ARGS = f"""
+ev AS (SELECT release_id, (i - 1)::INT AS event_index, events[i] AS e FROM {_ANN} a, range(1, len(a.events) + 1) r(i)),
+args AS (SELECT release_id, event_index, (j - 1)::INT AS argument_index, e.arguments[j] AS a
+         FROM ev, range(1, len(ev.e.arguments) + 1) r(j))
+"""
+
+# The canonical mention of each entity: longest text, the later one on a tie.
+CANONICAL_MENTIONS_SQL = f"""
+WITH {_MENTIONS},
+r AS (SELECT *, row_number() OVER (PARTITION BY release_id, entity_index
+                                   ORDER BY coalesce(length(m.text), -1) DESC, mention_index DESC) AS rn FROM m)
+SELECT release_id, entity_index, m.text AS text, m.type AS type, m.score AS score, m.group_score AS group_score
+FROM r WHERE rn = 1
+"""
+
+_NODES = f"""
+{_MENTIONS},
+canon AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY release_id, entity_index
+                         ORDER BY coalesce(length(m.text), -1) DESC, mention_index DESC) AS rn FROM m) WHERE rn = 1),
+{_EVENT_ARGS},
+nodes AS (
+  SELECT release_id, 'tr' || event_index AS node_id, 'trigger' AS kind, e.triggers[1].type AS label,
+         10.0 * e.triggers[1].score AS size
+  FROM ev WHERE len(e.triggers) > 0 AND e.triggers[1].group_score > 0.5
+  UNION ALL
+  SELECT release_id, 'en' || entity_index, 'entity', m.text, 10.0 * m.score FROM canon WHERE m.group_score > 0.5),
+passing AS (SELECT *, row_number() OVER (PARTITION BY release_id, event_index, a.entity_index
+                                         ORDER BY argument_index DESC) AS rn
+            FROM args WHERE a.score > 0.5),
+edges AS (
+  SELECT p.release_id, 'tr' || p.event_index AS source, 'en' || p.a.entity_index AS target, p.a.role AS label,
+         100.0 * p.a.score AS weight
+  FROM passing p
+  WHERE rn = 1
+    AND EXISTS (SELECT 1 FROM nodes n WHERE n.release_id = p.release_id AND n.node_id = 'tr' || p.event_index)
+    AND EXISTS (SELECT 1 FROM nodes n WHERE n.release_id = p.release_id AND n.node_id = 'en' || p.a.entity_index))
+"""
+
+# Confident event and entity nodes.
+GRAPH_NODES_SQL = f"WITH {_NODES} SELECT release_id, node_id, kind, label, size FROM nodes"
+
+# Confident argument edges between existing nodes.
+GRAPH_EDGES_SQL = f"WITH {_NODES} SELECT release_id, source, target, label, weight FROM edges"
+
+# Nodes that touch an edge.
+CONNECTED_NODES_SQL = f"""WITH {_NODES}
+SELECT n.release_id, n.node_id, n.kind, n.label, n.size FROM nodes n
+WHERE EXISTS (SELECT 1 FROM edges e WHERE e.release_id = n.release_id AND n.node_id IN (e.source, e.target))
+"""
+
+# Event -> trigger, event -> entity group and group -> mention edges.
+FULL_GRAPH_SQL = f"""
+WITH {_MENTIONS}, {_EVENT_ARGS},
+trig AS (SELECT release_id, event_index, (k - 1)::INT AS trigger_index FROM ev, range(1, len(ev.e.triggers) + 1) r(k))
+SELECT release_id, 'ev' || event_index AS source, 'tr' || event_index || '_' || trigger_index AS target,
+       'trigger' AS label, 1.0::DOUBLE AS weight FROM trig
+UNION ALL
+SELECT release_id, 'ev' || event_index, 'gr' || a.entity_index, a.role, a.score FROM args
+UNION ALL
+SELECT release_id, 'gr' || entity_index, 'mn' || entity_index || '_' || mention_index, 'mention', 1.0 FROM m
+"""
+
+# Each (event, argument, trigger) row with every mention of the argument's entity.
+JOIN_EVENT_ENTITIES_SQL = f"""
+WITH {_MENTIONS}, {_EVENT_ARGS},
+eat AS (SELECT release_id, event_index, argument_index, a, (k - 1)::INT AS trigger_index, e.triggers[k] AS t
+        FROM args JOIN ev USING (release_id, event_index), range(1, len(ev.e.triggers) + 1) r(k))
+SELECT x.release_id, x.event_index, x.argument_index, x.trigger_index, x.a.entity_index, m.mention_index,
+       x.a.role, x.a.score AS argument_score, x.t.text AS trigger_text, x.t.type AS trigger_type,
+       m.m.text AS mention_text, m.m.type AS mention_type
+FROM eat x JOIN m ON m.release_id = x.release_id AND m.entity_index = x.a.entity_index
+"""
+
+# Mentions then triggers as (start, end, label), stably sorted by start.
+ANNOTATION_SPANS_SQL = f"""
+SELECT release_id,
+  list_transform(list_sort(list_transform(
+      list_concat(flatten(list_transform(entities, lambda g: g.mentions)),
+                  flatten(list_transform(events, lambda e: e.triggers))),
+      lambda s, i: {{'start': s.begin_offset, 'seq': i, 'end': s.end_offset, 'label': s.type}})),
+    lambda x: {{'start': x.start, 'end': x."end", 'label': x.label}}) AS spans
+FROM {_ANN}
+"""

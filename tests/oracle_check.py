@@ -22,14 +22,16 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
