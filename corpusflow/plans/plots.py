@@ -298,3 +298,57 @@ TFIDF_SQL = f"""WITH {_VOCAB_DOCS},
 raw AS (SELECT c.movie_id, v.term_id, c.count * (ln((n_docs + 1.0) / (v.df + 1)) + 1) AS r
         FROM counts c JOIN vocab v USING (term), n)
 SELECT movie_id, term_id, r / sqrt(SUM(r * r) OVER (PARTITION BY movie_id)) AS weight FROM raw"""
+
+# Plots as numbered lines: first 5,000 characters, line ends as spaces, stripped.
+EXPORT_LINES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY movie_id) - 1)::BIGINT AS line, movie_id,
+       regexp_replace(translate(substr(plot, 1, 5000), chr(10) || chr(13), '  '), '^{_WS}+|{_WS}+$', '', 'g') AS text
+FROM {_PLOTS} WHERE plot IS NOT NULL
+"""
+
+_STOP = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+_NGRAM_TOKENS = f"""
+pre AS (
+  SELECT movie_id, list_filter(string_split(
+           regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(
+             regexp_replace(regexp_replace(coalesce(plot, ''), 'http[^{_WS[1:-1]}]+', '', 'g'), '[^a-zA-Z]', ' ', 'g')),
+             '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'), '<[^\\n]*?>', '', 'g'), '[^\\pL_]+', ' ', 'g'), '', '', 'g'),
+           ' '), lambda t: t <> '' AND t <> 'br' AND NOT list_contains([{_STOP}], t)) AS tokens
+  FROM {_PLOTS}),
+vocab AS (SELECT DISTINCT unnest(tokens) AS term FROM pre),
+cand AS (SELECT term, c FROM (
+           SELECT term, unnest([CASE WHEN term LIKE '%s' AND term NOT LIKE '%ss' THEN term[1:-2] END,
+                                CASE WHEN term LIKE '%es' THEN term[1:-3] END,
+                                CASE WHEN term LIKE '%ies' THEN term[1:-4] || 'y' END]) AS c FROM vocab)
+         WHERE c IS NOT NULL AND c IN (SELECT term FROM vocab)),
+best AS (SELECT term, c AS lemma FROM (
+           SELECT *, row_number() OVER (PARTITION BY term ORDER BY length(c), c) AS rn FROM cand) WHERE rn = 1),
+lemmas AS (SELECT v.term, coalesce(b.lemma, v.term) AS lemma FROM vocab v LEFT JOIN best b USING (term)),
+pos AS (SELECT movie_id, tokens[p] AS term, p FROM pre, range(1, len(pre.tokens) + 1) r(p)),
+mapped AS (SELECT p.movie_id, p.p, l.lemma FROM pos p JOIN lemmas l USING (term)),
+clean AS (SELECT d.movie_id, coalesce(list(m.lemma ORDER BY m.p) FILTER (WHERE m.lemma IS NOT NULL), []) AS tokens
+          FROM pre d LEFT JOIN mapped m USING (movie_id) GROUP BY d.movie_id)
+"""
+
+# Noun lemmas of the distinct cleaned plot tokens.
+LEMMATIZE_SQL = f"WITH {_NGRAM_TOKENS} SELECT term, lemma FROM lemmas"
+
+# Cleaned, lemmatised plot tokens in text order.
+CLEAN_NGRAM_TOKENS_SQL = f"WITH {_NGRAM_TOKENS} SELECT movie_id, tokens FROM clean"
+
+# The 100 commonest cleaned words with weights relative to the top count.
+WORD_CLOUD_SQL = f"""WITH {_NGRAM_TOKENS},
+c AS (SELECT w AS word, COUNT(*)::BIGINT AS count FROM (SELECT unnest(tokens) AS w FROM clean) GROUP BY w),
+r AS (SELECT (row_number() OVER (ORDER BY count DESC, word))::INT AS rank, word, count FROM c)
+SELECT rank, word, count, count / (SELECT MAX(count) FROM c) AS weight FROM r WHERE rank <= 100
+"""
+
+# The 20 commonest n-grams for n = 1..4 after dropping one-letter tokens.
+TOP_NGRAMS_SQL = f"""WITH {_NGRAM_TOKENS},
+t AS (SELECT movie_id, list_filter(tokens, lambda x: length(x) > 1) AS tokens FROM clean),
+g AS (SELECT n, array_to_string(tokens[i:i + n - 1], ' ') AS ngram
+      FROM t, (VALUES (1), (2), (3), (4)) v(n), range(1, len(t.tokens) - v.n + 2) r(i)),
+c AS (SELECT n::INT AS n, ngram, COUNT(*)::BIGINT AS count FROM g GROUP BY n, ngram),
+r AS (SELECT n, (row_number() OVER (PARTITION BY n ORDER BY count DESC, ngram))::INT AS rank, ngram, count FROM c)
+SELECT n, rank, ngram, count FROM r WHERE rank <= 20
+"""

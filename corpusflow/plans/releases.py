@@ -311,3 +311,37 @@ SELECT release_id,
     lambda x: {{'start': x.start, 'end': x."end", 'label': x.label}}) AS spans
 FROM {_ANN}
 """
+
+# One readable row per event of the joined event-entity rows.
+COMPACT_EVENTS_SQL = f"""
+WITH {_MENTIONS}, {_EVENT_ARGS},
+eat AS (SELECT release_id, event_index, argument_index, a, (k - 1)::INT AS trigger_index, e.triggers[k] AS t
+        FROM args JOIN ev USING (release_id, event_index), range(1, len(ev.e.triggers) + 1) r(k)),
+j AS (SELECT x.release_id, x.event_index, x.trigger_index, x.a.role AS role, x.t.text AS trigger_text,
+             x.t.type AS trigger_type, m.m.text AS mention_text
+      FROM eat x JOIN m ON m.release_id = x.release_id AND m.entity_index = x.a.entity_index),
+tc AS (SELECT release_id, event_index, trigger_type, COUNT(*) AS c, MIN(trigger_index) AS mt FROM j
+       GROUP BY release_id, event_index, trigger_type),
+et AS (SELECT release_id, event_index, trigger_type AS event_type FROM (
+         SELECT *, row_number() OVER (PARTITION BY release_id, event_index ORDER BY c DESC, mt) AS rn FROM tc)
+       WHERE rn = 1),
+tr AS (SELECT release_id, event_index, list_sort(list_distinct(list(trigger_text))) AS triggers FROM j
+       GROUP BY release_id, event_index),
+ro AS (SELECT release_id, event_index, role, list_sort(list_distinct(list(mention_text))) AS texts FROM j
+       WHERE role IS NOT NULL GROUP BY release_id, event_index, role),
+rm AS (SELECT release_id, event_index, map(list(role ORDER BY role), list(texts ORDER BY role)) AS roles FROM ro
+       GROUP BY release_id, event_index)
+SELECT release_id, event_index, event_type, triggers, coalesce(roles, MAP {{}}) AS roles
+FROM et JOIN tr USING (release_id, event_index) LEFT JOIN rm USING (release_id, event_index)
+"""
+
+# Unique annotation rows whose release exists and whose spans all match its text.
+INGEST_ANNOTATIONS_SQL = f"""
+WITH j AS (SELECT a.*, r.text AS rtext FROM {_ANN} a JOIN releases r USING (release_id)),
+s AS (SELECT *, list_concat(flatten(list_transform(entities, lambda g: g.mentions)),
+                            flatten(list_transform(events, lambda e: e.triggers))) AS spans FROM j)
+SELECT release_id, file_name, line, entities, events FROM s
+WHERE coalesce(list_bool_and(list_transform(spans, lambda m: coalesce(
+        m.begin_offset >= 0 AND m.begin_offset < m.end_offset AND m.end_offset <= length(rtext)
+        AND substr(rtext, m.begin_offset + 1, m.end_offset - m.begin_offset) = m.text, false))), true)
+"""
