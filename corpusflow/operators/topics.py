@@ -77,8 +77,15 @@ def uniqueness(terms: DataFrame) -> DataFrame:
     listed = terms.select("topic", "term").distinct()
     c = listed.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
     per_topic = listed.join(c, "term").groupBy("topic").agg(F.avg(1.0 / F.col("c")).alias("uniqueness"))
-    overall = per_topic.agg(F.lit(-1).alias("topic"), F.avg("uniqueness").alias("uniqueness"))
-    return per_topic.unionByName(overall)
+    return _with_overall(per_topic, "uniqueness")
+
+
+def _with_overall(per_topic: DataFrame, value: str) -> DataFrame:
+    """Per-topic rows plus topic -1 holding the mean of the non-null values,
+    from one rollup over the per-topic table (no second evaluation of it)."""
+    rolled = per_topic.rollup("topic").agg(F.avg(value).alias(value), F.grouping("topic").alias("_total"))
+    return rolled.select(F.when(F.col("_total") == 1, F.lit(-1)).otherwise(F.col("topic")).cast("int").alias("topic"),
+                         value)
 
 
 def with_unit(df: DataFrame, vector_col: str, out_col: str) -> DataFrame:
@@ -113,8 +120,7 @@ def coherence(terms: DataFrame, vectors: DataFrame) -> DataFrame:
     joined = topics.join(counts, "topic", "left").join(per_topic, "topic", "left")
     value = F.when(F.col("n") >= 2, (F.col("ss") - F.col("norms")) / (F.col("n") * (F.col("n") - 1)))
     per = joined.select("topic", value.alias("coherence"))
-    overall = per.agg(F.lit(-1).alias("topic"), F.avg("coherence").alias("coherence"))
-    return per.unionByName(overall)
+    return _with_overall(per, "coherence")
 
 
 def mixtures(model: LDAModel, vectors: DataFrame, key: str = "post_id") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS, SENTIMENT_KEEP_WORDS, review_stop_words
+from corpusflow import models
 from corpusflow.operators import lemmas, stems
 from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import SCHEMAS, read_table
@@ -293,20 +294,35 @@ def train_sentiment(spark: SparkSession, tables: str, out_dir: str, reg_grid=(0.
 
 
 def review_sentiment_training(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """The whole sentiment job; returns accuracy, precision and recall per split."""
-    out_dir = out_dir or run_dir(spark, "sentiment")
+    """The whole sentiment job; returns accuracy, precision and recall per split.
+
+    Without ``out_dir`` the trained model becomes a new version in the model store.
+    """
+    stored = out_dir is None
+    out_dir = out_dir or models.new_version(spark, "sentiment", tables)
     features, model, _ = train_sentiment(spark, tables, out_dir)
     metrics = split_metrics(score_features(model, features))
     metrics.write.parquet(f"{out_dir}/metrics")
+    if stored:
+        models.mark_complete(spark, out_dir)
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
-def score_reviews(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """(review_id, p_negative, is_negative) for every valid review, with a freshly trained model."""
-    out_dir = out_dir or run_dir(spark, "sentiment_scores")
-    features, model, _ = train_sentiment(spark, tables, out_dir)
-    return score_features(model, features).select("review_id", "p_negative",
-                                          (F.col("p_negative") >= 0.5).alias("is_negative"))
+def sentiment_model_dir(spark: SparkSession, tables: str) -> str:
+    """The newest stored sentiment model for ``tables``; one is trained if none exists."""
+    path = models.latest_version(spark, "sentiment", tables)
+    if path is None:
+        review_sentiment_training(spark, tables)
+        path = models.latest_version(spark, "sentiment", tables)
+    return path
+
+
+def score_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """(review_id, p_negative, is_negative) for every valid review, with the stored model."""
+    featurizer, model = load_sentiment(spark, sentiment_model_dir(spark, tables))
+    rows = with_review_terms(valid_reviews(spark, tables))
+    return score_features(model, featurizer.transform(rows)).select(
+        "review_id", "p_negative", (F.col("p_negative") >= 0.5).alias("is_negative"))
 
 
 def load_sentiment(spark: SparkSession, out_dir: str) -> tuple[ReviewFeaturizer, LogisticRegressionModel]:

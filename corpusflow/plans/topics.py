@@ -14,6 +14,7 @@ from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow import models
 from corpusflow.operators import topics as tp
 from corpusflow.plans import posts as ps
 from corpusflow.session import materialize, run_dir
@@ -51,16 +52,34 @@ def prepare_topic_inputs(spark: SparkSession, tables: str, out_dir: str):
 
 
 def fit_topic_model(spark: SparkSession, tables: str, out_dir: str | None = None, k: int = N_TOPICS) -> TopicRun:
-    """Fit LDA with k topics on train posts, save it and the document-topic table."""
-    out_dir = out_dir or run_dir(spark, "post_topics")
+    """Fit LDA with k topics on train posts, save it and the document-topic table.
+
+    Without ``out_dir`` the fit becomes a new version in the model store.
+    """
+    stored = out_dir is None
+    out_dir = out_dir or models.new_version(spark, "post_topics", tables)
     vocab, vectors = prepare_topic_inputs(spark, tables, out_dir)
     model = lda(k).fit(vectors.where(F.col("split") == "train"))
     model.save(f"{out_dir}/model")
     model = LocalLDAModel.load(f"{out_dir}/model")
     doc_topics(model, vectors.where(F.col("split") == "train")).write.parquet(f"{out_dir}/doc_topics")
+    if stored:
+        models.mark_complete(spark, out_dir)
     return TopicRun(out_dir, vocab, vectors, model)
 
 
+def load_topic_run(spark: SparkSession, path: str) -> TopicRun:
+    """A fitted run stored under ``path``."""
+    return TopicRun(path, spark.read.parquet(f"{path}/vocabulary_table"), spark.read.parquet(f"{path}/vectors"),
+                    LocalLDAModel.load(f"{path}/model"))
+
+
+def topic_run(spark: SparkSession, tables: str) -> TopicRun:
+    """The newest stored topic model for ``tables``; one is fitted if none exists."""
+    path = models.latest_version(spark, "post_topics", tables)
+    return load_topic_run(spark, path) if path else fit_topic_model(spark, tables)
+
+
 def doc_topics(model: LocalLDAModel, vectors: DataFrame, cutoff: float = 0.01) -> DataFrame:
     """(post_id, topic, proportion) for shares at or above ``cutoff``."""
     mix = tp.mixtures(model, vectors)
@@ -98,20 +117,26 @@ def fit_post_topics_validated(spark: SparkSession, tables: str, grid=(10, 20, 30
 
 def post_doc_topics(spark: SparkSession, tables: str, cutoff: float = 0.01) -> DataFrame:
     """Topic shares of each training post at or above ``cutoff``."""
-    run = fit_topic_model(spark, tables)
+    run = topic_run(spark, tables)
     return doc_topics(run.model, run.vectors.where(F.col("split") == "train"), cutoff)
 
 
 def infer_post_topics(spark: SparkSession, tables: str) -> DataFrame:
     """(post_id, topic_weights) of held-out test posts with the saved model."""
-    run = fit_topic_model(spark, tables)
+    run = topic_run(spark, tables)
     model = LocalLDAModel.load(f"{run.path}/model")
     return tp.mixtures(model, run.vectors.where(F.col("split") == "test"))
 
 
+def stored_top_terms(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """(topic, rank, term, weight) of the stored topic model."""
+    run = topic_run(spark, tables)
+    return tp.top_terms(run.model, run.vocab, k)
+
+
 def topic_term_lists(spark: SparkSession, tables: str) -> DataFrame:
     """(topic, terms): each topic's top terms in rank order."""
-    terms = post_topic_discovery(spark, tables)
+    terms = stored_top_terms(spark, tables)
     return (terms.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("s"))
             .select("topic", F.col("s.term").alias("terms")))
 
@@ -123,7 +148,7 @@ def pivot_doc_topics(spark: SparkSession, tables: str, post_ids: list[int] | Non
     By default the chosen posts are the ``n_default`` training posts with the
     smallest ids.  The pivot values are given, so the column set is bounded.
     """
-    run = fit_topic_model(spark, tables)
+    run = topic_run(spark, tables)
     shares = doc_topics(run.model, run.vectors.where(F.col("split") == "train"))
     if post_ids is None:
         post_ids = [r["post_id"] for r in shares.select("post_id").distinct().orderBy("post_id")
@@ -141,7 +166,7 @@ def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None
 
     Names default to the topic's three top terms joined by '/'.
     """
-    run = fit_topic_model(spark, tables)
+    run = topic_run(spark, tables)
     terms = tp.top_terms(run.model, run.vocab, 3)
     if names:
         labels = spark.createDataFrame(sorted(names.items()), "topic int, topic_name string")
@@ -156,24 +181,24 @@ def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None
 
 def topic_word_softmax(spark: SparkSession, tables: str) -> DataFrame:
     """(topic, term, probability): softmax over the vocabulary of each topic's log weights."""
-    run = fit_topic_model(spark, tables)
+    run = topic_run(spark, tables)
     logits = tp.topic_logits(spark, run.model, tp.vocabulary_terms(run.vocab))
     return tp.softmax(logits).select("topic", "term", "probability")
 
 
 def topic_uniqueness(spark: SparkSession, tables: str) -> DataFrame:
     """(topic, uniqueness) of the top 10 terms, plus topic -1 for the mean."""
-    return tp.uniqueness(post_topic_discovery(spark, tables))
+    return tp.uniqueness(stored_top_terms(spark, tables))
 
 
 def topic_coherence(spark: SparkSession, tables: str) -> DataFrame:
     """(topic, coherence): mean pairwise cosine of the top terms' word vectors, plus topic -1."""
-    return tp.coherence(post_topic_discovery(spark, tables), read_table(spark, tables, "word_vectors"))
+    return tp.coherence(stored_top_terms(spark, tables), read_table(spark, tables, "word_vectors"))
 
 
 def save_load_topic_model(spark: SparkSession, tables: str) -> DataFrame:
     """Infer test posts with the fitted model and with a copy reloaded in a new session."""
-    run = fit_topic_model(spark, tables)
+    run = topic_run(spark, tables)
     test = run.vectors.where(F.col("split") == "test")
     original = tp.mixtures(run.model, test).withColumnRenamed("topic_weights", "weights_saved")
     fresh = spark.newSession()
