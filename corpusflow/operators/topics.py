@@ -110,16 +110,17 @@ def coherence(terms: DataFrame, vectors: DataFrame) -> DataFrame:
     its unit vectors component-wise.
     """
     matched = (terms.select("topic", "term").distinct()
-               .join(vectors.select(F.col("word").alias("term"), "vector"), "term"))
-    with_vec = with_unit(matched, "vector", "u").drop("vector")
-    comps = with_vec.select("topic", "term", F.posexplode("u").alias("i", "x"))
-    sums = comps.groupBy("topic", "i").agg(F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("sq"))
-    per_topic = sums.groupBy("topic").agg(F.sum(F.col("s") * F.col("s")).alias("ss"), F.sum("sq").alias("norms"))
-    counts = with_vec.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
-    topics = terms.select("topic").distinct()
-    joined = topics.join(counts, "topic", "left").join(per_topic, "topic", "left")
-    value = F.when(F.col("n") >= 2, (F.col("ss") - F.col("norms")) / (F.col("n") * (F.col("n") - 1)))
-    per = joined.select("topic", value.alias("coherence"))
+               .join(vectors.select(F.col("word").alias("term"), "vector"), "term", "left"))
+    # A topic's top terms are bounded by k, so each topic's unit vectors fit in one group.
+    grouped = with_unit(matched, "vector", "u").groupBy("topic").agg(F.collect_list("u").alias("us"))
+    n = F.size("us")
+    total = F.aggregate(F.slice("us", 2, 1 << 20), F.get(F.col("us"), 0),
+                        lambda acc, u: F.zip_with(acc, u, lambda a, b: a + b))
+    staged = grouped.select("topic", n.alias("n"), "us", total.alias("total"))
+    ss = F.aggregate("total", F.lit(0.0), lambda acc, x: acc + x * x)
+    norms = F.aggregate("us", F.lit(0.0), lambda acc, u: acc + F.aggregate(u, F.lit(0.0), lambda a, x: a + x * x))
+    value = F.when(F.col("n") >= 2, (ss - norms) / (F.col("n") * (F.col("n") - 1)))
+    per = staged.select("topic", value.alias("coherence"))
     return _with_overall(per, "coherence")
 
 
