@@ -352,3 +352,32 @@ c AS (SELECT n::INT AS n, ngram, COUNT(*)::BIGINT AS count FROM g GROUP BY n, ng
 r AS (SELECT n, (row_number() OVER (PARTITION BY n ORDER BY count DESC, ngram))::INT AS rank, ngram, count FROM c)
 SELECT n, rank, ngram, count FROM r WHERE rank <= 20
 """
+
+# TF-IDF of held-out plots with vocabulary and idf fitted on train plots.
+TRANSFORM_UNSEEN_SQL = f"""
+WITH docs AS (
+  SELECT movie_id, regexp_extract_all(lower(coalesce(plot, '')), '[\\pL\\pN_]{{2,}}') AS tokens,
+         (('0x' || substr(md5('324:' || movie_id::VARCHAR), 1, 8))::UBIGINT % 100) < 80 AS is_train
+  FROM {_PLOTS}),
+counts AS (SELECT movie_id, is_train, term, COUNT(*)::BIGINT AS count
+           FROM (SELECT movie_id, is_train, unnest(tokens) AS term FROM docs) GROUP BY ALL),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_id, COUNT(*) AS df
+          FROM counts WHERE is_train GROUP BY term),
+n AS (SELECT COUNT(*) AS n_docs FROM docs WHERE is_train),
+raw AS (SELECT c.movie_id, v.term_id, c.count, c.count * (ln((n_docs + 1.0) / (v.df + 1)) + 1) AS r
+        FROM counts c JOIN vocab v USING (term), n WHERE NOT c.is_train)
+SELECT movie_id, term_id, count, r / sqrt(SUM(r * r) OVER (PARTITION BY movie_id)) AS weight FROM raw
+"""
+
+# 1- to 3-word term counts per plot, pruned to df <= 0.8 N and capped at 10,000 terms.
+PLOT_NGRAM_COUNTS_SQL = f"""
+WITH w AS (SELECT movie_id, list_filter(regexp_extract_all(lower(coalesce(plot, '')), '[\\pL\\pN_]{{2,}}'),
+                                        lambda t: NOT list_contains([{_STOP}], t)) AS words FROM {_PLOTS}),
+g AS (SELECT movie_id, array_to_string(words[i:i + n - 1], ' ') AS term
+      FROM w, (VALUES (1), (2), (3)) v(n), range(1, len(w.words) - v.n + 2) r(i)),
+counts AS (SELECT movie_id, term, COUNT(*)::BIGINT AS count FROM g GROUP BY movie_id, term),
+stats AS (SELECT term, SUM(count) AS tf, COUNT(*) AS df FROM counts GROUP BY term),
+kept AS (SELECT term FROM stats WHERE df <= 0.8 * (SELECT COUNT(*) FROM w) ORDER BY tf DESC, term LIMIT 10000),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_id FROM kept)
+SELECT c.movie_id, v.term_id, c.term, c.count FROM counts c JOIN vocab v USING (term)
+"""

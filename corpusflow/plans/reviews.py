@@ -367,3 +367,17 @@ SELECT review_id, product_id, review_text, summary, verified, review_time,
        CASE WHEN isnan(log_votes) THEN NULL ELSE log_votes END AS log_votes, is_positive, received_at
 FROM cur WHERE is_positive IN (0, 1)
 """
+
+# Rows, type and missing values (null, or NaN for doubles) of each raw column.
+PROFILE_SQL = """
+SELECT 'review_id' AS column_name, 'bigint' AS spark_type, COUNT(*)::BIGINT AS n_rows,
+       COUNT_IF(review_id IS NULL)::BIGINT AS n_null FROM reviews
+UNION ALL SELECT 'product_id', 'bigint', COUNT(*), COUNT_IF(product_id IS NULL) FROM reviews
+UNION ALL SELECT 'review_text', 'string', COUNT(*), COUNT_IF(review_text IS NULL) FROM reviews
+UNION ALL SELECT 'summary', 'string', COUNT(*), COUNT_IF(summary IS NULL) FROM reviews
+UNION ALL SELECT 'verified', 'boolean', COUNT(*), COUNT_IF(verified IS NULL) FROM reviews
+UNION ALL SELECT 'review_time', 'bigint', COUNT(*), COUNT_IF(review_time IS NULL) FROM reviews
+UNION ALL SELECT 'log_votes', 'double', COUNT(*), COUNT_IF(log_votes IS NULL OR isnan(log_votes)) FROM reviews
+UNION ALL SELECT 'is_positive', 'int', COUNT(*), COUNT_IF(is_positive IS NULL) FROM reviews
+UNION ALL SELECT 'received_at', 'timestamp', COUNT(*), COUNT_IF(received_at IS NULL) FROM reviews
+"""

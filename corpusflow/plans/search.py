@@ -190,3 +190,17 @@ r AS (SELECT facet, (row_number() OVER (PARTITION BY facet ORDER BY n_docs DESC,
       FROM c)
 SELECT facet, rank, text, n_docs FROM r WHERE rank <= 25
 """
+
+# Documents holding the top persons value and the top locations value.
+FACET_DRILL_DOWN_SQL = f"""
+WITH {_DOCS},
+v AS (SELECT movie_id, 'persons' AS facet, unnest(list_distinct(persons)) AS text FROM docs
+      UNION ALL SELECT movie_id, 'locations', unnest(list_distinct(locations)) FROM docs),
+c AS (SELECT facet, text, COUNT(*) AS n FROM v WHERE text IS NOT NULL GROUP BY facet, text),
+top AS (SELECT facet, text FROM (SELECT *, row_number() OVER (PARTITION BY facet ORDER BY n DESC, text) AS r FROM c)
+        WHERE r = 1),
+m AS (SELECT d.movie_id, f.name FROM docs d JOIN films f USING (movie_id)
+      WHERE coalesce(list_contains(d.persons, (SELECT text FROM top WHERE facet = 'persons')), true)
+        AND coalesce(list_contains(d.locations, (SELECT text FROM top WHERE facet = 'locations')), true))
+SELECT movie_id, name, (SELECT COUNT(*) FROM m)::BIGINT AS n_matching FROM m
+"""
