@@ -345,3 +345,25 @@ WHERE coalesce(list_bool_and(list_transform(spans, lambda m: coalesce(
         m.begin_offset >= 0 AND m.begin_offset < m.end_offset AND m.end_offset <= length(rtext)
         AND substr(rtext, m.begin_offset + 1, m.end_offset - m.begin_offset) = m.text, false))), true)
 """
+
+# Per release line: array sizes and row counts of the reshaped tables (valid annotations only).
+RELEASE_ANALYSIS_SQL = f"""
+WITH valid AS ({INGEST_ANNOTATIONS_SQL}),
+{_NODES.replace(_ANN, "valid")},
+connected AS (SELECT n.release_id, COUNT(*) AS c FROM nodes n
+              WHERE EXISTS (SELECT 1 FROM edges e WHERE e.release_id = n.release_id AND n.node_id IN (e.source, e.target))
+              GROUP BY n.release_id),
+ecount AS (SELECT release_id, COUNT(*) AS c FROM edges GROUP BY release_id),
+mcount AS (SELECT release_id, COUNT(*) AS c FROM m GROUP BY release_id),
+eat AS (SELECT release_id, event_index, a, (k - 1)::INT AS trigger_index
+        FROM args JOIN ev USING (release_id, event_index), range(1, len(ev.e.triggers) + 1) r(k)),
+joined AS (SELECT DISTINCT x.release_id, x.event_index FROM eat x
+           JOIN m ON m.release_id = x.release_id AND m.entity_index = x.a.entity_index),
+ccount AS (SELECT release_id, COUNT(*) AS c FROM joined GROUP BY release_id)
+SELECT r.release_id, r.file_name, r.line,
+       coalesce(len(v.entities), 0)::INT AS n_entities, coalesce(len(v.events), 0)::INT AS n_events,
+       coalesce(mcount.c, 0)::BIGINT AS n_mentions, coalesce(ccount.c, 0)::BIGINT AS n_compact,
+       coalesce(connected.c, 0)::BIGINT AS n_nodes, coalesce(ecount.c, 0)::BIGINT AS n_edges
+FROM releases r LEFT JOIN valid v USING (release_id) LEFT JOIN mcount USING (release_id)
+     LEFT JOIN ccount USING (release_id) LEFT JOIN connected USING (release_id) LEFT JOIN ecount USING (release_id)
+"""

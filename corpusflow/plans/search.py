@@ -204,3 +204,14 @@ m AS (SELECT d.movie_id, f.name FROM docs d JOIN films f USING (movie_id)
         AND coalesce(list_contains(d.locations, (SELECT text FROM top WHERE facet = 'locations')), true))
 SELECT movie_id, name, (SELECT COUNT(*) FROM m)::BIGINT AS n_matching FROM m
 """
+
+# Typed films: release year and sorted language, country and genre names.
+INGEST_FILMS_SQL = """
+SELECT movie_id, freebase_id, name, release_date,
+       CASE WHEN release_date IS NOT NULL THEN try_cast(substr(release_date, 1, 4) AS INTEGER) END AS release_year,
+       box_office_revenue, runtime,
+       list_sort(map_values(json_transform(languages, '"MAP(VARCHAR, VARCHAR)"'))) AS languages,
+       list_sort(map_values(json_transform(countries, '"MAP(VARCHAR, VARCHAR)"'))) AS countries,
+       list_sort(map_values(json_transform(genres, '"MAP(VARCHAR, VARCHAR)"'))) AS genres
+FROM films
+"""
