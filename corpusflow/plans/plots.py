@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS
 from corpusflow.operators import extract as ex
-from corpusflow.operators import lemmas, vocabulary as vb
+from corpusflow.operators import lemmas, profile, vocabulary as vb
 from corpusflow.operators.ranking import sequential_index, top_k, top_k_per_group
 from corpusflow.session import run_dir
 from corpusflow.sources.tables import read_table
@@ -54,12 +54,7 @@ def plot_word_count_stats(spark: SparkSession, tables: str) -> DataFrame:
     """
     wc = (unique_plots(spark, tables).where(F.col("plot").isNotNull())
           .select(tx.space_piece_count("plot").cast("long").alias("wc")))
-    q = F.percentile("wc", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return wc.agg(
-        F.count(F.lit(1)).alias("n_docs"), F.avg("wc").alias("mean"), F.stddev_samp("wc").alias("std"),
-        F.min("wc").alias("min"), q.alias("_q"), F.max("wc").alias("max"),
-    ).select("n_docs", "mean", "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q75"), "max")
+    return profile.describe_column(wc, "wc")
 
 
 def ngram_tokens_before_lemmas(plot_col, stop_words=ENGLISH_STOP_WORDS):

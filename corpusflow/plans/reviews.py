@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS, SENTIMENT_KEEP_WORDS, review_stop_words
 from corpusflow import models
-from corpusflow.operators import lemmas, stems
+from corpusflow.operators import lemmas, profile, stems
 from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import SCHEMAS, read_table
 
@@ -68,26 +68,12 @@ def valid_reviews(spark: SparkSession, tables: str) -> DataFrame:
 
 def review_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per column of the raw table: Spark type, row count and missing values (null or NaN)."""
-    raw = read_table(spark, tables, "reviews")
-    fields = raw.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in fields:
-        missing = F.col(f.name).isNull()
-        if f.dataType.typeName() in ("double", "float"):
-            missing = missing | F.isnan(f.name)
-        aggs.append(F.count_if(missing).alias(f.name))
-    counts = raw.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("spark_type"),
-                 F.col(f.name).alias("n_null")) for f in fields]))
-    return counts.select(F.col("_rows").alias("n_rows"), stacked.alias("c")).select(
-        "c.column_name", "c.spark_type", "n_rows", "c.n_null")
+    return profile.null_counts(read_table(spark, tables, "reviews"))
 
 
 def review_label_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Raw rows per non-null label value, repeats included."""
-    return (read_table(spark, tables, "reviews").where(F.col("is_positive").isNotNull())
-            .groupBy("is_positive").agg(F.count(F.lit(1)).alias("n_rows")))
+    return profile.value_counts(read_table(spark, tables, "reviews"), "is_positive")
 
 
 def split_reviews(spark: SparkSession, tables: str) -> DataFrame:

@@ -234,3 +234,16 @@ def test_upsert_replaces_by_key(spark):
     twice = search.upsert_docs(once, new)
     assert sorted(map(tuple, once.collect())) == [(2, "old two"), (4, "new four"), (6, "new six")]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_profile_operators(spark):
+    from corpusflow.operators import profile
+    df = spark.createDataFrame([(1, "a", 1.0), (2, None, float("nan")), (3, "", None), (4, "a", 4.0)],
+                               "k long, s string, x double")
+    assert profile.table_shape(df).first().asDict() == {"n_rows": 4, "n_columns": 3}
+    assert {r["s"]: r["n_rows"] for r in profile.value_counts(df, "s").collect()} == {"a": 2, "": 1}
+    nulls = {r["column_name"]: (r["spark_type"], r["n_null"]) for r in profile.null_counts(df).collect()}
+    assert nulls == {"k": ("bigint", 0), "s": ("string", 1), "x": ("double", 2)}
+    d = profile.describe_column(spark.createDataFrame([(v,) for v in (1, 2, 3, 4)], "v long"), "v").first()
+    assert (d["q25"], d["median"], d["q75"], d["min"], d["max"]) == (1.75, 2.5, 3.25, 1, 4)
+    assert [r["k"] for r in profile.first_n(df, ["k"], 2).collect()] == [1, 2]
