@@ -25,7 +25,7 @@ NOT_WS = r"[^\s\x1c-\x1f]"
 VECTORIZER_TOKEN = r"[\p{L}\p{N}_]{2,}"
 # A word: letters, digits and underscores, with an apostrophe kept when it
 # stands between two letters (don't, o'clock).
-WORD_TOKEN = r"(?:[\p{L}\p{N}_]|(?<=\p{L})'(?=\p{L}))+"
+WORD_TOKEN = r"[\p{L}\p{N}_]+(?:(?<=\p{L})'(?=\p{L})[\p{L}\p{N}_]+)*"
 
 
 def _c(col: Column | str) -> Column:

@@ -155,11 +155,17 @@ def _scaled(col, lo: float | None, hi: float | None):
     return ((col - F.lit(lo)) / F.lit(span)).cast("double")
 
 
-def with_review_terms(rows: DataFrame) -> DataFrame:
+def with_review_terms(rows: DataFrame, stage: str | None = None) -> DataFrame:
     """Add ``summary_terms`` and ``review_terms``: the vectoriser tokens of the
-    cleaned (stemmed) summary and review text."""
+    cleaned (stemmed) summary and review text.
+
+    With ``stage`` the cleaned tokens are written there once, since both the
+    stem fit and the stem mapping read them.
+    """
     docs = rows.select("review_id", review_tokens(F.col("summary")).alias("summary_tokens"),
                        review_tokens(F.col("review_text")).alias("review_tokens"))
+    if stage:
+        docs = materialize(docs, stage)
     cleaned = stem_tokens(docs, "review_id", ["summary_tokens", "review_tokens"])
     terms = cleaned.select("review_id", tx.vectorizer_tokens("summary_tokens").alias("summary_terms"),
                            tx.vectorizer_tokens("review_tokens").alias("review_terms"))
@@ -225,7 +231,7 @@ def build_review_features(spark: SparkSession, tables: str, out_dir: str, n_summ
     ``out_dir/fitted``.
     """
     reviews = ingest_reviews(spark, tables, f"{out_dir}/ingest").withColumn("split", tx.split_of("review_id"))
-    rows = materialize(with_review_terms(reviews), f"{out_dir}/rows")
+    rows = materialize(with_review_terms(reviews, f"{out_dir}/review_tokens"), f"{out_dir}/rows")
     featurizer = fit_featurizer(rows.where(F.col("split") == "train"), n_summary, n_review)
     featurizer.save(spark, f"{out_dir}/fitted")
     return featurizer.transform(rows).select("review_id", "split", "label", "features")
