@@ -16,6 +16,7 @@ from corpusflow.operators import lemmas
 from corpusflow.operators import vocabulary as vb
 from corpusflow.operators.ranking import sequential_index
 from corpusflow.session import materialize, run_dir
+from corpusflow.sources.files import read_doc_files
 from corpusflow.sources.tables import read_table
 
 # Markers of quoted lines: a line is dropped when it contains one of these ...
@@ -38,6 +39,18 @@ def ingest_posts(spark: SparkSession, tables: str, out_dir: str | None = None) -
     return spark.read.parquet(f"{out_dir}/posts_text")
 
 
+def ingest_post_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest a folder tree of raw newsgroup files (``<newsgroup>/<file>``) into
+    the UTF-8 text table; the group comes from the folder name.
+
+    Spark's binary file source does not list zero-byte files, so empty files
+    are only kept when ingesting the posts table (:func:`ingest_posts`).
+    """
+    out_dir = out_dir or run_dir(spark, "post_files")
+    files = read_doc_files(spark, folder).withColumnRenamed("group", "newsgroup")
+    return materialize(files.select("newsgroup", "file_name", "text", "n_bytes"), f"{out_dir}/posts_text")
+
+
 def newsgroup_post_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per newsgroup: files, empty files and total bytes."""
     posts = read_table(spark, tables, "posts").select("newsgroup", F.length("content").alias("n"))

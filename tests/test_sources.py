@@ -70,3 +70,14 @@ def test_word_vectors_round_trip(spark, tmp_path):
     files.write_word_vectors(df, str(tmp_path / "vec"))
     back = files.read_word_vectors(spark, str(tmp_path / "vec")).orderBy("word_id").collect()
     assert [(r["word_id"], r["word"], r["vector"]) for r in back] == rows
+
+
+def test_ingest_post_files(spark, tmp_path):
+    from corpusflow.plans.posts import ingest_post_files
+    # Made-up newsgroup files for the test.
+    d = tmp_path / "raw" / "sci.test"
+    d.mkdir(parents=True)
+    (d / "100").write_bytes("Subject: x\n\nna\xefve body".encode("latin-1"))
+    got = ingest_post_files(spark, str(tmp_path / "raw"), str(tmp_path / "out")).collect()
+    assert [(r["newsgroup"], r["file_name"], r["text"], r["n_bytes"]) for r in got] == [
+        ("sci.test", "100", "Subject: x\n\nna\xefve body", 22)]
