@@ -39,6 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder and not sc.getCheckpointDir():
+        # Named by the session but not yet given to the context: DataFrame
+        # checkpoints need it there too.
+        sc.setCheckpointDir(folder)
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
