@@ -184,3 +184,31 @@ def test_project_2d_laws(spark, sf001):
     my = sum(r["y"] for r in rows) / n
     cov = sum((r["x"] - mx) * (r["y"] - my) for r in rows) / n
     assert abs(mx) < 1e-6 and abs(my) < 1e-6 and abs(cov) < 1e-6
+
+
+def test_export_plot_lines_file_matches_map(spark, sf001, tmp_path):
+    out = str(tmp_path / "lines")
+    mapped = {r["line"]: r["text"] for r in plots.export_plot_lines(spark, sf001, out).collect()}
+    parts = sorted(p for p in __import__("os").listdir(f"{out}/lines") if p.startswith("part-"))
+    lines = []
+    for p in parts:
+        with open(f"{out}/lines/{p}", encoding="utf-8") as fh:
+            lines += fh.read().split("\n")[:-1]
+    assert lines == [mapped[i] for i in range(len(mapped))]
+    assert all("\n" not in t and "\r" not in t and len(t) <= 5000 for t in lines)
+
+
+def test_training_shards(spark, sf001, tmp_path):
+    out = str(tmp_path / "shards")
+    assigned = posts.write_training_shards(spark, sf001, out).collect()
+    for split, n_shards in (("train", 8), ("validation", 1)):
+        rows = sorted((r for r in assigned if r["split"] == split), key=lambda r: r["post_id"])
+        assert [r["rank"] for r in rows] == list(range(len(rows)))
+        n = len(rows)
+        for r in rows:
+            want = n_shards - 1 if n < n_shards else min(r["rank"] // (n // n_shards), n_shards - 1)
+            assert r["shard"] == want
+    assert not any(r["split"] == "test" for r in assigned)
+    written = spark.read.parquet(f"{out}/shards")
+    assert set(written.columns) >= {"post_id", "term_id", "count", "split", "shard"}
+    assert {r["split"] for r in written.select("split").distinct().collect()} == {"train", "validation"}
