@@ -212,3 +212,32 @@ def test_training_shards(spark, sf001, tmp_path):
     written = spark.read.parquet(f"{out}/shards")
     assert set(written.columns) >= {"post_id", "term_id", "count", "split", "shard"}
     assert {r["split"] for r in written.select("split").distinct().collect()} == {"train", "validation"}
+
+
+def test_redelivery_changes_nothing(spark, sf001):
+    raw = read_table(spark, sf001, "reviews")
+    once = reviews.clean_current_reviews(raw).where(F.col("reason").isNull()).drop("reason")
+    twice = reviews.clean_current_reviews(raw.unionByName(raw.sample(0.3, seed=1))).where(
+        F.col("reason").isNull()).drop("reason")
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_inference_repeats(spark, sf001):
+    a = {r["post_id"]: r["topic_weights"] for r in topics.infer_post_topics(spark, sf001).collect()}
+    b = {r["post_id"]: r["topic_weights"] for r in topics.infer_post_topics(spark, sf001).collect()}
+    assert a.keys() == b.keys() and a
+    assert all(x == y for k in a for x, y in zip(a[k], b[k]))
+
+
+def test_test_accuracy_beats_majority(spark, sf001):
+    metrics = {r["split"]: r for r in reviews.review_sentiment_training(spark, sf001).collect()}
+    test = reviews.valid_reviews(spark, sf001).where(tx_split("review_id") == "test")
+    n = test.count()
+    negative = test.where(F.col("is_positive") == 0).count()
+    assert metrics["test"]["n_rows"] == n
+    assert metrics["test"]["accuracy"] >= max(negative, n - negative) / n
+
+
+def tx_split(col):
+    from corpusflow.functions.text import split_of
+    return split_of(col)
