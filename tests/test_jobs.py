@@ -241,3 +241,42 @@ def test_test_accuracy_beats_majority(spark, sf001):
 def tx_split(col):
     from corpusflow.functions.text import split_of
     return split_of(col)
+
+
+def test_topic_table_laws(spark, sf001, topic_run):
+    shares = topics.post_doc_topics(spark, sf001).collect()
+    per_post = {}
+    for r in shares:
+        assert 0 < r["proportion"] <= 1 and 0 <= r["topic"] < 20
+        per_post[r["post_id"]] = per_post.get(r["post_id"], 0) + r["proportion"]
+    assert all(s <= 1 + 1e-9 for s in per_post.values())
+    soft = topics.topic_word_softmax(spark, sf001).groupBy("topic").agg(F.sum("probability").alias("s")).collect()
+    assert len(soft) == 20 and all(abs(r["s"] - 1) < 1e-9 for r in soft)
+    uniq = {r["topic"]: r["uniqueness"] for r in topics.topic_uniqueness(spark, sf001).collect()}
+    assert set(uniq) == set(range(20)) | {-1} and all(1 / 20 - 1e-12 <= v <= 1 for v in uniq.values())
+    coh = topics.topic_coherence(spark, sf001).collect()
+    assert all(r["coherence"] is None or -1 - 1e-9 <= r["coherence"] <= 1 + 1e-9 for r in coh)
+    lists = {r["topic"]: r["terms"] for r in topics.topic_term_lists(spark, sf001).collect()}
+    assert len(lists) == 20 and all(len(t) == 10 for t in lists.values())
+
+
+def test_drill_down_without_selection_matches_all(spark, sf001):
+    from corpusflow.plans import search
+    rows = search.facet_drill_down(spark, sf001, selections=[]).collect()
+    n = search.search_docs(spark, sf001).count()
+    assert len(rows) == n and all(r["n_matching"] == n for r in rows)
+
+
+def test_search_docs_json_export(spark, sf001, tmp_path):
+    import json
+    import os
+    from corpusflow.plans import search
+    out = str(tmp_path / "search")
+    docs = search.build_search_docs(spark, sf001, out)
+    exported = []
+    for p in sorted(os.listdir(f"{out}/json")):
+        if p.startswith("part-"):
+            with open(f"{out}/json/{p}", encoding="utf-8") as fh:
+                exported += [json.loads(line) for line in fh if line.strip()]
+    assert len(exported) == docs.count()
+    assert {d["movie_id"] for d in exported} == {r["movie_id"] for r in docs.collect()}
