@@ -125,9 +125,38 @@ ROLE_RULES = {
     ("STOCK_SPLIT", "ORGANIZATION", "before"): "COMPANY",
     ("STOCK_SPLIT", "ORGANIZATION", "after"): "COMPANY",
 }
+# Money amounts: the price of a deal, or the size of an offering.
+for _ev in ("CORPORATE_ACQUISITION", "INVESTMENT_GENERAL", "CORPORATE_MERGER"):
+    for _side in ("before", "after"):
+        ROLE_RULES[(_ev, "MONETARY_VALUE", _side)] = "AMOUNT"
+for _ev in ("IPO", "RIGHTS_ISSUE", "SECONDARY_OFFERING", "SHELF_OFFERING", "TENDER_OFFERING"):
+    for _side in ("before", "after"):
+        ROLE_RULES[(_ev, "MONETARY_VALUE", _side)] = "OFFERING_AMOUNT"
 # Any event type: a person not covered above is a participant, a place the place.
 DEFAULT_ROLES = {"PERSON": "PARTICIPANT", "LOCATION": "PLACE"}
 
+# Words that scale a number into a money amount ("51 million").
+AMOUNT_SCALES = ("thousand", "million", "billion", "trillion")
+
+
+def match_amounts(docs: DataFrame, key: str, text_col: str) -> DataFrame:
+    """(key, begin_offset, end_offset, text, entity_type, group_key) of amounts
+    written as a whole number, one space and a scale word; each distinct
+    amount text of a document is its own entity group."""
+    words = word_run_rows(docs, key, text_col)
+    w = Window.partitionBy(key).orderBy("idx")
+    nxt = words.select(key, "start", "word", F.lead("word").over(w).alias("next_word"),
+                       F.lead("sep").over(w).alias("next_sep"), F.lead("end").over(w).alias("next_end"),
+                       "sep")
+    hits = nxt.where(F.col("word").rlike(r"^[0-9]+$") & (F.col("next_sep") == " ")
+                     & F.lower("next_word").isin(list(AMOUNT_SCALES))
+                     & ~F.coalesce(F.col("sep"), F.lit("")).rlike(r"[0-9][.,]$"))
+    text = F.concat_ws(" ", "word", "next_word")
+    return hits.select(key, F.col("start").cast("int").alias("begin_offset"),
+                       F.col("next_end").cast("int").alias("end_offset"), text.alias("text"),
+                       F.lit("MONETARY_VALUE").alias("entity_type"),
+                       (-F.abs(F.xxhash64(text)) - 1).alias("group_key"))
+
 
 def _role(event_type: Column, entity_type: Column, side: Column) -> Column:
     expr = None

@@ -171,7 +171,9 @@ def extract_events(spark: SparkSession, tables: str) -> DataFrame:
     """Finance events, triggers, arguments and entity groups of each release line,
     in the detector's nested schema (release_id, file_name, line, entities, events)."""
     releases = read_table(spark, tables, "releases", spread=True)
-    mentions = extract_entities(spark, tables)
+    names = extract_entities(spark, tables).select("release_id", "begin_offset", "end_offset", "text",
+                                                   "entity_type", "group_key")
+    mentions = names.unionByName(ex.match_amounts(releases, "release_id", "text"))
     lowered = releases.select("release_id", F.lower("text").alias("text"))
     triggers = ex.match_lexicon(lowered, "release_id", "text", trigger_lexicon(spark, tables),
                                 ["event_type", "trigger_id"])
