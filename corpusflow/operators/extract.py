@@ -147,10 +147,11 @@ def match_amounts(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy("idx")
     nxt = words.select(key, "start", "word", F.lead("word").over(w).alias("next_word"),
                        F.lead("sep").over(w).alias("next_sep"), F.lead("end").over(w).alias("next_end"),
-                       "sep")
+                       "sep", F.lag("word").over(w).alias("prev_word"))
+    # Not the fraction of a decimal such as 1.5 million.
+    fraction = F.col("sep").isin(".", ",") & F.coalesce(F.col("prev_word"), F.lit("")).rlike(r"^[0-9]+$")
     hits = nxt.where(F.col("word").rlike(r"^[0-9]+$") & (F.col("next_sep") == " ")
-                     & F.lower("next_word").isin(list(AMOUNT_SCALES))
-                     & ~F.coalesce(F.col("sep"), F.lit("")).rlike(r"[0-9][.,]$"))
+                     & F.lower("next_word").isin(list(AMOUNT_SCALES)) & ~F.coalesce(fraction, F.lit(False)))
     text = F.concat_ws(" ", "word", "next_word")
     return hits.select(key, F.col("start").cast("int").alias("begin_offset"),
                        F.col("next_end").cast("int").alias("end_offset"), text.alias("text"),

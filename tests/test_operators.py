@@ -247,3 +247,12 @@ def test_profile_operators(spark):
     d = profile.describe_column(spark.createDataFrame([(v,) for v in (1, 2, 3, 4)], "v long"), "v").first()
     assert (d["q25"], d["median"], d["q75"], d["min"], d["max"]) == (1.75, 2.5, 3.25, 1, 4)
     assert [r["k"] for r in profile.first_n(df, ["k"], 2).collect()] == [1, 2]
+
+
+def test_match_amounts(spark):
+    from corpusflow.operators.extract import match_amounts
+    # Made-up release lines for the test.
+    docs = spark.createDataFrame([(1, "Acme paid 51 million for Bolt, then 3 billion more."),
+                                  (2, "A 1.5 million deal and 7 millions and 12  million")], "k long, t string")
+    got = sorted((r["k"], r["begin_offset"], r["end_offset"], r["text"]) for r in match_amounts(docs, "k", "t").collect())
+    assert got == [(1, 10, 20, "51 million"), (1, 36, 45, "3 billion")]
