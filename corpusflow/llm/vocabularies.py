@@ -24,7 +24,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-def _once(content: bytes, kind: str, build: Callable):
+def once(content: bytes, kind: str, build: Callable):
+    """What ``build`` makes of a tokenizer file, kept by a Python process from task to task."""
     key = kind + hashlib.md5(content).hexdigest()
     if key not in _LOADED:
         _LOADED[key] = build()
@@ -35,13 +36,13 @@ def bpe(content: bytes):
     """The tokenizer of a ``tokenizers`` JSON file, loaded once in each Python process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core already
     from tokenizers import Tokenizer
-    return _once(content, "bpe", lambda: Tokenizer.from_str(content.decode("utf-8")))
+    return once(content, "bpe", lambda: Tokenizer.from_str(content.decode("utf-8")))
 
 
 def pieces(content: bytes):
     """The processor of a ``sentencepiece`` model file, loaded once in each Python process."""
     import sentencepiece
-    return _once(content, "pieces", lambda: sentencepiece.SentencePieceProcessor(model_proto=content))
+    return once(content, "pieces", lambda: sentencepiece.SentencePieceProcessor(model_proto=content))
 
 
 class WordTable(dict):
@@ -70,7 +71,7 @@ class WordTable(dict):
 
 def word_table(content: bytes, encode: Callable[[list[str]], list[list[int]]]) -> WordTable:
     """The word table of a vocabulary, kept by a Python process from task to task."""
-    return _once(content, "words", lambda: WordTable(encode))
+    return once(content, "words", lambda: WordTable(encode))
 
 
 def blocks(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
