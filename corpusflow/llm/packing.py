@@ -12,6 +12,7 @@ range of the curve and shifted by the totals of the ranges before it.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from corpusflow.session import materialize, run_dir
 
 DIMENSIONS = 3
 BITS = 20  # per dimension
+ENDING = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|$)")
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -67,17 +69,26 @@ def curve_keys(documents: list[np.ndarray], directions: np.ndarray) -> np.ndarra
     return hilbert_keys(cells, BITS)
 
 
+def _words(text: str) -> list[bytes]:
+    """Parts of a text that a lower-casing vocabulary encodes one by one.
+
+    ASCII capitals are lowered and a full stop or comma that ends a word stands
+    alone, which the vocabulary would do anyway; there are fewer different parts.
+    """
+    return ENDING.sub(rb" \1", text.encode("utf-8").lower()).split()
+
+
 def _encode(vocabulary: bytes, end: int):
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = bpe(vocabulary)
-        table = word_table(vocabulary, lambda new: [x.ids for x in tokenizer.encode_batch(new, add_special_tokens=False)])
+        table = word_table(vocabulary, lambda new: [x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         directions = _directions(tokenizer.get_vocab_size())
         squeeze = zstandard.ZstdCompressor(level=1)
         tail = np.array([end], "<u4").tobytes()
         for batch in batches:
             packed, counts, keys = [], [], []
             for block in blocks(batch.pop("text")):
-                documents = [text.encode("utf-8").split() for text in block]
+                documents = [_words(text) for text in block]
                 table.learn(documents)
                 coded = [table.ids(words) for words in documents]
                 keys.extend(curve_keys([np.frombuffer(ids, "<u4") for ids in coded], directions))
@@ -119,8 +130,8 @@ def pack_along_curve(docs: DataFrame, vocabulary: bytes, length: int = 4096, end
                      text_col: str = "text") -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` tokens.
 
-    ``vocabulary`` is the content of a ``tokenizers`` JSON file whose tokens
-    never span white space.  One row per piece: doc_id, start (tokens of the
+    ``vocabulary`` is the content of a ``tokenizers`` JSON file that lowers
+    case, and parts words at white space and punctuation.  One row per piece: doc_id, start (tokens of the
     document before it), length, ids_crc32, doc_tokens, sequence_id, offset in
     the sequence and ids (little-endian 32-bit).  Every document ends with the
     id ``end``; a null or empty text is that id alone.  Ids may be null or

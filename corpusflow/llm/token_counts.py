@@ -32,7 +32,7 @@ def count_tokens(texts: list[str], vocabulary: bytes) -> list[int]:
         known.clear()
     parts = [CUT.split(text) for text in texts]
     new = [part for part in set().union(*parts) if part not in known]
-    known.update(zip(new, map(len, tokenizer.encode_batch(new, add_special_tokens=False))))
+    known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
     return [sum(map(known.__getitem__, part)) for part in parts]
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 200 MB
 
 _LOADED: dict[str, object] = {}
 
