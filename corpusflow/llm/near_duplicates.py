@@ -81,7 +81,7 @@ def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with np.errstate(over="ignore"):
                 keys = np.stack([mix64((columns[:, _ORDER[t, :FLOOR]] * weights).sum(axis=1) + U64(t))
                                  for t in range(ORDERS)], axis=1).astype(np.int64)
-            yield pd.DataFrame({"set_key": batch["set_key"], "keys": list(keys)})
+            yield pd.DataFrame({"name": batch["name"], "keys": list(keys)})
 
 
 def _arrange(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,8 +134,8 @@ def _neighbours(threshold: float, partners: int):
                 continue
             found = np.concatenate(found, axis=1)
             found = found[:, np.argsort(-found[2], kind="stable")]
-            keys, parent = rows["set_key"].to_numpy(), {}
-            failed = {i: set(map(bytes, rows["failed"].iat[i])) for i in np.unique(found[0]).astype(int)
+            keys, parent = rows["name"].to_numpy(), {}
+            failed = {i: set(rows["failed"].iat[i]) for i in np.unique(found[0]).astype(int)
                       if rows["failed"].iat[i] is not None}
             used, out = np.zeros(len(rows), int), []
             for near, far in found[:2].T.astype(int):
@@ -163,8 +163,8 @@ def _shingles(texts: pd.Series) -> pd.Series:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs with ``linked``: whether their full sets are similar enough."""
-    one = sets.select(F.col("set_key").alias("src"), F.col("shingles").alias("a"), F.col("n_shingles").alias("n_a"))
-    two = sets.select(F.col("set_key").alias("dst"), F.col("shingles").alias("b"), F.col("n_shingles").alias("n_b"))
+    one = sets.select(F.col("name").alias("src"), F.col("shingles").alias("a"), F.col("n_shingles").alias("n_a"))
+    two = sets.select(F.col("name").alias("dst"), F.col("shingles").alias("b"), F.col("n_shingles").alias("n_b"))
     common = F.pandas_udf(_common, "long")
     return (pairs.join(one, "src").join(two, "dst").withColumn("common", common("a", "b"))
             .select("src", "dst", (100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
@@ -172,43 +172,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _set_links(sets: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame | None:
-    """(node, label) for the sets that are linked with another set."""
-    alone = (sets.select("set_key", "signature").mapInPandas(_prefixes, "set_key binary, keys array<long>")
-             .select("set_key", F.explode("keys").alias("key")))
-    crowded = (alone.join(alone.groupBy("key").count().where("count > 1"), "key", "left_semi")
-               .select("set_key").distinct())
-    near = materialize(sets.join(crowded, "set_key", "left_semi"), f"{folder}/crowded")
+    """(name, label) for the sets that are linked with another set."""
+    alone = (sets.select("name", "signature").mapInPandas(_prefixes, "name long, keys array<long>")
+             .select("name", F.explode("keys").alias("key")))
+    crowded = alone.join(alone.groupBy("key").count().where("count > 1"), "key", "left_semi").select("name").distinct()
+    near = materialize(sets.join(crowded, "name", "left_semi"), f"{folder}/crowded")
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     labels, tested, full, turn = None, None, None, 0
     while True:
-        active = near
         if labels is None:
-            active = active.withColumns({"label": F.col("set_key"), "failed": F.lit(None).cast("array<binary>")})
+            active = near.withColumns({"label": F.col("name"), "failed": F.lit(None).cast("array<long>")})
         else:
             no = tested.where("not linked")
-            no = (no.union(no.select("dst", "src", "linked")).groupBy("src")
-                  .agg(F.collect_list("dst").alias("failed")).withColumnRenamed("src", "set_key"))
-            active = (active.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
-                      .join(no, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")))
-        ordered = active.select("set_key", "n_shingles", "label", "failed", "signature").mapInPandas(
-            _arrange, "set_key binary, n_shingles int, label binary, failed array<binary>, tree int, ordered binary")
-        parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            no = (no.union(no.select("dst", "src", "linked")).groupBy(F.col("src").alias("name"))
+                  .agg(F.collect_set("dst").alias("failed")))
+            active = (near.join(labels, "name", "left").join(no, "name", "left")
+                      .withColumn("label", F.coalesce("label", "name")))
+        ordered = active.select("name", "n_shingles", "label", "failed", "signature").mapInPandas(
+            _arrange, "name long, n_shingles int, label long, failed array<long>, tree int, ordered binary")
         pairs = (ordered.repartitionByRange(parts, "tree", "ordered").sortWithinPartitions("tree", "ordered")
-                 .mapInPandas(_neighbours(percent / 100, 4 ** turn - 1), "src binary, dst binary").distinct())
+                 .mapInPandas(_neighbours(percent / 100, 4 ** turn - 1), "src long, dst long").distinct())
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         if pairs.isEmpty():
             return labels
         if full is None:
             # Only sets with a candidate can ever be linked; the rest need no full set.
-            ends = pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
-            near = materialize(near.join(ends, "set_key", "left_semi"), f"{folder}/near")
+            ends = pairs.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+            near = materialize(near.join(ends, "name", "left_semi"), f"{folder}/near")
             full = materialize(near.join(texts, "text_key")
-                               .select("set_key", "n_shingles", F.pandas_udf(_shingles, "binary")("text").alias("shingles")),
+                               .select("name", "n_shingles", F.pandas_udf(_shingles, "binary")("text").alias("shingles")),
                                f"{folder}/sets")
         result = materialize(_confirmed(pairs, full, percent), f"{folder}/tested-{turn}")
         tested = result if tested is None else tested.union(result)
-        labels = connected_components(tested.where("linked").select("src", "dst"))
-        if result.where("not linked").isEmpty():
-            return labels  # every candidate group held together
+        if result.where("not linked").isEmpty() and labels is None:
+            # Every candidate was in one group with its neighbours, and all groups held together.
+            return connected_components(result.select("src", "dst")).withColumnRenamed("node", "name")
+        labels = connected_components(tested.where("linked").select("src", "dst")).withColumnRenamed("node", "name")
         turn += 1
 
 
@@ -216,11 +215,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
                           text_col: str = "text") -> DataFrame:
     """Group each distinct text with its near copies.
 
-    Returns (text_key, n_shingles, component_id), one row per distinct text;
-    ``text_key`` is ``text_key(text_col)``.  ``component_id`` is the smallest
-    id of all rows in the group, null only if none of them has an id.  A null
+    Returns (text_key, n_shingles, component_id, group_key), one row per
+    distinct text; ``text_key`` is ``text_key(text_col)``.  ``component_id`` is
+    the smallest id of all rows in the group, null if none of them has an id.
+    ``group_key`` tells groups apart even where ids repeat.  A null
     text counts as an empty one; texts without words are linked with nothing,
-    and get a null ``component_id`` so that each row stays on its own.
+    and get a null ``component_id`` and ``group_key``.
     """
     folder = run_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -231,18 +231,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
         f"{folder}/signed")
     sets = signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("low"), F.first("n_shingles").alias("n_shingles"),
-        F.first("signature").alias("signature"), F.min("text_key").alias("text_key"))
+        F.first("signature").alias("signature"), F.min("text_key").alias("text_key")).withColumn(
+            "name", F.xxhash64("set_key"))
     sets = materialize(sets, f"{folder}/distinct")
     sources = texts.select("text_key", "text").dropDuplicates(["text_key"])
     labels = _set_links(sets, sources, percent, folder)
-    lows = sets.select("set_key", "low", F.col("set_key").alias("label"))
-    if labels is not None:
-        lows = (sets.select("set_key", "low").join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
-                .withColumn("label", F.coalesce("label", "set_key")))
+    lows = sets.select("set_key", "low", "name")
+    lows = lows.withColumn("label", F.col("name")) if labels is None else lows.join(labels, "name", "left").withColumn(
+        "label", F.coalesce("label", "name"))
     smallest = lows.groupBy("label").agg(F.min("low").alias("component_id"))
-    groups = lows.join(smallest, "label").select("set_key", "component_id")
+    groups = lows.join(smallest, "label").select("set_key", "component_id", F.col("label").alias("group_key"))
     return (signed.groupBy("text_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("set_key").alias("set_key"))
-            .join(groups, "set_key", "left").select("text_key", "n_shingles", "component_id"))
+            .join(groups, "set_key", "left").select("text_key", "n_shingles", "component_id", "group_key"))
 
 
 def text_key(column: str):
@@ -260,7 +260,7 @@ def keep_one_per_group(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     row = F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")
     groups = near_duplicate_groups(docs, percent, id_col, text_col)
     keyed = docs.select(row, text_key(text_col).alias("text_key"), F.col(id_col).alias("id"))
-    joined = keyed.join(groups.where("n_shingles > 0").select("text_key", "component_id"), "text_key", "left")
-    grouped = joined.where("component_id is not null and id = component_id").dropDuplicates(["component_id"])
-    single = joined.where("component_id is null")
+    joined = keyed.join(groups.select("text_key", "component_id", "group_key"), "text_key", "left")
+    grouped = joined.where("group_key is not null and id <=> component_id").dropDuplicates(["group_key"])
+    single = joined.where("group_key is null")
     return grouped.select("row.*").union(single.select("row.*"))
