@@ -239,14 +239,12 @@ def phrase_words(docs: DataFrame, key: str, text_col: str, stop_words=ENGLISH_ST
     return tagged.where(~F.col("is_stop")).select(key, "pid", "start", "end", "word")
 
 
-def key_phrases(docs: DataFrame, key: str, text_col: str, max_words: int = 4,
-                stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+def key_phrases(docs: DataFrame, key: str, text_col: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """(key, key_phrases) with RAKE scoring over the whole corpus.
 
     A word's score is its degree (summed lengths of the phrases it occurs in)
     over its frequency, counted over all documents; a phrase scores the sum of
     its words, divided by the document's best phrase so scores lie in (0, 1].
-    Phrases longer than ``max_words`` are not reported.
     """
     words = phrase_words(docs, key, text_col, stop_words)
     phrases = words.groupBy(key, "pid").agg(
@@ -255,8 +253,7 @@ def key_phrases(docs: DataFrame, key: str, text_col: str, max_words: int = 4,
     phrases = phrases.withColumn("n", F.size("words"))
     word_stats = (phrases.select(F.explode("words").alias("word"), "n")
                   .groupBy("word").agg((F.sum("n") / F.count(F.lit(1))).alias("ws")))
-    scored = (phrases.where(F.col("n") <= max_words).select(key, "pid", "begin_offset", "end_offset",
-                                                            F.explode("words").alias("word"))
+    scored = (phrases.select(key, "pid", "begin_offset", "end_offset", F.explode("words").alias("word"))
               .join(word_stats, "word").groupBy(key, "pid", "begin_offset", "end_offset")
               .agg(F.sum("ws").alias("raw")))
     texts = docs.select(key, F.col(text_col).alias("_text"))

@@ -215,14 +215,9 @@ def plot_ngram_counts(spark: SparkSession, tables: str, stop_words=ENGLISH_STOP_
     return vb.bag_of_words(counts, vocab, "movie_id")
 
 
-def extract_key_phrases(spark: SparkSession, tables: str, max_chars: int = 5000) -> DataFrame:
-    """(movie_id, key_phrases) from a rule-based key phrase detector (RAKE).
-
-    Runs on the first ``max_chars`` characters of each non-null plot, so the
-    offsets match the text sent to a detector.
-    """
-    docs = unique_plots(spark, tables).where(F.col("plot").isNotNull()).select(
-        "movie_id", tx.truncate("plot", max_chars).alias("text"))
+def extract_key_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """(movie_id, key_phrases) of each non-null plot, from a rule-based key phrase detector (RAKE)."""
+    docs = unique_plots(spark, tables).where(F.col("plot").isNotNull()).select("movie_id", F.col("plot").alias("text"))
     return ex.key_phrases(docs, "movie_id", "text")
 
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow import models
+from corpusflow.functions import text as tx
+from corpusflow.operators import lemmas
 from corpusflow.operators import topics as tp
 from corpusflow.plans import posts as ps
 from corpusflow.session import materialize, run_dir
@@ -80,6 +83,18 @@ def topic_run(spark: SparkSession, tables: str) -> TopicRun:
     return load_topic_run(spark, path) if path else fit_topic_model(spark, tables)
 
 
+def current_vectors(spark: SparkSession, tables: str, run: TopicRun, min_known: int = 25) -> DataFrame:
+    """(post_id, split, features) of the posts as they are now, counted against the run's frozen vocabulary.
+
+    As when the model was fitted, posts with ``min_known`` or fewer known tokens are left out.
+    """
+    words = ps.post_tokens_before_lemmas(spark, tables)
+    tokens = lemmas.map_tokens(words, "post_id", spark.read.parquet(f"{run.path}/lemma_map"))
+    vectors = tp.vectorizer(tp.vocabulary_terms(run.vocab)).transform(tokens)
+    known = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda total, n: total + n)
+    return vectors.where(known > min_known).select("post_id", tx.split_of("post_id").alias("split"), "features")
+
+
 def doc_topics(model: LocalLDAModel, vectors: DataFrame, cutoff: float = 0.01) -> DataFrame:
     """(post_id, topic, proportion) for shares at or above ``cutoff``."""
     mix = tp.mixtures(model, vectors)
@@ -118,14 +133,13 @@ def fit_post_topics_validated(spark: SparkSession, tables: str, grid=(10, 20, 30
 def post_doc_topics(spark: SparkSession, tables: str, cutoff: float = 0.01) -> DataFrame:
     """Topic shares of each training post at or above ``cutoff``."""
     run = topic_run(spark, tables)
-    return doc_topics(run.model, run.vectors.where(F.col("split") == "train"), cutoff)
+    return doc_topics(run.model, current_vectors(spark, tables, run).where(F.col("split") == "train"), cutoff)
 
 
 def infer_post_topics(spark: SparkSession, tables: str) -> DataFrame:
     """(post_id, topic_weights) of held-out test posts with the saved model."""
     run = topic_run(spark, tables)
-    model = LocalLDAModel.load(f"{run.path}/model")
-    return tp.mixtures(model, run.vectors.where(F.col("split") == "test"))
+    return tp.mixtures(run.model, current_vectors(spark, tables, run).where(F.col("split") == "test"))
 
 
 def stored_top_terms(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -145,11 +159,10 @@ def pivot_doc_topics(spark: SparkSession, tables: str, post_ids: list[int] | Non
                      n_default: int = 5) -> DataFrame:
     """Topic proportions with one column per chosen post (``post_<id>``), gaps null.
 
-    By default the chosen posts are the ``n_default`` training posts with the
-    smallest ids.  The pivot values are given, so the column set is bounded.
+    By default the chosen posts are the ``n_default`` posts with the smallest ids.  The pivot values are given, so the column set is bounded.
     """
     run = topic_run(spark, tables)
-    shares = doc_topics(run.model, run.vectors.where(F.col("split") == "train"))
+    shares = doc_topics(run.model, current_vectors(spark, tables, run))
     if post_ids is None:
         post_ids = [r["post_id"] for r in shares.select("post_id").distinct().orderBy("post_id")
                     .limit(n_default).collect()]
@@ -162,7 +175,7 @@ def pivot_doc_topics(spark: SparkSession, tables: str, post_ids: list[int] | Non
 
 
 def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None = None) -> DataFrame:
-    """(post_id, topic, topic_name, weight): each test post's mixture by topic name.
+    """(post_id, topic, topic_name, weight): each post's mixture by topic name.
 
     Names default to the topic's three top terms joined by '/'.
     """
@@ -173,7 +186,7 @@ def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None
     else:
         labels = (terms.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("s"))
                   .select("topic", F.array_join("s.term", "/").alias("topic_name")))
-    mix = tp.mixtures(run.model, run.vectors.where(F.col("split") == "test"))
+    mix = tp.mixtures(run.model, current_vectors(spark, tables, run))
     long = mix.select("post_id", F.posexplode("topic_weights").alias("topic", "weight"))
     return (long.withColumn("topic", F.col("topic").cast("int"))
             .join(F.broadcast(labels), "topic", "left").select("post_id", "topic", "topic_name", "weight"))
@@ -197,14 +210,15 @@ def topic_coherence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def save_load_topic_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Infer test posts with the fitted model and with a copy reloaded in a new session."""
-    run = topic_run(spark, tables)
-    test = run.vectors.where(F.col("split") == "test")
-    original = tp.mixtures(run.model, test).withColumnRenamed("topic_weights", "weights_saved")
-    fresh = spark.newSession()
-    reloaded_model = LocalLDAModel.load(f"{run.path}/model")
-    fresh_vectors = fresh.read.parquet(f"{run.path}/vectors").where(F.col("split") == "test")
-    reloaded = tp.mixtures(reloaded_model, fresh_vectors).withColumnRenamed("topic_weights", "weights_reloaded")
-    reloaded.write.parquet(f"{run.path}/reloaded_mixtures")
-    stored = spark.read.parquet(f"{run.path}/reloaded_mixtures")
-    return original.join(stored, "post_id").select("post_id", "weights_saved", "weights_reloaded")
+    """Infer test posts with a model as fitted, and again with everything reloaded in a new session."""
+    path = run_dir(spark, "saved_topics")
+    _, vectors = prepare_topic_inputs(spark, tables, path)
+    model = lda().fit(vectors.where(F.col("split") == "train"))
+    model.save(f"{path}/model")
+    fitted = tp.mixtures(model, vectors.where(F.col("split") == "test")).withColumnRenamed(
+        "topic_weights", "weights_saved")
+    again = load_topic_run(spark.newSession(), path)
+    test = current_vectors(spark.newSession(), tables, again).where(F.col("split") == "test")
+    tp.mixtures(again.model, test).write.parquet(f"{path}/reloaded_mixtures")
+    reloaded = spark.read.parquet(f"{path}/reloaded_mixtures").withColumnRenamed("topic_weights", "weights_reloaded")
+    return fitted.join(reloaded, "post_id")

@@ -27,6 +27,18 @@ ANNOTATION_SCHEMA = "movie_id bigint, kind string, keyphrases array<string>, per
                     "locations array<string>, events array<string>, organizations array<string>"
 
 
+COUNTED_SCHEMA = "movie_id bigint, batch int"
+COUNTS_SCHEMA = "facet string, text string, n_docs bigint, v int"
+RANKED_SCHEMA = "facet string, rank int, text string, n_docs bigint, v int"
+
+
+def _stored(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows stored under ``root``; none if no batch has written a row yet."""
+    if not table_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
+
+
 def _as_annotations(phrases: DataFrame, entities: DataFrame) -> DataFrame:
     empty = F.lit(None).cast("array<string>")
     p = phrases.select("movie_id", F.lit("phrases").alias("kind"),
@@ -37,11 +49,8 @@ def _as_annotations(phrases: DataFrame, entities: DataFrame) -> DataFrame:
     return p.unionByName(e)
 
 
-def _latest_version(spark: SparkSession, root: str, before: int) -> int | None:
-    if not table_exists(spark, root):
-        return None
-    row = spark.read.parquet(root).where(F.col("v") < before).agg(F.max("v")).first()
-    return row[0]
+def _latest_version(stored: DataFrame, before: int) -> int | None:
+    return stored.where(F.col("v") < before).agg(F.max("v")).first()[0]
 
 
 def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entities_dir: str, state: str,
@@ -55,18 +64,16 @@ def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entitie
         ann_root, counted_root = f"{state}/annotations", f"{state}/counted"
         counts_root, ranked_root = f"{state}/counts", f"{state}/ranked"
         fresh = batch.dropDuplicates(["movie_id", "kind"])
-        stored = None
-        if table_exists(spark, ann_root):
-            stored = spark.read.parquet(ann_root).where(F.col("batch") < batch_id).drop("batch")
-            fresh = fresh.join(stored.select("movie_id", "kind"), ["movie_id", "kind"], "left_anti")
+        annotated = f"{ANNOTATION_SCHEMA}, batch int"
+        stored = _stored(spark, ann_root, annotated).where(F.col("batch") < batch_id).drop("batch")
+        fresh = fresh.join(stored.select("movie_id", "kind"), ["movie_id", "kind"], "left_anti")
         fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ann_root)
-        fresh = spark.read.parquet(ann_root).where(F.col("batch") == batch_id).drop("batch")
-        every = fresh if stored is None else stored.unionByName(fresh)
+        fresh = _stored(spark, ann_root, annotated).where(F.col("batch") == batch_id).drop("batch")
+        every = stored.unionByName(fresh)
         touched = fresh.select("movie_id").distinct()
-        if table_exists(spark, counted_root):
-            done = spark.read.parquet(counted_root).where(F.col("batch") < batch_id).select("movie_id")
-            touched = touched.join(done, "movie_id", "left_anti")
+        done = _stored(spark, counted_root, COUNTED_SCHEMA).where(F.col("batch") < batch_id).select("movie_id")
+        touched = touched.join(done, "movie_id", "left_anti")
         mine = every.join(touched, "movie_id", "left_semi")
         ph = mine.where(F.col("kind") == "phrases").select("movie_id", "keyphrases")
         en = mine.where(F.col("kind") == "entities").select("movie_id", *[n for n, _ in sr.ENTITY_FACETS])
@@ -74,13 +81,14 @@ def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entitie
         docs.select("movie_id").withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(counted_root)
         delta = sr.facet_counts(docs)
-        base_v = _latest_version(spark, counts_root, batch_id)
+        before = _stored(spark, counts_root, COUNTS_SCHEMA)
+        base_v = _latest_version(before, batch_id)
         if base_v is not None:
-            base = spark.read.parquet(counts_root).where(F.col("v") == base_v).drop("v")
+            base = before.where(F.col("v") == base_v).drop("v")
             delta = base.unionByName(delta).groupBy("facet", "text").agg(F.sum("n_docs").alias("n_docs"))
         delta.withColumn("v", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(counts_root)
-        counts = spark.read.parquet(counts_root).where(F.col("v") == batch_id).drop("v")
+        counts = _stored(spark, counts_root, COUNTS_SCHEMA).where(F.col("v") == batch_id).drop("v")
         sr.rank_facets(counts, k).withColumn("v", F.lit(batch_id)).coalesce(1).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(ranked_root)
 
@@ -93,6 +101,5 @@ def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entitie
 
 def current_ranking(spark: SparkSession, state: str) -> DataFrame:
     """The latest ranked facet table (facet, rank, text, n_docs)."""
-    root = f"{state}/ranked"
-    v = _latest_version(spark, root, 1 << 62)
-    return spark.read.parquet(root).where(F.col("v") == v).select("facet", "rank", "text", "n_docs")
+    ranked = _stored(spark, f"{state}/ranked", RANKED_SCHEMA)
+    return ranked.where(F.col("v") == _latest_version(ranked, 1 << 30)).select("facet", "rank", "text", "n_docs")

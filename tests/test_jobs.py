@@ -83,7 +83,7 @@ def test_extracted_events_feed_the_reshaping(spark, sf001):
 
 
 def test_key_phrase_spans_slice_to_text(spark, sf001):
-    plots_text = {r["movie_id"]: r["plot"][:5000] for r in read_table(spark, sf001, "plots").collect()
+    plots_text = {r["movie_id"]: r["plot"] for r in read_table(spark, sf001, "plots").collect()
                   if r["plot"] is not None}
     rows = plots.extract_key_phrases(spark, sf001).collect()
     assert {r["movie_id"] for r in rows} == set(plots_text)
@@ -280,3 +280,58 @@ def test_search_docs_json_export(spark, sf001, tmp_path):
                 exported += [json.loads(line) for line in fh if line.strip()]
     assert len(exported) == docs.count()
     assert {d["movie_id"] for d in exported} == {r["movie_id"] for r in docs.collect()}
+
+
+def test_key_phrases_cover_whole_texts_and_long_phrases(spark):
+    from corpusflow.operators.extract import key_phrases
+    text = "the " * 1300 + "old copper harbour lamp factory museum"
+    docs = spark.createDataFrame([(1, text)], "movie_id long, text string")
+    found = key_phrases(docs, "movie_id", "text").first()["key_phrases"]
+    assert [p["text"] for p in found] == ["old copper harbour lamp factory museum"]
+    assert found[0]["begin_offset"] == 5200
+
+
+def test_topic_jobs_see_posts_added_after_the_fit(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from corpusflow.plans import topics
+    posts_now = read_table(spark, sf001, "posts")
+    folder = f"file://{tmp_path}"
+    posts_now.where("post_id % 2 = 0").write.parquet(f"{folder}/posts.parquet")
+    before = {r["post_id"] for r in topics.label_topics(spark, folder).select("post_id").distinct().collect()}
+    posts_now.where("post_id % 2 = 1").write.mode("append").parquet(f"{folder}/posts.parquet")
+    spark.catalog.refreshByPath(f"{folder}/posts.parquet")
+    labelled = topics.label_topics(spark, folder)
+    after = {r["post_id"] for r in labelled.select("post_id").distinct().collect()}
+    assert before < after and {i % 2 for i in before} == {0} and {i % 2 for i in after} == {0, 1}
+    sums = labelled.groupBy("post_id").agg(F.sum("weight").alias("s")).collect()
+    assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
+    chosen = sorted(after)[-2:]
+    wide = topics.pivot_doc_topics(spark, folder, chosen).collect()
+    assert all(any(r[f"post_{p}"] is not None for r in wide) for p in chosen)
+
+
+def test_saved_topic_model_gives_the_same_mixtures_twice(spark, sf001):
+    from corpusflow.plans.topics import save_load_topic_model
+    for _ in range(2):
+        rows = save_load_topic_model(spark, sf001).collect()
+        assert rows and all(abs(a - b) < 1e-6 for r in rows for a, b in zip(r["weights_saved"], r["weights_reloaded"]))
+
+
+@pytest.mark.parametrize("order", [("phrases", "entities"), ("entities", "phrases")])
+def test_facet_stream_takes_any_arrival_order(spark, sf001, tmp_path, order):
+    from corpusflow.plans.search import facet_top_terms
+    from corpusflow.streaming.facets import current_ranking, run_facet_stream
+    folders = {kind: f"file://{tmp_path}/{kind}" for kind in order}
+    tables = {kind: read_table(spark, sf001, f"plot_{kind}") for kind in order}
+    for kind in order:
+        tables[kind].limit(0).write.parquet(folders[kind])
+
+    def run():
+        run_facet_stream(spark, sf001, folders["phrases"], folders["entities"], f"file://{tmp_path}/state",
+                         f"file://{tmp_path}/checkpoint")
+    run()  # nothing but empty files
+    for kind in order:
+        tables[kind].write.mode("append").parquet(folders[kind])
+        run()
+    found, wanted = current_ranking(spark, f"file://{tmp_path}/state"), facet_top_terms(spark, sf001)
+    assert found.exceptAll(wanted.select(found.columns)).isEmpty() and found.count() == wanted.count()
