@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.hashing import U64, mix64
 from corpusflow.llm.vocabularies import CACHED_WORDS, blocks
+from corpusflow.session import materialize, run_dir
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -190,6 +191,8 @@ def identify_language(docs: DataFrame, train: DataFrame, calibration: int = 4_00
     version = hash(tuple((lang, len(m[-1][0]), float(m[-1][1].sum())) for lang, m in models.items()))
     some = (train.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
             .orderBy(F.xxhash64("text"), "text").limit(calibration))
+    # Written first, or Spark would identify all rows before it takes the few.
+    some = materialize(some, run_dir(docs.sparkSession, "calibration"))
     own = some.select("lang", _identify(models, {}, version)("text").alias("found")).where("lang = found.lang_pred")
     limits = {row["lang"]: 1.1 * row["top"] for row in
               own.groupBy("lang").agg(F.percentile_approx("found.bits", 0.995).alias("top")).collect()}
