@@ -37,11 +37,3 @@ def review_stop_words(stop=ENGLISH_STOP_WORDS, keep=SENTIMENT_KEEP_WORDS) -> tup
     """The stop list minus the keep-list, in stop-list order."""
     keep_set = set(keep)
     return tuple(w for w in stop if w not in keep_set)
-
-
-# The eleven finance event types the event detector reports.
-EVENT_TYPES = (
-    "BANKRUPTCY", "EMPLOYMENT", "CORPORATE_ACQUISITION", "INVESTMENT_GENERAL",
-    "CORPORATE_MERGER", "IPO", "RIGHTS_ISSUE", "SECONDARY_OFFERING",
-    "SHELF_OFFERING", "TENDER_OFFERING", "STOCK_SPLIT",
-)
