@@ -10,7 +10,10 @@ their sets reaches a threshold, and linked documents form a group.
    Sets that share no short prefix with any other set in any order are alone.
 3. The others are sorted in each order.  Neighbours with a long common prefix
    are candidates, at whatever depth the region has: where a region is crowded,
-   the nearest neighbours in the sort order agree on more columns.
+   the nearest neighbours in the sort order agree on more columns.  A parity
+   sketch of each full set gives a lower bound of how many shingles two sets
+   do not share, so candidates below the threshold are mostly known without
+   their full sets.
 4. Candidates are confirmed on the full shingle sets.  A task sends only the
    candidates that would join two groups, since a pair inside one group changes
    nothing.  Rounds repeat with more candidates for each set, without the pairs
@@ -35,6 +38,7 @@ COLUMNS = 128  # minimum hashes in a signature
 ORDERS = 32    # sorted orders in the forest
 FLOOR = 5      # columns that two sets must agree on to be neighbours at all
 REACH = 64     # sorted neighbours looked at on either side
+PARITY_BITS = 2048
 
 _UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A = (seeded(11, COLUMNS) >> U64(32)).astype(np.uint32) | np.uint32(1)
@@ -51,25 +55,36 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """128 minimum hashes of a non-empty set, as 16-bit values."""
+    """128 minimum hashes of a non-empty set, as 8-bit values."""
     low = np.full(COLUMNS, 0xFFFFFFFF, np.uint32)
     with np.errstate(over="ignore"):
         for start in range(0, len(shingles), 2048):
             part = (shingles[start:start + 2048] >> U64(32)).astype(np.uint32)[:, None]
             np.minimum(low, (part * _A + _B).min(axis=0), out=low)
-    return (mix64(low.astype(U64) + U64(1)) >> U64(48)).astype(">u2")
+    return (mix64(low.astype(U64) + U64(1)) >> U64(56)).astype(np.uint8)
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one of 2048 bits.
+
+    Shared shingles cancel out between two sets, so the number of bits in which
+    their sketches differ never exceeds the number of shingles not shared.
+    """
+    bits = np.bincount((shingles & U64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(bits.astype(np.uint8))
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sizes, names, signatures = [], [], []
+        sizes, names, signatures, sketches = [], [], [], []
         for text in batch["text"]:
             found = shingle_set(text)
             sizes.append(len(found))
             names.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             signatures.append(signature(found).tobytes() if len(found) else None)
+            sketches.append(parity(found).tobytes() if len(found) else None)
         yield pd.DataFrame({"text_key": batch["text_key"], "doc_id": batch["doc_id"], "n_shingles": sizes,
-                            "set_key": names, "signature": signatures})
+                            "set_key": names, "signature": signatures, "sketch": sketches})
 
 
 def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,7 +92,7 @@ def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     weights = seeded(13, FLOOR)
     for batch in batches:
         if len(batch):
-            columns = np.stack([np.frombuffer(s, ">u2") for s in batch["signature"]]).astype(U64)
+            columns = np.stack([np.frombuffer(s, np.uint8) for s in batch["signature"]]).astype(U64)
             with np.errstate(over="ignore"):
                 keys = np.stack([mix64((columns[:, _ORDER[t, :FLOOR]] * weights).sum(axis=1) + U64(t))
                                  for t in range(ORDERS)], axis=1).astype(np.int64)
@@ -88,7 +103,7 @@ def _arrange(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per set and order, with the signature in that order's column sequence."""
     for batch in batches:
         if len(batch):
-            columns = np.stack([np.frombuffer(s, ">u2") for s in batch["signature"]])
+            columns = np.stack([np.frombuffer(s, np.uint8) for s in batch["signature"]])
             for t in range(ORDERS):
                 yield batch.drop(columns="signature").assign(
                     tree=t, ordered=[row.tobytes() for row in columns[:, _ORDER[t]]])
@@ -101,9 +116,11 @@ def _root(parent: dict, node):
     return node
 
 
-def _neighbours(threshold: float, partners: int):
+def _neighbours(percent: int, partners: int):
     """Task over sorted rows: the untested neighbour pairs that could join two groups."""
-    # 3.5 standard errors below the threshold, so that estimates rarely hide a true pair.
+    threshold = percent / 100
+    # For sets too large for the sketch: 3.5 standard errors below the threshold, so that
+    # estimates rarely hide a true pair.
     least = threshold - 3.5 * (threshold * (1 - threshold) / COLUMNS) ** 0.5
 
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,8 +129,9 @@ def _neighbours(threshold: float, partners: int):
             fresh = 0 if kept is None else len(kept)
             rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
             kept = rows.tail(REACH)
-            columns = np.stack([np.frombuffer(s, ">u2") for s in rows["ordered"]])
-            tree, size = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy()
+            columns = np.stack([np.frombuffer(s, np.uint8) for s in rows["ordered"]])
+            sketch = np.stack([np.frombuffer(s, U64) for s in rows["sketch"]])
+            tree, size = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy().astype(np.int64)
             group = pd.factorize(rows["label"])[0]
             start = np.zeros(len(rows), bool)
             start[1:] = (tree[1:] == tree[:-1]) & (columns[1:, :FLOOR] == columns[:-1, :FLOOR]).all(axis=1)
@@ -128,8 +146,12 @@ def _neighbours(threshold: float, partners: int):
                 fits = (group[near] != group[far]) & (np.minimum(size[near], size[far])
                                                       >= threshold * np.maximum(size[near], size[far]))
                 near, far = near[fits], far[fits]
+                unshared = np.bitwise_count(sketch[near] ^ sketch[far]).sum(axis=1, dtype=np.int64)
+                both = size[near] + size[far]
+                fits = (100 + percent) * unshared <= (100 - percent) * both
+                near, far, both = near[fits], far[fits], both[fits]
                 alike = (columns[near] == columns[far]).mean(axis=1)
-                found.append(np.stack([near, far, alike])[:, alike >= least])
+                found.append(np.stack([near, far, alike])[:, (alike >= least) | (both <= 2 * PARITY_BITS)])
             if not found:
                 continue
             found = np.concatenate(found, axis=1)
@@ -188,10 +210,11 @@ def _set_links(sets: DataFrame, texts: DataFrame, percent: int, folder: str) ->
                   .agg(F.collect_set("dst").alias("failed")))
             active = (near.join(labels, "name", "left").join(no, "name", "left")
                       .withColumn("label", F.coalesce("label", "name")))
-        ordered = active.select("name", "n_shingles", "label", "failed", "signature").mapInPandas(
-            _arrange, "name long, n_shingles int, label long, failed array<long>, tree int, ordered binary")
+        ordered = active.select("name", "n_shingles", "label", "failed", "sketch", "signature").mapInPandas(
+            _arrange, "name long, n_shingles int, label long, failed array<long>, sketch binary, tree int, "
+                      "ordered binary")
         pairs = (ordered.repartitionByRange(parts, "tree", "ordered").sortWithinPartitions("tree", "ordered")
-                 .mapInPandas(_neighbours(percent / 100, 4 ** turn - 1), "src long, dst long").distinct())
+                 .mapInPandas(_neighbours(percent, 4 ** turn - 1), "src long, dst long").distinct())
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         if pairs.isEmpty():
             return labels
@@ -227,11 +250,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     texts = texts.withColumn("text_key", text_key("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     signed = materialize(
-        texts.mapInPandas(_sign, f"text_key string, doc_id {kind}, n_shingles int, set_key binary, signature binary"),
+        texts.mapInPandas(_sign, f"text_key string, doc_id {kind}, n_shingles int, set_key binary, signature binary, "
+                                 "sketch binary"),
         f"{folder}/signed")
     sets = signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("low"), F.first("n_shingles").alias("n_shingles"),
-        F.first("signature").alias("signature"), F.min("text_key").alias("text_key")).withColumn(
+        F.first("signature").alias("signature"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")).withColumn(
             "name", F.xxhash64("set_key"))
     sets = materialize(sets, f"{folder}/distinct")
     sources = texts.select("text_key", "text").dropDuplicates(["text_key"])

@@ -193,6 +193,16 @@ def test_backoff_scores_match_a_plain_model(odd_docs):
     assert np.allclose(found, wanted, atol=1e-3)
 
 
+def test_parity_sketches_never_overstate_the_difference():
+    random = np.random.default_rng(5)
+    for size in (1, 30, 400, 9000):
+        one = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
+        other = np.unique(np.concatenate([one[size // 5:], random.integers(0, 2**63, size // 4).astype(np.uint64)]))
+        unshared = len(np.setxor1d(one, other))
+        differ = np.bitwise_count(near_duplicates.parity(one) ^ near_duplicates.parity(other)).sum()
+        assert differ <= unshared and (unshared > 300 or differ >= 0.8 * unshared)
+
+
 def test_conversations_read_back_and_share_beginnings(spark):
     # Made-up turns; some hold control strings on purpose.
     start = [("system", "be kind"), ("user", "hello <|end|>")]
