@@ -11,52 +11,74 @@ n-grams of each document, and the products summed per document.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from math import log
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.llm.hashing import U64, seeded
 from corpusflow.llm.vocabularies import blocks
 from corpusflow.session import materialize, run_dir
 
 ORDER = 5
 PENALTY = log(0.4)            # for each character of context given up
 LEAST = 2                     # occurrences that make a sequence known
-BROADCAST_GRAMS = 3_000_000   # n-grams sent to every task at most, about 150 MB
+BROADCAST_GRAMS = 3_000_000   # n-grams sent to every task at most, about 100 MB
+START = "\x1f"                # stands before a text; levelling removes it from texts
+_WEIGHTS = seeded(21, ORDER)
 
 
 def grams(text: str) -> list[str]:
     """The n-gram that ends at each character of a text; case and white space are levelled."""
-    words = " ".join(text.lower().split())
-    padded = "\x02" * (ORDER - 1) + words
+    words = _level(text)
+    padded = START * (ORDER - 1) + words
     return [padded[i:i + ORDER] for i in range(len(words))]
 
 
+def _level(text: str) -> str:
+    return " ".join(text.lower().split())
+
+
+def _codes(words: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a padded text, and a 64-bit code for the n-gram that ends at each character."""
+    points = np.frombuffer((START * (ORDER - 1) + words).encode("utf-32-le"), np.uint32)
+    codes = np.zeros(len(words), U64)
+    with np.errstate(over="ignore"):
+        for place in range(ORDER):
+            codes += points[place:place + len(words)].astype(U64) * _WEIGHTS[place]
+    return points, codes.view(np.int64)
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences of each n-gram in blocks of texts, with its code."""
     for batch in batches:
         for block in blocks(batch["text"], 8_000_000):
-            counts: Counter = Counter()
-            for text in block:
-                counts.update(grams(text))
-            yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())})
+            words = [_level(text) for text in block]
+            # One long text: n-grams that end in the padding between two texts are left out.
+            points, codes = _codes((START * (ORDER - 1)).join(words))
+            ends = np.flatnonzero(points[ORDER - 1:] != ord(START))
+            codes, first, n = np.unique(codes[ends], return_index=True, return_counts=True)
+            spelt = points[ends[first][:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+            yield pd.DataFrame({"gram": [spelt[i:i + ORDER] for i in range(0, len(spelt), ORDER)], "code": codes, "n": n})
 
 
 def _list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct n-grams of each text, by code."""
     for batch in batches:
         keys = iter(batch["key"])
         for block in blocks(batch["text"], 1_000_000):
-            counts = [(next(keys), Counter(grams(text))) for text in block]
-            yield pd.DataFrame({"key": [key for key, found in counts for _ in found],
-                                "gram": [gram for _, found in counts for gram in found],
-                                "n": [n for _, found in counts for n in found.values()]})
+            found = [np.unique(_codes(_level(text))[1], return_counts=True) for text in block]
+            yield pd.DataFrame({"key": np.repeat([next(keys) for _ in found], [len(codes) for codes, _ in found]),
+                                "code": np.concatenate([codes for codes, _ in found]),
+                                "n": np.concatenate([n for _, n in found])})
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
-    """(gram, score): the stupid-backoff log score of every n-gram in ``counts`` (gram, n)."""
-    scored, best = counts.select("gram"), None
+    """(code, score): the stupid-backoff log score of every n-gram in ``counts`` (gram, code, n)."""
+    scored, best = counts.select("gram", "code"), None
     for size in range(ORDER, 0, -1):
         ending = F.substring("gram", ORDER - size + 1, size)
         same = counts.groupBy(ending.alias("end")).agg(F.sum("n").alias("n"))
@@ -66,7 +88,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
                  .select("end", (F.log(F.col("n") / F.col("all")) + (ORDER - size) * PENALTY).alias(f"s{size}")))
         scored = scored.join(share, ending == F.col("end"), "left").drop("end")
         best = F.col(f"s{size}") if best is None else F.coalesce(best, f"s{size}")
-    return scored.select("gram", best.alias("score"))
+    return scored.select("code", best.alias("score"))
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,14 +101,14 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     folder = run_dir(docs.sparkSession, "backoff")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = materialize(texts.select("text").mapInPandas(_count, "gram string, n long").groupBy("gram")
+    counts = materialize(texts.select("text").mapInPandas(_count, "gram string, code long, n long").groupBy("gram", "code")
                          .agg(F.sum("n").alias("n")), f"{folder}/counts")
     scores = materialize(gram_scores(counts), f"{folder}/scores")
     if scores.count() <= BROADCAST_GRAMS:
         scores = F.broadcast(scores)
-    listed = texts.select(F.xxhash64("text").alias("key"), "text").mapInPandas(_list, "key long, gram string, n long")
+    listed = texts.select(F.xxhash64("text").alias("key"), "text").mapInPandas(_list, "key long, code long, n long")
     # Copies of a text add to both sums alike, so the mean is that of one copy.
-    means = listed.join(scores, "gram").groupBy("key").agg(
+    means = listed.join(scores, "code").groupBy("key").agg(
         (F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("per_char"))
     sizes = texts.select("doc_id", F.xxhash64("text").alias("key"),
                          F.length(F.trim(F.regexp_replace("text", r"(?U)\s+", " "))).cast("long").alias("n_chars"))
