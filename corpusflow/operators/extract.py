@@ -5,8 +5,8 @@ the same downstream jobs work on their output or on imported detector output.
 Offsets are 0-based characters into the text passed in, end exclusive.
 Scores are rule heuristics in [0, 1], not model confidences.
 
-Lexicon matching is an equi-join: every word run of a text is joined to the
-lexicon entries whose first word run it equals, candidates are verified
+Lexicon matching is an equi-join: every word run of a text, alone and with the
+run after it, is joined to the lexicon entries that begin so, candidates are verified
 against the text, and the leftmost-longest rule picks non-overlapping matches
 inside each document.  No document is compared with the whole lexicon.
 """
@@ -54,30 +54,46 @@ SENTENCE_BREAK = r"[.!?]\s+"
 
 def prepare_lexicon(lexicon: DataFrame, surface_col: str, order_col: str, payload: list[str],
                     lower: bool = False) -> DataFrame:
-    """(surface, first_word, len, *payload): one entry per stripped surface, the
-    smallest ``order_col`` winning when a surface has several entries."""
-    s = tx.strip_space(F.col(surface_col))
-    if lower:
-        s = F.lower(s)
-    entries = lexicon.select(s.alias("surface"), F.col(order_col).alias("_order"), *payload).where(F.col("surface") != "")
-    best = entries.groupBy("surface").agg(F.min_by(F.struct("_order", *payload), "_order").alias("b"))
+    """(surface, first_words, lead, len, *payload): one entry per stripped surface, the
+    smallest ``order_col`` winning when a surface has several entries.
+
+    ``first_words`` are the first two word runs, or the only one; ``lead`` is
+    the number of characters before them.  Surfaces without a letter, digit or
+    underscore are left out.  With ``lower``, surfaces are lower-cased, and
+    ``match_lexicon`` needs ``any_case``.
+    """
+    stripped = tx.strip_space(F.col(surface_col))
+    entries = lexicon.select((F.lower(stripped) if lower else stripped).alias("surface"), F.length(stripped).alias("len"),
+                             F.col(order_col).alias("_order"), *payload).where(F.col("surface") != "")
+    best = entries.groupBy("surface").agg(F.min_by(F.struct("len", "_order", *payload), "_order").alias("b"))
+    runs = F.regexp_extract_all("surface", F.lit(WORD_RUN), F.lit(0))
     return best.select("surface", "b.*").withColumnRenamed("_order", order_col).select(
-        "surface", F.regexp_extract("surface", r"^[\p{L}\p{N}_]+", 0).alias("first_word"),
-        F.length("surface").alias("len"), order_col, *payload).where(F.col("first_word") != "")
+        "surface", F.array_join(F.slice(runs, 1, 2), " ").alias("first_words"),
+        F.length(F.regexp_extract("surface", r"^[^\p{L}\p{N}_]*", 0)).alias("lead"),
+        "len", order_col, *payload).where(F.col("first_words") != "")
 
 
-def match_lexicon(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame, payload: list[str]) -> DataFrame:
+def match_lexicon(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame, payload: list[str],
+                  any_case: bool = False) -> DataFrame:
     """Leftmost-longest, non-overlapping lexicon matches in each document.
 
     A match is an exact occurrence not preceded or followed by a letter, digit
-    or underscore.  Returns (key, begin_offset, end_offset, text, *payload).
+    or underscore; with ``any_case``, one that equals the lower-cased surface
+    once lower-cased itself.  Offsets and text are those of the original.
+    Returns (key, begin_offset, end_offset, text, *payload).
     """
+    folded = F.lower if any_case else (lambda text: text)
     words = word_run_rows(docs, key, text_col)
-    cands = words.join(lexicon, words.word == lexicon.first_word).select(
-        key, F.col("start"), "surface", "len", *payload)
+    following = F.lead("word").over(Window.partitionBy(key).orderBy("idx"))
+    begins = words.select(key, F.col("start").alias("_at"), "word", following.alias("_next")).select(
+        key, "_at", F.explode_outer(F.array_distinct(F.array(
+            folded(F.col("word")), folded(F.concat_ws(" ", "word", "_next"))))).alias("first_words"))
+    cands = (begins.join(lexicon, "first_words").where(F.col("_at") >= F.col("lead"))
+             .select(key, (F.col("_at") - F.col("lead")).alias("start"), "surface", "len", *payload))
     texts = docs.select(key, F.col(text_col).alias("_text"))
     end = F.col("start") + F.col("len")
-    ok = ((F.col("_text").substr(F.col("start") + 1, F.col("len")) == F.col("surface"))
+    ok = ((folded(F.col("_text").substr(F.col("start") + 1, F.col("len"))) == F.col("surface"))
+          & ((F.col("start") == 0) | ~F.col("_text").substr(F.col("start"), F.lit(1)).rlike(r"[\p{L}\p{N}_]"))
           & ((end >= F.length("_text")) | ~F.col("_text").substr(end + 1, F.lit(1)).rlike(r"[\p{L}\p{N}_]")))
     verified = cands.join(texts, key).where(ok).select(
         key, F.struct(F.col("start").alias("start"), (-F.col("len")).alias("neg_len"),

@@ -174,14 +174,8 @@ def extract_events(spark: SparkSession, tables: str) -> DataFrame:
     names = extract_entities(spark, tables).select("release_id", "begin_offset", "end_offset", "text",
                                                    "entity_type", "group_key")
     mentions = names.unionByName(ex.match_amounts(releases, "release_id", "text"))
-    lowered = releases.select("release_id", F.lower("text").alias("text"))
-    triggers = ex.match_lexicon(lowered, "release_id", "text", trigger_lexicon(spark, tables),
-                                ["event_type", "trigger_id"])
-    original = releases.select("release_id", "text")
-    triggers = (triggers.join(original.withColumnRenamed("text", "_orig"), "release_id")
-                .withColumn("text", F.col("_orig").substr(F.col("begin_offset") + 1,
-                                                          F.col("end_offset") - F.col("begin_offset")))
-                .drop("_orig"))
+    triggers = ex.match_lexicon(releases, "release_id", "text", trigger_lexicon(spark, tables),
+                                ["event_type", "trigger_id"], any_case=True)
     nested = ex.assemble_events(releases, "release_id", "text", mentions, triggers)
     schema = SCHEMAS["release_annotations"]
     return (releases.select("release_id", "file_name", "line").join(nested, "release_id")

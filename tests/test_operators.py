@@ -256,3 +256,22 @@ def test_match_amounts(spark):
                                   (2, "A 1.5 million deal and 7 millions and 12  million")], "k long, t string")
     got = sorted((r["k"], r["begin_offset"], r["end_offset"], r["text"]) for r in match_amounts(docs, "k", "t").collect())
     assert got == [(1, 10, 20, "51 million"), (1, 36, 45, "3 billion")]
+
+
+def test_lexicon_matches_punctuated_names_and_keeps_original_offsets(spark):
+    from corpusflow.operators.extract import match_lexicon, prepare_lexicon
+    # Made-up names and sentences.
+    names = spark.createDataFrame([(1, "(RED)"), (2, ".NET Corp"), (3, "New"), (4, "New York Mills "), (5, "--")],
+                                  "entry_id long, surface string")
+    texts = {1: "(RED) and .NET Corp left New York Mills for New", 2: "x.NET Corp, (RED)s, News", 3: None, 4: ""}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    found = match_lexicon(docs, "id", "text", prepare_lexicon(names, "surface", "entry_id", []), ["entry_id"]).collect()
+    assert sorted((r.id, r.begin_offset, r.text, r.entry_id) for r in found) == [
+        (1, 0, "(RED)", 1), (1, 10, ".NET Corp", 2), (1, 25, "New York Mills", 4), (1, 44, "New", 3)]
+    assert all(texts[r.id][r.begin_offset:r.end_offset] == r.text for r in found)
+
+    docs = spark.createDataFrame([(1, "\u0130\u0130 Acquired A, then Filed For it")], "id long, text string")
+    verbs = spark.createDataFrame([(1, "acquired"), (2, "filed for")], "trigger_id long, trigger string")
+    lexicon = prepare_lexicon(verbs, "trigger", "trigger_id", [], lower=True)
+    found = match_lexicon(docs, "id", "text", lexicon, ["trigger_id"], any_case=True).collect()
+    assert sorted((r.begin_offset, r.text) for r in found) == [(3, "Acquired"), (20, "Filed For")]
