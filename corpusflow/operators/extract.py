@@ -157,22 +157,25 @@ AMOUNT_SCALES = ("thousand", "million", "billion", "trillion")
 
 def match_amounts(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     """(key, begin_offset, end_offset, text, entity_type, group_key) of amounts
-    written as a whole number, one space and a scale word; each distinct
-    amount text of a document is its own entity group."""
+    written as a number such as 51, 1.5 or 1,200, one space and a scale word;
+    each distinct amount text of a document is its own entity group."""
     words = word_run_rows(docs, key, text_col)
     w = Window.partitionBy(key).orderBy("idx")
-    nxt = words.select(key, "start", "word", F.lead("word").over(w).alias("next_word"),
-                       F.lead("sep").over(w).alias("next_sep"), F.lead("end").over(w).alias("next_end"),
-                       "sep", F.lag("word").over(w).alias("prev_word"))
-    # Not the fraction of a decimal such as 1.5 million.
-    fraction = F.col("sep").isin(".", ",") & F.coalesce(F.col("prev_word"), F.lit("")).rlike(r"^[0-9]+$")
-    hits = nxt.where(F.col("word").rlike(r"^[0-9]+$") & (F.col("next_sep") == " ")
-                     & F.lower("next_word").isin(list(AMOUNT_SCALES)) & ~F.coalesce(fraction, F.lit(False)))
-    text = F.concat_ws(" ", "word", "next_word")
-    return hits.select(key, F.col("start").cast("int").alias("begin_offset"),
-                       F.col("next_end").cast("int").alias("end_offset"), text.alias("text"),
-                       F.lit("MONETARY_VALUE").alias("entity_type"),
-                       (-F.abs(F.xxhash64(text)) - 1).alias("group_key"))
+    digits = F.col("word").rlike(r"^[0-9]+$")
+    # A run of digits goes on with the number before it when only a point or comma stands between.
+    goes_on = F.coalesce(digits & F.col("sep").isin(".", ",") & F.lag(digits).over(w), F.lit(False))
+    numbers = words.select(key, "idx", digits.alias("digits"), F.when(~goes_on, F.col("start")).alias("starts"),
+                           F.lead("word").over(w).alias("next_word"), F.lead("sep").over(w).alias("next_sep"),
+                           F.lead("end").over(w).alias("end"))
+    begin = F.last("starts", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    hits = numbers.withColumn("start", begin).where(
+        F.col("digits") & (F.col("next_sep") == " ") & F.lower("next_word").isin(list(AMOUNT_SCALES)))
+    found = hits.select(key, "start", "end").join(docs.select(key, F.col(text_col).alias("_text")), key)
+    text = F.col("_text").substr(F.col("start") + 1, F.col("end") - F.col("start"))
+    return found.select(key, F.col("start").cast("int").alias("begin_offset"),
+                        F.col("end").cast("int").alias("end_offset"), text.alias("text"),
+                        F.lit("MONETARY_VALUE").alias("entity_type"),
+                        (-F.abs(F.xxhash64(text)) - 1).alias("group_key"))
 
 
 def _role(event_type: Column, entity_type: Column, side: Column) -> Column:

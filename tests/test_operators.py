@@ -253,9 +253,11 @@ def test_match_amounts(spark):
     from corpusflow.operators.extract import match_amounts
     # Made-up release lines for the test.
     docs = spark.createDataFrame([(1, "Acme paid 51 million for Bolt, then 3 billion more."),
-                                  (2, "A 1.5 million deal and 7 millions and 12  million")], "k long, t string")
+                                  (2, "A 1.5 million deal and 7 millions and 12  million"),
+                                  (3, "From 1,200.5 billion in 2020, 4 million")], "k long, t string")
     got = sorted((r["k"], r["begin_offset"], r["end_offset"], r["text"]) for r in match_amounts(docs, "k", "t").collect())
-    assert got == [(1, 10, 20, "51 million"), (1, 36, 45, "3 billion")]
+    assert got == [(1, 10, 20, "51 million"), (1, 36, 45, "3 billion"), (2, 2, 13, "1.5 million"),
+                   (3, 5, 20, "1,200.5 billion"), (3, 30, 39, "4 million")]
 
 
 def test_lexicon_matches_punctuated_names_and_keeps_original_offsets(spark):
