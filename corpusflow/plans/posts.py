@@ -154,7 +154,7 @@ def post_matrix(spark: SparkSession, tables: str, out_dir: str, vocab_size: int
 
 def write_vocabulary(vocab: DataFrame, path: str) -> None:
     """One term per line in term_id order (a capped vocabulary, so one file)."""
-    vocab.orderBy("term_id").select("term").coalesce(1).write.text(path)
+    vocab.repartition(1).sortWithinPartitions("term_id").select("term").write.text(path)
 
 
 def post_doc_term_matrix(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:

@@ -103,4 +103,4 @@ def write_word_vectors(df: DataFrame, path: str) -> None:
     header = df.sparkSession.createDataFrame([(-1, f"{n} {dim}")], "word_id long, value string")
     body = df.select("word_id", F.concat_ws(" ", "word", F.array_join(
         F.transform("vector", lambda x: x.cast("string")), " ")).alias("value"))
-    header.unionByName(body).orderBy("word_id").coalesce(1).select("value").write.text(path)
+    header.unionByName(body).repartition(1).sortWithinPartitions("word_id").select("value").write.text(path)

@@ -81,3 +81,11 @@ def test_ingest_post_files(spark, tmp_path):
     got = ingest_post_files(spark, str(tmp_path / "raw"), str(tmp_path / "out")).collect()
     assert [(r["newsgroup"], r["file_name"], r["text"], r["n_bytes"]) for r in got] == [
         ("sci.test", "100", "Subject: x\n\nna\xefve body", 22)]
+
+
+def test_vocabulary_file_keeps_term_order(spark, tmp_path):
+    from corpusflow.plans.posts import write_vocabulary
+    terms = [(i, f"t{i * 7919 % 500}") for i in range(500)]
+    write_vocabulary(spark.createDataFrame(terms[::-1], "term_id int, term string").repartition(6), str(tmp_path / "vocab"))
+    (part,) = (tmp_path / "vocab").glob("part-*")
+    assert part.read_text().splitlines() == [term for _, term in terms]
