@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from corpusflow.session import materialize, run_dir
 
-RUN = 4          # words in each of the two marked runs of a mask
-GAPS = (2, 4)    # ignored words between them: masks 1111001111 and 111100001111
-SPAN = 2 * RUN + max(GAPS)
+# With 4 of 20 words substituted, whichever they are, at least one of these fits somewhere unharmed.
+MASKS = ("1101111", "111100010001", "11010010101")
+SHORT_MASK = "110001011"  # does the same, with the others, for items of LEAST_WORDS to 19 words
+LEAST_WORDS = 12          # shorter items are passed over
 STRETCH = 20         # aligned words that are compared
 EQUAL = 0.8          # share of them that must be equal
 BROADCAST_SEEDS = 1_000_000  # benchmark seeds sent to every task at most, about 40 MB
@@ -40,29 +41,20 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def _joined(values: Column, distance: int) -> Column:
-    """Hash of each value with the one ``distance`` places on, for as far as there is one."""
-    count = F.greatest(F.size(values) - distance, F.lit(0))
-    return F.zip_with(F.slice(values, F.lit(1), count), F.slice(values, F.lit(distance + 1), count),
-                      lambda one, other: F.xxhash64(one, other))
-
-
 def _seeds(df: DataFrame, key: str, words: str) -> DataFrame:
-    """(key, at, seed) for each mask at each position where the longest mask fits in the array column ``words``.
+    """(key, at, seed) for each mask at each position where it fits in the array column ``words``.
 
-    Hashes of runs are built from hashes of half runs, so a position costs the
-    same few steps whatever the length of a run.
+    The short mask is left out where there is a column ``long`` that is true.
     """
-    runs = df.select(key, words).where(F.size(words) >= SPAN)
-    distance = 1
-    while distance < RUN:
-        runs = _computed(runs, words, _joined(F.col(words), distance))
-        distance *= 2
-    fits = F.size(words) - (SPAN - RUN)
-    masked = [F.slice(_joined(F.col(words), RUN + gap), F.lit(1), fits) for gap in GAPS]
-    spread = runs.select(key, F.array(*masked).alias("seeds")).select(
-        key, F.posexplode("seeds").alias("mask", "seeds")).select(key, "mask", F.posexplode("seeds").alias("at", "seed"))
-    return spread.select(key, "at", F.xxhash64("mask", "seed").alias("seed"))
+    places = df.where(F.size(words) > 0).withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - 1)))
+    seeds = []
+    for mask in (*MASKS, SHORT_MASK):
+        fits = F.col("at") + len(mask) <= F.size(words)
+        if mask == SHORT_MASK and "long" in df.columns:
+            fits &= ~F.col("long")
+        marked = [F.get(F.col(words), F.col("at") + place) for place, mark in enumerate(mask) if mark == "1"]
+        seeds.append(F.when(fits, F.xxhash64(F.lit(mask), *marked)))
+    return places.select(key, "at", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
 def _with_equal_words(aligned: DataFrame) -> DataFrame:
@@ -88,9 +80,10 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     Null texts match nothing; repeated rows give one row for their text.
     """
     items = benchmark.select(F.col(item_id_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words"))
-    items = items.where(F.size("item_words") >= SPAN).dropDuplicates(["item_words"])
+    items = items.where(F.size("item_words") >= LEAST_WORDS).dropDuplicates(["item_words"])
     items = _computed(items, "item_key", F.xxhash64("item_words"))
-    marks = _seeds(items, "item_key", "item_words").withColumnRenamed("at", "item_at").distinct()
+    marks = _seeds(items.withColumn("long", F.size("item_words") >= STRETCH), "item_key", "item_words")
+    marks = marks.withColumnRenamed("at", "item_at").distinct()
     if marks.count() <= BROADCAST_SEEDS:
         marks = F.broadcast(marks)
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")

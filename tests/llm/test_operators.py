@@ -6,6 +6,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -138,6 +139,18 @@ def test_contaminated_documents_are_found(spark, odd_docs):
     assert decontamination.contaminated_texts(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
+    # Made-up items and copies: every way to change 2 of 12, 3 of 15 or 4 of 20 words, and every fifth word of a long item.
+    items = {size: [f"item{size}word{i}" for i in range(size)] for size in (12, 15, 20, 60)}
+    changes = [(size, set(places)) for size, count in ((12, 2), (15, 3), (20, 4)) for places in combinations(range(size), count)]
+    changes += [(60, set(range(start, 60, 5))) for start in range(5)]
+    rows = [(n, " ".join(["before", *("other" if i in places else word for i, word in enumerate(items[size])), "after"]))
+            for n, (size, places) in enumerate(changes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 0
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"Menu\nstory {i}\n\nMenu ") for i in range(20)] + [(30, "a", None), (31, None, "Menu"), (32, "b", "Menu\nx")]
     docs = spark.createDataFrame(rows, "doc_id long, site string, text string").withColumn("lines", F.lit("clash"))
