@@ -18,6 +18,10 @@ their sets reaches a threshold, and linked documents form a group.
    candidates that would join two groups, since a pair inside one group changes
    nothing.  Rounds repeat with more candidates for each set, without the pairs
    that failed, until no untested candidate could join two groups.
+5. Neighbours in the sort order are only some of the partners in a region with
+   more sets than a task looks at.  There, every two sets that are still in
+   different groups are compared by their sketches, block by block, and
+   confirmed in the same rounds.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ COLUMNS = 128  # minimum hashes in a signature
 ORDERS = 32    # sorted orders in the forest
 FLOOR = 5      # columns that two sets must agree on to be neighbours at all
 REACH = 64     # sorted neighbours looked at on either side
+BLOCK = 4096   # sets of a crowded region that one task compares with as many others
 PARITY_BITS = 2048
 
 _UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -116,13 +121,55 @@ def _root(parent: dict, node):
     return node
 
 
-def _neighbours(percent: int, partners: int):
-    """Task over sorted rows: the untested neighbour pairs that could join two groups."""
+class _Choice:
+    """Picks the untested candidates that could join two groups, and up to ``partners`` more for each set."""
+
+    def __init__(self, rows: pd.DataFrame, group: np.ndarray, partners: int):
+        self.names, self.failed = rows["name"].to_numpy(), rows["failed"].to_numpy()
+        self.group, self.partners = group, partners
+        self.parent, self.used, self.sets = {}, np.zeros(len(rows), int), {}
+
+    def _has_failed(self, near: int, far: int) -> bool:
+        if self.failed[near] is None:
+            return False
+        if near not in self.sets:
+            self.sets[near] = set(self.failed[near])
+        return self.names[far] in self.sets[near]
+
+    def pick(self, found: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of names out of ``found`` (near, far, alike), the most alike first."""
+        out = []
+        for near, far in found[:2, np.argsort(-found[2], kind="stable")].T.astype(int):
+            a, b = _root(self.parent, self.group[near]), _root(self.parent, self.group[far])
+            if a == b and self.used[near] >= self.partners and self.used[far] >= self.partners:
+                continue
+            if self._has_failed(near, far):
+                continue
+            self.parent[a] = b
+            self.used[near] += 1
+            self.used[far] += 1
+            out.append((min(self.names[near], self.names[far]), max(self.names[near], self.names[far])))
+        return out
+
+
+def _similar(near, far, size: np.ndarray, sketch: np.ndarray, columns: np.ndarray, percent: int) -> np.ndarray:
+    """(near, far, alike) for the pairs of positions that can reach the threshold."""
     threshold = percent / 100
     # For sets too large for the sketch: 3.5 standard errors below the threshold, so that
     # estimates rarely hide a true pair.
     least = threshold - 3.5 * (threshold * (1 - threshold) / COLUMNS) ** 0.5
+    fits = np.minimum(size[near], size[far]) >= threshold * np.maximum(size[near], size[far])
+    near, far = near[fits], far[fits]
+    unshared = np.bitwise_count(sketch[near] ^ sketch[far]).sum(axis=1, dtype=np.int64)
+    both = size[near] + size[far]
+    fits = (100 + percent) * unshared <= (100 - percent) * both
+    near, far, both = near[fits], far[fits], both[fits]
+    alike = (columns[near] == columns[far]).mean(axis=1)
+    return np.stack([near, far, alike])[:, (alike >= least) | (both <= 2 * PARITY_BITS)]
+
 
+def _neighbours(percent: int, partners: int):
+    """Task over sorted rows: the untested neighbour pairs that could join two groups."""
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in batches:
@@ -142,35 +189,33 @@ def _neighbours(percent: int, partners: int):
                 if not len(near):
                     break
                 near = near[near + step >= fresh]
-                far = near + step
-                fits = (group[near] != group[far]) & (np.minimum(size[near], size[far])
-                                                      >= threshold * np.maximum(size[near], size[far]))
-                near, far = near[fits], far[fits]
-                unshared = np.bitwise_count(sketch[near] ^ sketch[far]).sum(axis=1, dtype=np.int64)
-                both = size[near] + size[far]
-                fits = (100 + percent) * unshared <= (100 - percent) * both
-                near, far, both = near[fits], far[fits], both[fits]
-                alike = (columns[near] == columns[far]).mean(axis=1)
-                found.append(np.stack([near, far, alike])[:, (alike >= least) | (both <= 2 * PARITY_BITS)])
-            if not found:
-                continue
-            found = np.concatenate(found, axis=1)
-            found = found[:, np.argsort(-found[2], kind="stable")]
-            keys, parent = rows["name"].to_numpy(), {}
-            failed = {i: set(rows["failed"].iat[i]) for i in np.unique(found[0]).astype(int)
-                      if rows["failed"].iat[i] is not None}
-            used, out = np.zeros(len(rows), int), []
-            for near, far in found[:2].T.astype(int):
-                a, b = _root(parent, group[near]), _root(parent, group[far])
-                if a == b and used[near] >= partners and used[far] >= partners:
-                    continue
-                if keys[far] in failed.get(near, ()):
-                    continue
-                parent[a] = b
-                used[near] += 1
-                used[far] += 1
-                out.append((min(keys[near], keys[far]), max(keys[near], keys[far])))
-            yield pd.DataFrame(out, columns=["src", "dst"])
+                near = near[group[near] != group[near + step]]
+                found.append(_similar(near, near + step, size, sketch, columns, percent))
+            if found:
+                yield pd.DataFrame(_Choice(rows, group, partners).pick(np.concatenate(found, axis=1)),
+                                   columns=["src", "dst"])
+    return task
+
+
+def _across(percent: int, partners: int):
+    """Task over two blocks of a region, or one with itself: the untested pairs that could join two groups."""
+    def task(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["n_shingles", "name"], ignore_index=True)
+        columns = np.stack([np.frombuffer(s, np.uint8) for s in rows["signature"]])
+        sketch = np.stack([np.frombuffer(s, U64) for s in rows["sketch"]])
+        size, block = rows["n_shingles"].to_numpy().astype(np.int64), rows["block"].to_numpy()
+        group = pd.factorize(rows["label"])[0]
+        within = rows["low"].iat[0] == rows["high"].iat[0]
+        # Two sets of the largest group need no comparison, so one side of each pair is outside it.
+        outside = group != np.bincount(group).argmax()
+        last = np.searchsorted(size, size * 100 // percent, side="right")
+        first = np.searchsorted(size, -(-size * percent // 100), side="left")
+        choice, out = _Choice(rows, group, partners), []
+        for near in np.flatnonzero(outside):
+            far = np.arange(first[near], last[near])
+            far = far[(group[far] != group[near]) & (within | (block[far] != block[near])) & (~outside[far] | (far > near))]
+            out += choice.pick(_similar(np.full(len(far), near), far, size, sketch, columns, percent))
+        return pd.DataFrame(out, columns=["src", "dst"])
     return task
 
 
@@ -193,44 +238,88 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     .alias("linked")))
 
 
+def _with_groups(sets: DataFrame, labels: DataFrame | None, tested: DataFrame | None) -> DataFrame:
+    """Add ``label``, the group of each set so far, and ``failed``, the sets it was compared with in vain."""
+    if labels is None:
+        return sets.withColumns({"label": F.col("name"), "failed": F.lit(None).cast("array<long>")})
+    no = tested.where("not linked")
+    no = (no.union(no.select("dst", "src", "linked")).groupBy(F.col("src").alias("name"))
+          .agg(F.collect_set("dst").alias("failed")))
+    return sets.join(labels, "name", "left").join(no, "name", "left").withColumn("label", F.coalesce("label", "name"))
+
+
+def _full_sets(sets: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(name, n_shingles, shingles) for the sets in ``pairs``."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    return (sets.join(ends, "name", "left_semi").join(texts, "text_key")
+            .select("name", "n_shingles", F.pandas_udf(_shingles, "binary")("text").alias("shingles")))
+
+
+def _components(tested: DataFrame) -> DataFrame:
+    return connected_components(tested.where("linked").select("src", "dst")).withColumnRenamed("node", "name")
+
+
+def _crowd_pairs(regions: DataFrame, sets: DataFrame, labels: DataFrame | None, tested: DataFrame | None, percent: int,
+                 partners: int) -> DataFrame:
+    """Untested pairs that could join two groups, from all pairs of sets in each of ``regions`` (name, key, count)."""
+    state = _with_groups(sets, labels, tested).select(
+        "name", "label", "failed", "n_shingles", "sketch", "signature")
+    labelled = regions.join(state.select("name", "label"), "name")
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("key")
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    cells = (regions.join(mixed, "key", "left_semi")
+             .withColumns({"block": F.pmod(F.xxhash64("name"), blocks).cast("int"), "blocks": blocks})
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", "name", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return (cells.join(state, "name").groupBy("key", "low", "high")
+            .applyInPandas(_across(percent, partners), "src long, dst long").distinct())
+
+
 def _set_links(sets: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame | None:
     """(name, label) for the sets that are linked with another set."""
     alone = (sets.select("name", "signature").mapInPandas(_prefixes, "name long, keys array<long>")
              .select("name", F.explode("keys").alias("key")))
-    crowded = alone.join(alone.groupBy("key").count().where("count > 1"), "key", "left_semi").select("name").distinct()
+    shared = alone.groupBy("key").count().where("count > 1")
+    crowded = alone.join(shared, "key", "left_semi").select("name").distinct()
     near = materialize(sets.join(crowded, "name", "left_semi"), f"{folder}/crowded")
+    regions = materialize(alone.join(shared.where(F.col("count") > REACH + 1), "key"), f"{folder}/regions")
+    everyone = near
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     labels, tested, full, turn = None, None, None, 0
     while True:
-        if labels is None:
-            active = near.withColumns({"label": F.col("name"), "failed": F.lit(None).cast("array<long>")})
-        else:
-            no = tested.where("not linked")
-            no = (no.union(no.select("dst", "src", "linked")).groupBy(F.col("src").alias("name"))
-                  .agg(F.collect_set("dst").alias("failed")))
-            active = (near.join(labels, "name", "left").join(no, "name", "left")
-                      .withColumn("label", F.coalesce("label", "name")))
-        ordered = active.select("name", "n_shingles", "label", "failed", "sketch", "signature").mapInPandas(
+        ordered = _with_groups(near, labels, tested).select(
+            "name", "n_shingles", "label", "failed", "sketch", "signature").mapInPandas(
             _arrange, "name long, n_shingles int, label long, failed array<long>, sketch binary, tree int, "
                       "ordered binary")
         pairs = (ordered.repartitionByRange(parts, "tree", "ordered").sortWithinPartitions("tree", "ordered")
                  .mapInPandas(_neighbours(percent, 4 ** turn - 1), "src long, dst long").distinct())
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         if pairs.isEmpty():
-            return labels
+            break
         if full is None:
-            # Only sets with a candidate can ever be linked; the rest need no full set.
+            # Sets without a candidate among their neighbours can only have one in a crowded region.
             ends = pairs.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
             near = materialize(near.join(ends, "name", "left_semi"), f"{folder}/near")
-            full = materialize(near.join(texts, "text_key")
-                               .select("name", "n_shingles", F.pandas_udf(_shingles, "binary")("text").alias("shingles")),
-                               f"{folder}/sets")
+            full = materialize(_full_sets(near, pairs, texts), f"{folder}/sets")
         result = materialize(_confirmed(pairs, full, percent), f"{folder}/tested-{turn}")
         tested = result if tested is None else tested.union(result)
-        if result.where("not linked").isEmpty() and labels is None:
+        labels = _components(tested)
+        if turn == 0 and result.where("not linked").isEmpty():
             # Every candidate was in one group with its neighbours, and all groups held together.
-            return connected_components(result.select("src", "dst")).withColumnRenamed("node", "name")
-        labels = connected_components(tested.where("linked").select("src", "dst")).withColumnRenamed("node", "name")
+            break
+        turn += 1
+    if regions.isEmpty():
+        return labels
+    turn = 0
+    while True:
+        pairs = materialize(_crowd_pairs(regions, everyone, labels, tested, percent, 4 ** turn - 1),
+                            f"{folder}/crowd-pairs-{turn}")
+        if pairs.isEmpty():
+            return labels
+        full = materialize(_full_sets(everyone, pairs, texts), f"{folder}/crowd-sets-{turn}")
+        result = materialize(_confirmed(pairs, full, percent), f"{folder}/crowd-tested-{turn}")
+        tested = result if tested is None else tested.union(result)
+        labels = _components(tested)
         turn += 1
 
 

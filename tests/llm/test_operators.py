@@ -51,6 +51,20 @@ def test_near_duplicates_match_all_pairs(spark):
         == expected_groups(texts, 85)
 
 
+def test_copies_like_only_their_original_stay_with_it(spark, monkeypatch):
+    # Made-up copies, each similar enough to the original but not to the other copies, and more than sorted neighbours reach.
+    monkeypatch.setattr(near_duplicates, "REACH", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100, raising=False)
+    pick, words = random.Random(5), [f"w{i}" for i in range(200)]
+    texts = [" ".join(words)]
+    for copy in range(600):
+        places = {place + pick.randrange(50) for place in (10, 70, 130)}
+        texts.append(" ".join(f"c{copy}" if i in places else word for i, word in enumerate(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).groupBy("component_id").count().collect()
+    assert [tuple(row) for row in groups] == [(0, 601)]
+
+
 def test_one_of_each_group_stays(spark, odd_docs):
     kept = near_duplicates.keep_one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
