@@ -1,12 +1,13 @@
-"""Score texts by how usual their character sequences are in the collection.
+"""Score texts by how usual their word sequences are in the collection.
 
-A character is predicted from the four before it.  Stupid backoff takes the
-share of that character among all that followed the same context; a sequence
-seen too seldom falls back to a shorter context at a fixed penalty.
+A word is predicted from the two before it.  Stupid backoff takes the share of
+that word among all that followed the same context; a sequence seen too seldom
+falls back to a shorter context at a fixed penalty.
 
-Everything between the texts is relational: n-gram counts summed by n-gram, the
-score of each n-gram resolved once in a table, that table joined to the
-n-grams of each document, and the products summed per document.
+Everything between the texts is relational: n-gram counts summed by n-gram, one
+table of what each known n-gram adds to the score of its shorter ending, that
+table joined to the n-grams of each document, and the products summed per
+document.
 """
 
 from __future__ import annotations
@@ -19,50 +20,47 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.hashing import U64, seeded
+from corpusflow.llm.hashing import U64, mix64, seeded, word_codes
 from corpusflow.llm.vocabularies import blocks
 from corpusflow.session import materialize, run_dir
 
-ORDER = 5
-PENALTY = log(0.4)            # for each character of context given up
+ORDER = 3
+PENALTY = log(0.4)            # for each word of context given up
 LEAST = 2                     # occurrences that make a sequence known
 BROADCAST_GRAMS = 3_000_000   # n-grams sent to every task at most, about 100 MB
-START = "\x1f"                # stands before a text; levelling removes it from texts
-_WEIGHTS = seeded(21, ORDER)
+START = U64(1)                # code of the places before a text
+_WEIGHTS = seeded(21, ORDER) | U64(1)
 
 
-def grams(text: str) -> list[str]:
-    """The n-gram that ends at each character of a text; case and white space are levelled."""
-    words = _level(text)
-    padded = START * (ORDER - 1) + words
-    return [padded[i:i + ORDER] for i in range(len(words))]
+def level(text: str) -> list[str]:
+    """The words of a text; case and white space are levelled."""
+    return text.lower().split()
 
 
-def _level(text: str) -> str:
-    return " ".join(text.lower().split())
-
-
-def _codes(words: str) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of a padded text, and a 64-bit code for the n-gram that ends at each character."""
-    points = np.frombuffer((START * (ORDER - 1) + words).encode("utf-32-le"), np.uint32)
-    codes = np.zeros(len(words), U64)
+def _codes(text: str) -> np.ndarray:
+    """For each word a row of codes: of the 1, 2 and 3 words that end there, and of the 1 and 2 words before it."""
+    words = [word.encode("utf-8", "surrogatepass") for word in level(text)]
+    count = len(words)
+    if not count:
+        return np.empty((0, 2 * ORDER - 1), np.int64)
+    padded = np.concatenate([np.full(ORDER, START), word_codes(words)])
     with np.errstate(over="ignore"):
-        for place in range(ORDER):
-            codes += points[place:place + len(words)].astype(U64) * _WEIGHTS[place]
-    return points, codes.view(np.int64)
+        sums = np.cumsum([padded[ORDER - back - 1:ORDER - back + count] * _WEIGHTS[back] for back in range(ORDER)],
+                         axis=0, dtype=U64)
+        codes = np.stack([mix64(sums[size] + U64(size)) for size in range(ORDER)], axis=1)
+    return np.concatenate([codes[1:], codes[:-1, :-1]], axis=1).view(np.int64)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of each n-gram in blocks of texts, with its code."""
+    """Occurrences of each n-gram in blocks of texts, with the codes of its context and of its shorter ending."""
     for batch in batches:
         for block in blocks(batch["text"], 8_000_000):
-            words = [_level(text) for text in block]
-            # One long text: n-grams that end in the padding between two texts are left out.
-            points, codes = _codes((START * (ORDER - 1)).join(words))
-            ends = np.flatnonzero(points[ORDER - 1:] != ord(START))
-            codes, first, n = np.unique(codes[ends], return_index=True, return_counts=True)
-            spelt = points[ends[first][:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
-            yield pd.DataFrame({"gram": [spelt[i:i + ORDER] for i in range(0, len(spelt), ORDER)], "code": codes, "n": n})
+            rows = np.concatenate([_codes(text) for text in block])
+            for size in range(1, ORDER + 1):
+                codes, first, n = np.unique(rows[:, size - 1], return_index=True, return_counts=True)
+                yield pd.DataFrame({"size": size, "code": codes, "n": n,
+                                    "context": rows[first, ORDER + size - 2] if size > 1 else 0,
+                                    "ending": rows[first, size - 2] if size > 1 else 0})
 
 
 def _list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,47 +68,53 @@ def _list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys = iter(batch["key"])
         for block in blocks(batch["text"], 1_000_000):
-            found = [np.unique(_codes(_level(text))[1], return_counts=True) for text in block]
+            found = [np.unique(_codes(text)[:, :ORDER], return_counts=True) for text in block]
             yield pd.DataFrame({"key": np.repeat([next(keys) for _ in found], [len(codes) for codes, _ in found]),
                                 "code": np.concatenate([codes for codes, _ in found]),
                                 "n": np.concatenate([n for _, n in found])})
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
-    """(code, score): the stupid-backoff log score of every n-gram in ``counts`` (gram, code, n)."""
-    scored, best = counts.select("gram", "code"), None
-    for size in range(ORDER, 0, -1):
-        ending = F.substring("gram", ORDER - size + 1, size)
-        same = counts.groupBy(ending.alias("end")).agg(F.sum("n").alias("n"))
-        context = same.groupBy(F.substring("end", 1, size - 1).alias("context")).agg(F.sum("n").alias("all"))
-        share = (same.where((F.col("n") >= LEAST) | F.lit(size == 1))
-                 .join(context, F.substring("end", 1, size - 1) == F.col("context"))
-                 .select("end", (F.log(F.col("n") / F.col("all")) + (ORDER - size) * PENALTY).alias(f"s{size}")))
-        scored = scored.join(share, ending == F.col("end"), "left").drop("end")
-        best = F.col(f"s{size}") if best is None else F.coalesce(best, f"s{size}")
-    return scored.select("code", best.alias("score"))
+    """(code, size, gain): what each known n-gram adds to the log score of its shorter ending.
+
+    An n-gram is never more frequent than its ending, so the endings of a known
+    one are known too, and the gains along them sum to its own score.
+    """
+    total = counts.where("size = 1").agg(F.sum("n").alias("all"))
+    contexts = counts.where("size > 1").groupBy("size", "context").agg(F.sum("n").alias("all"))
+    share = (F.log(F.col("n") / F.col("all")) + (ORDER - F.col("size")) * PENALTY).alias("score")
+    columns = ["code", "size", "ending", share]
+    scores = counts.where("size = 1").crossJoin(F.broadcast(total)).select(*columns).union(
+        counts.where((F.col("size") > 1) & (F.col("n") >= LEAST)).join(contexts, ["size", "context"]).select(*columns))
+    scores = materialize(scores, f"{run_dir(counts.sparkSession, 'backoff')}/shares")
+    shorter = scores.where(F.col("size") < ORDER).select(F.col("code").alias("ending"), F.col("score").alias("less"))
+    longer = scores.where("size > 1").join(shorter, "ending").select("code", "size", (F.col("score") - F.col("less")).alias("gain"))
+    return scores.where("size = 1").select("code", "size", F.col("score").alias("gain")).union(longer)
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_chars, log_prob, per_char): log scores of each text under the counts of all texts.
+    """(doc_id, n_words, log_prob, per_word): log scores of each text under the counts of all texts.
 
-    ``per_char`` is the mean natural-log score of a character; the lower, the
-    stranger the text.  A null or empty text has no characters, a ``log_prob``
-    of 0 and a null ``per_char``.  One row comes back for each input row; ids
-    may be null or repeat.
+    ``per_word`` is the mean natural-log score of a word; the lower, the
+    stranger the text.  A null or blank text has no words, a ``log_prob`` of 0
+    and a null ``per_word``.  One row comes back for each input row; ids may be
+    null or repeat.
     """
     folder = run_dir(docs.sparkSession, "backoff")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = materialize(texts.select("text").mapInPandas(_count, "gram string, code long, n long").groupBy("gram", "code")
-                         .agg(F.sum("n").alias("n")), f"{folder}/counts")
+    counts = texts.select("text").mapInPandas(_count, "size int, code long, n long, context long, ending long")
+    counts = materialize(counts.groupBy("code").agg(F.sum("n").alias("n"), *[
+        F.min(name).alias(name) for name in ("size", "context", "ending")]), f"{folder}/counts")
     scores = materialize(gram_scores(counts), f"{folder}/scores")
     if scores.count() <= BROADCAST_GRAMS:
         scores = F.broadcast(scores)
-    listed = texts.select(F.xxhash64("text").alias("key"), "text").mapInPandas(_list, "key long, code long, n long")
-    # Copies of a text add to both sums alike, so the mean is that of one copy.
-    means = listed.join(scores, "code").groupBy("key").agg(
-        (F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("per_char"))
-    sizes = texts.select("doc_id", F.xxhash64("text").alias("key"),
-                         F.length(F.trim(F.regexp_replace("text", r"(?U)\s+", " "))).cast("long").alias("n_chars"))
-    return sizes.join(means, "key", "left").select(
-        "doc_id", "n_chars", (F.coalesce("per_char", F.lit(0.0)) * F.col("n_chars")).alias("log_prob"), "per_char")
+    keyed = texts.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    listed = keyed.select("key", "text").mapInPandas(_list, "key long, code long, n long")
+    # Copies of a text add to all sums alike, so they are divided by the number of copies.
+    copies = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    sums = listed.join(scores, "code").groupBy("key").agg(
+        F.sum(F.col("n") * F.col("gain")).alias("sum"), F.sum(F.when(F.col("size") == 1, F.col("n"))).alias("words"))
+    sums = copies.join(sums, "key", "left").select("key", (F.coalesce("words", F.lit(0)) / F.col("copies")).cast("long").alias("n_words"),
+                                                   (F.coalesce("sum", F.lit(0.0)) / F.col("copies")).alias("log_prob"))
+    return keyed.select("doc_id", "key").join(sums, "key").select(
+        "doc_id", "n_words", "log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")).alias("per_word"))

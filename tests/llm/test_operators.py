@@ -198,28 +198,38 @@ def test_language_on_held_out_texts(spark):
 
 
 def test_backoff_scores_match_a_plain_model(odd_docs):
-    texts = [r.text or "" for r in odd_docs.collect()]
-    counts = Counter(gram for text in texts for gram in backoff.grams(text))
-    sizes = {k: Counter() for k in range(6)}
-    for gram, n in counts.items():
-        for k in range(1, 6):
-            sizes[k][gram[5 - k:]] += n
-    contexts = {k: Counter() for k in range(1, 6)}
-    for k in range(1, 6):
+    texts = [(r.text or "").lower().split() for r in odd_docs.collect()]
+
+    def grams(words):
+        padded = ["", ""] + words
+        return [tuple(padded[i:i + 3]) for i in range(len(words))]
+
+    sizes = {k: Counter(gram[3 - k:] for words in texts for gram in grams(words)) for k in (1, 2, 3)}
+    contexts = {k: Counter() for k in sizes}
+    for k in sizes:
         for gram, n in sizes[k].items():
             contexts[k][gram[:-1]] += n
 
     def score(gram):
-        for k in range(5, 0, -1):
-            end = gram[5 - k:]
+        for k in (3, 2, 1):
+            end = gram[3 - k:]
             if sizes[k][end] >= 2 or k == 1:
-                return np.log(sizes[k][end] / contexts[k][end[:-1]]) + (5 - k) * np.log(0.4)
+                return np.log(sizes[k][end] / contexts[k][end[:-1]]) + (3 - k) * np.log(0.4)
 
-    wanted = sorted(round(sum(map(score, backoff.grams(text))), 4) for text in texts)
-    found = sorted(round(r.log_prob, 4) for r in backoff.backoff_scores(odd_docs).collect())
+    wanted = sorted((len(words), round(sum(map(score, grams(words))), 4)) for words in texts)
+    found = sorted((r.n_words, round(r.log_prob, 4)) for r in backoff.backoff_scores(odd_docs).collect())
     assert np.allclose(found, wanted, atol=1e-3)
 
 
+def test_shuffled_words_score_lower(spark):
+    # Made-up sentences, and one with its words out of order.
+    usual = "the old harbour was silent in winter and the market stayed open until evening"
+    shuffled = "winter the until market silent and old evening in was open harbour the stayed"
+    docs = spark.createDataFrame([(i, f"{usual} {i}") for i in range(9)] + [(9, f"{shuffled} 9")], "doc_id long, text string")
+    found = {r.doc_id: r.per_word for r in backoff.backoff_scores(docs).collect()}
+    assert found[9] < found[8] - 1
+
+
 def test_parity_sketches_never_overstate_the_difference():
     random = np.random.default_rng(5)
     for size in (1, 30, 400, 9000):
