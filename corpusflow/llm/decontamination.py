@@ -80,8 +80,9 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     Null texts match nothing; repeated rows give one row for their text.
     """
     items = benchmark.select(F.col(item_id_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words"))
-    items = items.where(F.size("item_words") >= LEAST_WORDS).dropDuplicates(["item_words"])
-    items = _computed(items, "item_key", F.xxhash64("item_words"))
+    items = _computed(items.where(F.size("item_words") >= LEAST_WORDS), "item_key", F.xxhash64("item_words"))
+    # Items with equal words are searched for once, and all of them are listed.
+    items = items.groupBy("item_key").agg(F.first("item_words").alias("item_words"), F.collect_set("item").alias("same"))
     marks = _seeds(items.withColumn("long", F.size("item_words") >= STRETCH), "item_key", "item_words")
     marks = marks.withColumnRenamed("at", "item_at").distinct()
     if marks.count() <= BROADCAST_SEEDS:
@@ -97,10 +98,10 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     suspects = _computed(suspects.select("key", text_key("text").alias("text_key"), "text"), "words",
                          word_hashes(F.col("text"))).drop("text")
     aligned = _with_equal_words(suspects.join(hits, "key")).select(
-        "text_key", "item", F.size("item_words").alias("length"), "equal_words")
+        "text_key", "same", F.size("item_words").alias("length"), "equal_words")
     enough = F.col("equal_words") >= EQUAL * F.least(F.col("length"), F.lit(STRETCH))
     return aligned.where(enough).groupBy("text_key").agg(
-        F.array_sort(F.collect_set("item")).alias("items"), F.max("equal_words").alias("equal_words"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("same")))).alias("items"), F.max("equal_words").alias("equal_words"))
 
 
 def text_key(column: str) -> Column:

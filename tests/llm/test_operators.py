@@ -151,6 +151,7 @@ def test_contaminated_documents_are_found(spark, odd_docs):
     kept = Counter(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect())
     assert kept == Counter(r.doc_id for r in docs.collect() if r.doc_id not in (101, 102))
     assert decontamination.contaminated_texts(docs, benchmark.limit(0)).count() == 0
+    assert {tuple(r["items"]) for r in decontamination.contaminated_texts(docs, benchmark).collect()} == {(1, 4)}
 
 
 def test_passages_with_a_fifth_of_their_words_changed_are_found(spark):
