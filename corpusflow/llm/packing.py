@@ -74,8 +74,13 @@ def _words(text: str) -> list[bytes]:
 
     ASCII capitals are lowered and a full stop or comma that ends a word stands
     alone, which the vocabulary would do anyway; there are fewer different parts.
+    Parts that may hold a control token or a combining mark keep their capitals,
+    since lowering them first can change their tokens.
     """
-    return ENDING.sub(rb" \1", text.encode("utf-8").lower()).split()
+    data = text.encode("utf-8")
+    if data.isascii() and b"<|" not in data:
+        return ENDING.sub(rb" \1", data.lower()).split()
+    return [part.lower() if part.isascii() and b"<|" not in part else part for part in ENDING.sub(rb" \1", data).split()]
 
 
 def _encode(vocabulary: bytes, end: int):

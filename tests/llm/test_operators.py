@@ -88,7 +88,11 @@ def test_hilbert_curve_moves_one_cell_at_a_time():
         assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_packing_is_a_partition_of_all_tokens(odd_docs):
+def test_packing_is_a_partition_of_all_tokens(spark, odd_docs):
+    # Made-up texts whose tokens change if capitals are lowered first.
+    rare = ["a <|ENDOFTEXT|> b", "H\u0331 and J\u030c", "Plain Words, and \u00c9t\u00e9."]
+    odd_docs = odd_docs.union(spark.createDataFrame([(200 + i, text, "en", "s0", 0, 1) for i, text in enumerate(rare)],
+                                                    odd_docs.schema))
     vocabulary = vocabulary_file("word_bpe_49k.json")
     rows = packing.pack_along_curve(odd_docs, vocabulary, length=256).collect()
     whole = Counter()
