@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.backoff import backoff_scores
 from corpusflow.llm.chat import conversation_digests, format_conversations
+from corpusflow.llm.collocations import collocations
 from corpusflow.llm.decontamination import contaminated_texts, text_key as benchmark_key
+from corpusflow.llm.importance import importance_draw
 from corpusflow.llm.language import identify_language
 from corpusflow.llm.line_frequency import drop_boilerplate_lines, html_lines, url_host
 from corpusflow.llm.near_duplicates import near_duplicate_groups, text_key
@@ -15,7 +17,9 @@ from corpusflow.llm.packing import pack_along_curve
 from corpusflow.llm.quality import judge_fertility
 from corpusflow.llm.substrings import remove_repeated_strings
 from corpusflow.llm.token_counts import cached_token_counts
+from corpusflow.llm.token_store import stored_documents, write_token_store
 from corpusflow.llm.vocabularies import vocabulary_file
+from corpusflow.session import run_dir
 from corpusflow.sources.tables import read_table
 
 
@@ -95,3 +99,21 @@ def predict_languages(spark: SparkSession, tables: str) -> DataFrame:
     found = identify_language(docs.select("doc_id", "text"), docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "language.lang_pred", "language.score",
                         "language.bits", "language.rejected")
+
+
+def draw_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Importance of every document for the benchmark's wording, and the twentieth of them drawn by it."""
+    drawn = importance_draw(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mine_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables, "documents"))
+
+
+def store_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to a new store, and digest each document as read back from it."""
+    folder = run_dir(spark, "token-store")
+    write_token_store(read_table(spark, tables, "documents"), vocabulary_file("byte_bpe_50k.json"), folder)
+    return stored_documents(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -8,10 +8,14 @@ word once and then looks it up; a cache that reaches its limit starts afresh.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import regex
 
 CACHED_WORDS = 1_000_000  # about 200 MB
 
@@ -85,3 +89,56 @@ def blocks(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list
             block, size = [], 0
     if block:
         yield block
+
+
+#: How the common byte-level vocabularies part a text before they merge bytes.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Characters whose class is the same in all versions of Unicode; other texts are parted at blanks only.
+LATIN = re.compile(r"[\t\n\r -~\u00a0-\u024f\u2010-\u2027]*")
+#: A byte-level vocabulary always starts a new part at a single blank between two other characters.
+BLANK = re.compile(r"(?<=\S)(?= \S)")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {byte: chr(byte) for byte in seen} | {byte: chr(256 + i) for i, byte in enumerate(sorted({*range(256)} - {*seen}))}
+
+
+class PartTable(dict):
+    """Maps the parts of texts to their token ids, as little-endian 32-bit numbers, and learns new ones as they come."""
+
+    def __init__(self, content: bytes):
+        super().__init__()
+        self.tokenizer, rules = bpe(content), json.loads(content)
+        before = rules["pre_tokenizer"] or {}
+        # Parts may be encoded one by one only if the vocabulary parts texts in just this way.
+        self.parted = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not (
+            before.get("add_prefix_space") or rules["normalizer"] or (rules["truncation"] or rules["padding"]))
+        self.merge, self.letters = self.tokenizer.model.tokenize, byte_letters()
+
+    def ids(self, text: str) -> bytes:
+        """The token ids of a whole text, equal to the tokenizer's own encoding of it without added special tokens."""
+        if not self.parted:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) > CACHED_WORDS // 2:
+            self.clear()
+        if "<|" in text or not LATIN.fullmatch(text):
+            return b"".join([self.get(part) or self.learn(part) for part in BLANK.split(text)])
+        return b"".join([self.get(part) or self.learn_plain(part) for part in PARTS.findall(text)])
+
+    def learn(self, part: str) -> bytes:
+        """Encode a part that may hold special tokens or several parts of the vocabulary."""
+        found = self[part] = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        return found
+
+    def learn_plain(self, part: str) -> bytes:
+        """Encode a part by merges alone."""
+        letters = part.encode("utf-8").decode("latin-1").translate(self.letters)
+        found = self[part] = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        return found
+
+
+def part_table(content: bytes) -> PartTable:
+    """The part table of a ``tokenizers`` JSON file, kept by a Python process from task to task."""
+    return once(content, "parts", lambda: PartTable(content))
