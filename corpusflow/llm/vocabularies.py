@@ -15,7 +15,6 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import regex
 
 CACHED_WORDS = 1_000_000  # about 200 MB
 
@@ -91,10 +90,11 @@ def blocks(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list
         yield block
 
 
-#: How the common byte-level vocabularies part a text before they merge bytes.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters whose class is the same in all versions of Unicode; other texts are parted at blanks only.
+#: Texts of these characters alone are parted finely, others at blanks only.
 LATIN = re.compile(r"[\t\n\r -~\u00a0-\u024f\u2010-\u2027]*")
+LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"  # all letters and numbers among them
+#: How the common byte-level vocabularies part such a text before they merge bytes.
+PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^\s{LETTERS}{DIGITS}]+|\s+(?!\S)|\s+")
 #: A byte-level vocabulary always starts a new part at a single blank between two other characters.
 BLANK = re.compile(r"(?<=\S)(?= \S)")
 
@@ -125,7 +125,8 @@ class PartTable(dict):
             self.clear()
         if "<|" in text or not LATIN.fullmatch(text):
             return b"".join([self.get(part) or self.learn(part) for part in BLANK.split(text)])
-        return b"".join([self.get(part) or self.learn_plain(part) for part in PARTS.findall(text)])
+        known = self.get
+        return b"".join([known(part) or self.learn_plain(part) for part in PARTS.findall(text)])
 
     def learn(self, part: str) -> bytes:
         """Encode a part that may hold special tokens or several parts of the vocabulary."""
