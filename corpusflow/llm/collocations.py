@@ -31,10 +31,8 @@ from corpusflow.session import materialize, run_dir
 
 LONGEST = 4
 FULL_SCORE = 2_000_000
-MAP_BITS = 1 << 27       # places in a bitmap of phrases, 16 MB; a power of two, 2**15 or more
-BLOCK = 4_000_000        # characters counted together in a task
-KNOWN_WORDS = 500_000    # words that a task keeps numbered
-BREAK = b"\n"            # stands between two pieces of text
+MAP_BITS = 1 << 26       # places in a bitmap of phrases, 8 MB; a power of two, 2**15 or more
+BLOCK = 2_000_000        # characters counted together in a task
 #: Capitals become small letters; sentence marks and line ends become breaks, tabs become blanks.
 LEVEL = bytes(10 if byte in b".,;:!?\n\x0b\x0c\r" else 32 if byte == 9 else byte + 32 if 65 <= byte <= 90 else byte
               for byte in range(256))
@@ -43,20 +41,64 @@ COUNTS = "lang string, phrase string, n long"
 
 # -- inside tasks ---------------------------------------------------------------------
 
-class WordNumbers(dict):
-    """Numbers words as they come; ``codes`` holds a 64-bit hash of each.  The break has number 0."""
+class WordBlock:
+    """The words of some texts in one byte array, each followed by one blank, or by a break where a piece ends.
 
-    def __init__(self):
-        super().__init__()
-        self.codes = np.zeros(1 << 16, U64)
-        self[BREAK]
+    Words are found, hashed and numbered by whole-array steps; no word becomes
+    an object of its own.
+    """
 
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        if number == len(self.codes):
-            self.codes = np.concatenate([self.codes, np.zeros(number, U64)])
-        self.codes[number] = xxhash.xxh3_64_intdigest(word)
-        return number
+    def __init__(self, texts: list[str]):
+        data = np.frombuffer(("\n".join(texts) + "\n").encode("utf-8", "surrogatepass").translate(LEVEL), np.uint8)
+        breaks = data == 10
+        inside = np.concatenate([[False], ~(breaks | (data == 32))])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        keep = inside[1:]
+        keep[ends] = True
+        self.pieces = np.cumsum(breaks)[starts] if len(starts) else starts
+        self.sizes = ends - starts
+        self.starts = np.cumsum(self.sizes + 1) - self.sizes - 1
+        last = np.append(self.pieces[1:] != self.pieces[:-1], True)[:len(starts)]
+        self.data = np.concatenate([data[keep], np.zeros(8, np.uint8)])
+        self.data[self.starts + self.sizes] = np.where(last, 10, 32)
+        self.codes = self._codes()
+
+    def _eight(self, words: np.ndarray, turn: int) -> np.ndarray:
+        """Bytes ``8 * turn`` to ``8 * turn + 7`` of these words as one number, zero beyond their ends."""
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        spare = 8 * np.maximum(8 * turn + 8 - self.sizes[words], 0)
+        return eights[self.starts[words] + 8 * turn] << spare.astype(U64)
+
+    def _codes(self) -> np.ndarray:
+        codes, left, turn = self.sizes.astype(U64), np.arange(len(self.sizes)), 0
+        while len(left):
+            codes[left] = mix64(codes[left] ^ self._eight(left, turn)) + U64(turn + 1)
+            turn += 1
+            left = left[self.sizes[left] > 8 * turn]
+        return codes
+
+    def numbers(self) -> np.ndarray:
+        """A number for each word, equal for equal words only."""
+        _, first, numbers = np.unique(self.codes, return_index=True, return_inverse=True)
+        model, left, turn = first[numbers], np.arange(len(numbers)), 0
+        exact = (self.sizes == self.sizes[model]).all()
+        while exact and len(left):
+            exact = (self._eight(left, turn) == self._eight(model[left], turn)).all()
+            turn += 1
+            left = left[self.sizes[left] > 8 * turn]
+        if not exact:  # two words share a hash
+            known = {}
+            words = (self.data[a:a + n].tobytes() for a, n in zip(self.starts, self.sizes))
+            numbers = np.fromiter((known.setdefault(word, len(known)) for word in words), np.int64, len(numbers))
+        return numbers.astype(np.int64)
+
+    def phrases(self, at: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words that start at the words ``at``."""
+        starts, ends = self.starts[at], self.starts[at + size - 1] + self.sizes[at + size - 1]
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+        taken = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.data[taken]))
 
 
 def places(codes: np.ndarray, lang: str, bits: int) -> np.ndarray:
@@ -64,15 +106,14 @@ def places(codes: np.ndarray, lang: str, bits: int) -> np.ndarray:
     return (mix64(codes ^ U64(xxhash.xxh3_64_intdigest(lang.encode("utf-8")))) & U64(bits - 1)).astype(np.int64)
 
 
-def phrase_places(bits: int):
+def phrase_places(size: int, bits: int):
+    """Places of phrases of ``size`` words."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
-                words = phrase.encode("utf-8").split(b" ")
-                codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), U64, len(words))
-                found.append(int(places(window_codes(codes, len(words)), lang, bits)[0]))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["place"])
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            codes = window_codes(WordBlock(batch.column("phrase").to_pylist()).codes, size)[::size]
+            for lang in set(langs):
+                yield pa.RecordBatch.from_arrays([pa.array(places(codes[langs == lang], lang, bits))], ["place"])
     return task
 
 
@@ -81,52 +122,41 @@ def in_map(bitmap: np.ndarray, codes: np.ndarray, lang: str) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & np.uint8(1)).astype(bool)
 
 
-def count_block(words: list[bytes], numbers: WordNumbers, lang: str, size: int, maps: dict) -> tuple[list[bytes], np.ndarray]:
+def count_block(block: WordBlock, lang: str, size: int, maps: dict) -> tuple[pa.Array, np.ndarray]:
     """Phrases of ``size`` words with their occurrences, where they neither cross a break nor are ruled out.
 
     ``maps`` may have two bitmaps of phrases one word shorter: both ends must be in
     ``frequent``, and one of them in ``grow``; with ``first`` it must be the first.
     """
-    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    count = len(ids) - size + 1
-    if count <= 0:
-        return [], np.zeros(0, np.int64)
-    fits = np.ones(count, bool)
-    for j in range(size):
-        fits &= ids[j:j + count] != 0
+    count = max(len(block.codes) - size + 1, 0)
+    at = np.flatnonzero(block.pieces[:count] == block.pieces[size - 1:size - 1 + count])
     if size > 1:
-        codes = window_codes(numbers.codes[ids], size - 1)
+        codes = window_codes(block.codes, size - 1)
         if "frequent" in maps:
             frequent = in_map(maps["frequent"], codes, lang)
-            fits &= frequent[:-1] & frequent[1:]
+            at = at[frequent[at] & frequent[at + 1]]
         if "grow" in maps:
-            at = np.flatnonzero(fits)
             grows = in_map(maps["grow"], codes[at], lang)
-            fits[at] = grows if maps["first"] else grows | in_map(maps["grow"], codes[at + 1], lang)
-    at = np.flatnonzero(fits)
-    keys = ids[at]
-    for j in range(1, size - 1):  # number the beginnings, so that two numbers always make one exact key
-        keys = np.unique(keys << 32 | ids[at + j], return_inverse=True)[1].astype(np.int64)
-    if size > 1:
-        keys = keys << 32 | ids[at + size - 1]
+            at = at[grows if maps["first"] else grows | in_map(maps["grow"], codes[at + 1], lang)]
+    if not len(at):
+        return pa.array([], pa.string()), at
+    numbers = block.numbers()
+    keys = numbers[at]
+    for j in range(1, size):  # number the beginnings, so that two numbers always make one exact key
+        keys = (np.unique(keys, return_inverse=True)[1] if j > 1 else keys).astype(np.int64) << 32 | numbers[at + j]
     _, first, n = np.unique(keys, return_index=True, return_counts=True)
-    return [b" ".join(words[i:i + size]) for i in at[first].tolist()], n
+    return block.phrases(at[first], size), n
 
 
 def _count(size: int, maps):
-    """Count phrases in blocks of texts of one language; ``maps`` is a broadcast value or None."""
+    """Count phrases in blocks of texts of one language; ``maps`` is a broadcast value."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held, sizes = WordNumbers(), {}, {}
+        held, sizes = {}, {}
 
         def block(lang: str) -> pa.RecordBatch:
-            nonlocal numbers
-            if len(numbers) > KNOWN_WORDS:
-                numbers = WordNumbers()
-            data = "\n".join(held.pop(lang)).encode("utf-8", "surrogatepass").translate(LEVEL)
-            words = list(filter(None, data.replace(BREAK, b" \n ").split(b" ")))
-            phrases, n = count_block(words, numbers, lang, size, maps.value if maps else {})
             del sizes[lang]
-            return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array(n)],
+            phrases, n = count_block(WordBlock(held.pop(lang)), lang, size, maps.value)
+            return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(n)), phrases, pa.array(n, pa.int64())],
                                               ["lang", "phrase", "n"])
 
         for batch in batches:
@@ -145,10 +175,10 @@ def _count(size: int, maps):
 
 # -- on the cluster -------------------------------------------------------------------
 
-def bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """The phrases' places as one bitmap of ``size`` bits."""
-    bits, width = np.zeros(size // 8, np.uint8), 4096  # bytes in each of Spark's own bitmaps
-    placed = phrases.select("lang", "phrase").mapInArrow(phrase_places(size), "place long").select(
+def bitmap(phrases: DataFrame, size: int, map_bits: int) -> np.ndarray:
+    """The places of phrases of ``size`` words as one bitmap."""
+    bits, width = np.zeros(map_bits // 8, np.uint8), 4096  # bytes in each of Spark's own bitmaps
+    placed = phrases.select("lang", "phrase").mapInArrow(phrase_places(size, map_bits), "place long").select(
         (F.col("place") / (8 * width)).cast("long").alias("block"), (F.col("place") % (8 * width)).alias("bit"))
     for row in placed.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         bits[row["block"] * width:(row["block"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
@@ -160,9 +190,9 @@ def count_phrases(texts: DataFrame, size: int, least: int = 1, frequent: DataFra
     """(lang, phrase, n) of the phrases of ``size`` words that occur ``least`` times and grow from the given ones."""
     maps = {"first": first}
     if frequent is not None:
-        maps["frequent"] = bitmap(frequent, map_bits)
+        maps["frequent"] = bitmap(frequent, size - 1, map_bits)
     if grow is not None:
-        maps["grow"] = bitmap(grow, map_bits)
+        maps["grow"] = bitmap(grow, size - 1, map_bits)
     shared = texts.sparkSession.sparkContext.broadcast(maps)
     counted = texts.mapInArrow(_count(size, shared), COUNTS)
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
