@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.plans import search as sr
+from corpusflow.sources.keyed import table_exists
 from corpusflow.sources.tables import read_stream_table, read_table
-from corpusflow.streaming.upsert import table_exists
 
 ANNOTATION_SCHEMA = "movie_id bigint, kind string, keyphrases array<string>, persons array<string>, " \
                     "locations array<string>, events array<string>, organizations array<string>"
