@@ -156,6 +156,20 @@ def canonical_rows(entities="entities") -> Column:
         r.m.score.alias("score"), r.m.group_score.alias("group_score")))
 
 
+def event_party_rows(events="events", entities="entities", threshold: float = 0.5) -> Column:
+    """One struct per event with a trigger: its type and the canonical mentions of its arguments scored above ``threshold``.
+
+    Each mention is there once; arguments that point to a missing entity are left out.
+    """
+    names = F.transform(_entities(entities), lambda g: _canonical(_mentions(g)).text)
+    rows = F.transform(_events(events), lambda e, i: F.struct(
+        i.alias("event_index"), F.size(_triggers(e)).alias("triggers"), F.get(_triggers(e), 0).type.alias("event_type"),
+        F.array_compact(F.array_distinct(F.transform(F.filter(_arguments(e), lambda a: a.score > threshold),
+                                                     lambda a: F.get(names, a.entity_index)))).alias("names")))
+    return F.transform(F.filter(rows, lambda r: r.triggers > 0), lambda r: F.struct(r.event_index.alias("event_index"),
+                       r.event_type.alias("event_type"), r.names.alias("names")))
+
+
 # -- graphs -----------------------------------------------------------------------
 
 def _node(node_id: Column, kind: str, label: Column, score: Column) -> Column:

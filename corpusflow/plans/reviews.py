@@ -20,6 +20,7 @@ from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS, SENTIMENT_KEEP_WORDS, review_stop_words
 from corpusflow import models
 from corpusflow.operators import lemmas, profile, stems
+from corpusflow.operators.ranking import sequential_index
 from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import SCHEMAS, read_table
 
@@ -323,6 +324,22 @@ def load_sentiment(spark: SparkSession, out_dir: str) -> tuple[ReviewFeaturizer,
             LogisticRegressionModel.load(f"{out_dir}/model"))
 
 
+def assign_negative_reviews(spark: SparkSession, tables: str, agents: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Find the negative ones among all current reviews, labelled or not, and deal them out to customer service agents.
+
+    Writes and returns (review_id, product_id, p_negative, agent).  Agents are
+    numbered from 0, and their shares differ by one review at most.
+    """
+    out_dir = out_dir or run_dir(spark, "assigned_reviews")
+    featurizer, model = load_sentiment(spark, sentiment_model_dir(spark, tables))
+    current = clean_current_reviews(read_table(spark, tables, "reviews"))
+    scored = score_features(model, featurizer.transform(with_review_terms(current)))
+    negative = materialize(scored.where(F.col("p_negative") >= 0.5).select("review_id", "p_negative"), f"{out_dir}/negative")
+    numbered = sequential_index(negative, ["review_id"], "place").join(current.select("review_id", "product_id"), "review_id")
+    return materialize(numbered.select("review_id", "product_id", "p_negative", (F.col("place") % agents).cast("int").alias("agent")),
+                       f"{out_dir}/assignments")
+
+
 # -- reference SQL (DuckDB) for tests: the same results stated as queries ----------
 
 # Raw rows per non-null label value.

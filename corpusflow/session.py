@@ -65,3 +65,9 @@ def materialize(df, path: str):
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results that the calling job wrote in this run and no longer reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
