@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS
+from corpusflow.sources.tables import EVENT
 
 WORD_RUN = r"[\p{L}\p{N}_]+"
 
@@ -194,6 +195,34 @@ def _mention(m, type_col, score=1.0) -> Column:
                     F.lit(1.0).alias("group_score"))
 
 
+def merge_events(events: Column) -> Column:
+    """Events that tell of the same thing as one event with all their triggers.
+
+    Two events are the same if they have the same type and an argument in common,
+    directly or through others.  Triggers are in text order; of equal arguments the
+    best scored one stays.  Events without arguments stay as they are.
+    """
+    def parties(event: Column) -> Column:
+        return F.transform(event.arguments, lambda a: a.entity_index)
+
+    def same(a: Column, b: Column) -> Column:
+        return (F.get(a.triggers, 0).type == F.get(b.triggers, 0).type) & F.arrays_overlap(parties(a), parties(b))
+
+    def best(arguments: Column) -> Column:
+        return F.filter(F.array_distinct(arguments), lambda a: ~F.exists(arguments, lambda b: (
+            (b.entity_index == a.entity_index) & (b.role == a.role) & (b.score > a.score))))
+
+    def joined(found: Column) -> Column:
+        return F.struct(F.array_sort(F.flatten(F.transform(found, lambda e: e.triggers))).alias("triggers"),
+                        best(F.flatten(F.transform(found, lambda e: e.arguments))).alias("arguments"))
+
+    kind = f"array<{EVENT.simpleString()}>"
+    merged = F.aggregate(events, F.array().cast(kind), lambda groups, event: F.concat(
+        F.filter(groups, lambda g: ~F.coalesce(same(g, event), F.lit(False))),
+        F.array(joined(F.concat(F.filter(groups, lambda g: F.coalesce(same(g, event), F.lit(False))), F.array(event))))).cast(kind))
+    return F.array_sort(merged)
+
+
 def assemble_events(docs: DataFrame, key: str, text_col: str, mentions: DataFrame, triggers: DataFrame) -> DataFrame:
     """Nested (key, entities, events) from entity mentions and trigger matches.
 

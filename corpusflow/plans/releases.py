@@ -167,6 +167,11 @@ def extract_entities(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("release_id", "begin_offset", "end_offset", "text", "entity_type", "group_key", "entry_id")
 
 
+def group_event_triggers(spark: SparkSession, tables: str) -> DataFrame:
+    """Events of each press release line, those that several triggers tell of as one event with all of them."""
+    return extract_events(spark, tables).withColumn("events", ex.merge_events(F.col("events")))
+
+
 def extract_events(spark: SparkSession, tables: str) -> DataFrame:
     """Finance events, triggers, arguments and entity groups of each release line,
     in the detector's nested schema (release_id, file_name, line, entities, events)."""

@@ -254,6 +254,31 @@ def split_metrics(scored: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(pred & actual), F.count_if(actual)).cast("double").alias("recall"))
 
 
+def negative_class_metrics(scored: DataFrame, beta: float = 1.0) -> DataFrame:
+    """One row per split with log loss, accuracy, and precision, recall and F-beta of the negative class.
+
+    ``scored`` has split, is_positive and p_negative.  Values that would divide by zero are null.
+    """
+    negative, called = F.col("is_positive") == 0, F.col("p_negative") >= 0.5
+    given = F.greatest(F.when(negative, F.col("p_negative")).otherwise(1 - F.col("p_negative")), F.lit(1e-15))
+    hits = F.count_if(negative & called)
+    rows = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(negative).alias("n_negative"), (-F.avg(F.log(given))).alias("log_loss"),
+        F.avg((negative == called).cast("double")).alias("accuracy"),
+        F.try_divide(hits, F.count_if(called)).cast("double").alias("precision"),
+        F.try_divide(hits, F.count_if(negative)).cast("double").alias("recall"))
+    squared = beta * beta
+    return rows.withColumn("f_beta", F.try_divide((1 + squared) * F.col("precision") * F.col("recall"),
+                                                  squared * F.col("precision") + F.col("recall")))
+
+
+def classifier_metrics(spark: SparkSession, tables: str, beta: float = 1.0, out_dir: str | None = None) -> DataFrame:
+    """Write and return the stored sentiment model's metrics on the valid reviews of each split."""
+    labels = valid_reviews(spark, tables).select("review_id", "is_positive", tx.split_of("review_id").alias("split"))
+    scored = score_reviews(spark, tables).join(labels, "review_id")
+    return materialize(negative_class_metrics(scored, beta), f"{out_dir or run_dir(spark, 'classifier_metrics')}/metrics")
+
+
 def score_features(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """Add p_negative, the model's probability of a negative review."""
     vec = features.withColumn("fv", array_to_vector("features"))

@@ -119,16 +119,33 @@ def facet_drill_down(spark: SparkSession, tables: str, selections: list[tuple[st
 
     The default selection is the top persons value and the top locations value.
     """
-    docs = search_docs(spark, tables)
+    matched, n = selected_docs(spark, tables, selections, ("persons", "locations"))
+    return matched.select("movie_id", "name", F.lit(n).cast("long").alias("n_matching"))
+
+
+def selected_docs(spark: SparkSession, tables: str, selections: list[tuple[str, str]] | None,
+                  default: tuple[str, ...]) -> tuple[DataFrame, int]:
+    """The search documents that hold every selected (facet, text), and their number.
+
+    Without ``selections`` the top value of each facet in ``default`` is selected.
+    """
+    docs = materialize(search_docs(spark, tables), f"{run_dir(spark, 'selected_docs')}/docs")
     if selections is None:
-        top = facet_top_terms(spark, tables).where((F.col("rank") == 1) & F.col("facet").isin("persons", "locations"))
+        top = rank_facets(facet_counts(docs), 1).where(F.col("facet").isin(*default))
         selections = [(r["facet"], r["text"]) for r in top.collect()]
-    cond = F.lit(True)
     for facet, value in selections:
-        cond = cond & F.array_contains(F.col(facet), value)
-    matched = docs.where(cond).select("movie_id", "name")
-    n = matched.count()
-    return matched.withColumn("n_matching", F.lit(n).cast("long"))
+        docs = docs.where(F.array_contains(F.col(facet), value))
+    return docs, docs.count()
+
+
+def facet_counts_selected(spark: SparkSession, tables: str, selections: list[tuple[str, str]] | None = None,
+                          k: int = 25) -> DataFrame:
+    """(facet, rank, text, n_docs, n_matching): the commonest facet values among the selected documents.
+
+    The default selection is the top locations value; an empty one selects all.
+    """
+    matched, n = selected_docs(spark, tables, selections, ("locations",))
+    return rank_facets(facet_counts(matched), k).withColumn("n_matching", F.lit(n).cast("long"))
 
 
 def facet_doc_count(spark: SparkSession, tables: str) -> DataFrame:

@@ -60,6 +60,7 @@ def fit_topic_model(spark: SparkSession, tables: str, out_dir: str | None = None
     Without ``out_dir`` the fit becomes a new version in the model store.
     """
     stored = out_dir is None
+    basis = models.fingerprint(read_table(spark, tables, "posts")) if stored else ""
     out_dir = out_dir or models.new_version(spark, "post_topics", tables)
     vocab, vectors = prepare_topic_inputs(spark, tables, out_dir)
     model = lda(k).fit(vectors.where(F.col("split") == "train"))
@@ -67,7 +68,7 @@ def fit_topic_model(spark: SparkSession, tables: str, out_dir: str | None = None
     model = LocalLDAModel.load(f"{out_dir}/model")
     doc_topics(model, vectors.where(F.col("split") == "train")).write.parquet(f"{out_dir}/doc_topics")
     if stored:
-        models.mark_complete(spark, out_dir)
+        models.mark_complete(spark, out_dir, basis)
     return TopicRun(out_dir, vocab, vectors, model)
 
 
@@ -78,8 +79,8 @@ def load_topic_run(spark: SparkSession, path: str) -> TopicRun:
 
 
 def topic_run(spark: SparkSession, tables: str) -> TopicRun:
-    """The newest stored topic model for ``tables``; one is fitted if none exists."""
-    path = models.latest_version(spark, "post_topics", tables)
+    """The stored topic model of the posts of ``tables`` as they are now; one is fitted if there is none."""
+    path = models.latest_version(spark, "post_topics", tables, models.fingerprint(read_table(spark, tables, "posts")))
     return load_topic_run(spark, path) if path else fit_topic_model(spark, tables)
 
 
@@ -192,6 +193,16 @@ def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None
             .join(F.broadcast(labels), "topic", "left").select("post_id", "topic", "topic_name", "weight"))
 
 
+def newsgroup_topic_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """(newsgroup, topic, n_posts, mean_share): what each newsgroup talks about, every post weighing the same."""
+    run = topic_run(spark, tables)
+    groups = read_table(spark, tables, "posts").select("post_id", "newsgroup")
+    mixed = tp.mixtures(run.model, current_vectors(spark, tables, run)).join(groups, "post_id")
+    return (mixed.select("newsgroup", F.posexplode("topic_weights").alias("topic", "share"))
+            .groupBy("newsgroup", F.col("topic").cast("int").alias("topic"))
+            .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("share").alias("mean_share")))
+
+
 def topic_word_softmax(spark: SparkSession, tables: str) -> DataFrame:
     """(topic, term, probability): softmax over the vocabulary of each topic's log weights."""
     run = topic_run(spark, tables)

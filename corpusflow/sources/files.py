@@ -13,7 +13,7 @@ split) are summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +83,48 @@ def read_annotations(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """CSV without index; quotes inside fields are doubled."""
-    df.write.option("header", header).option("escape", '"').csv(path)
+    (df.write.option("header", header).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+#: How line breaks, tabs and the backslash itself are written inside a value; null is written as \\N.
+ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"))
+
+
+def _exact_text(options, sep: str, header: bool):
+    """What a reader and a writer of exact delimited text have in common."""
+    return (options.option("sep", sep).option("header", header).option("escape", '"').option("nullValue", "\\N")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+
+
+def write_exact_text(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
+    """Delimited text that ``read_exact_text`` reads back without changing any value.
+
+    Every row is one line, so large files can be read in pieces.
+    """
+    def escaped(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        for plain, written in ESCAPES:
+            value = F.replace(value, F.lit(plain), F.lit(written))
+        return value.alias(name)
+    columns = [escaped(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema]
+    _exact_text(df.select(*columns).write, sep, header).csv(path)
+
+
+def read_exact_text(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True) -> DataFrame:
+    """Read what ``write_exact_text`` wrote, with the columns of ``schema`` in their order."""
+    def unescaped(part: Column) -> Column:
+        for value, written in ESCAPES[1:]:
+            part = F.replace(part, F.lit(written), F.lit(value))
+        return part
+
+    def plain(name: str) -> Column:
+        # Double backslashes are set apart first, so that the other escapes cannot start in the middle of one.
+        return F.array_join(F.transform(F.split(F.col(f"`{name}`"), r"\\\\"), unescaped), "\\").alias(name)
+
+    rows = _exact_text(spark.read.schema(schema), sep, header).csv(path)
+    return rows.select(*[plain(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in schema])
 
 
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
