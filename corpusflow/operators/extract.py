@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS
+from corpusflow.operators.joins import join_terms
 from corpusflow.sources.tables import EVENT
 
 WORD_RUN = r"[\p{L}\p{N}_]+"
@@ -301,8 +302,8 @@ def key_phrases(docs: DataFrame, key: str, text_col: str, stop_words=ENGLISH_STO
     phrases = phrases.withColumn("n", F.size("words"))
     word_stats = (phrases.select(F.explode("words").alias("word"), "n")
                   .groupBy("word").agg((F.sum("n") / F.count(F.lit(1))).alias("ws")))
-    scored = (phrases.select(key, "pid", "begin_offset", "end_offset", F.explode("words").alias("word"))
-              .join(word_stats, "word").groupBy(key, "pid", "begin_offset", "end_offset")
+    in_phrases = phrases.select(key, "pid", "begin_offset", "end_offset", F.explode("words").alias("word"))
+    scored = (join_terms(in_phrases, word_stats, "word", key).groupBy(key, "pid", "begin_offset", "end_offset")
               .agg(F.sum("ws").alias("raw")))
     texts = docs.select(key, F.col(text_col).alias("_text"))
     per_doc = scored.join(texts, key).groupBy(key).agg(

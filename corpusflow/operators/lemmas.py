@@ -1,8 +1,8 @@
 """Dictionary jobs that normalise tokens: noun lemmas and stems.
 
 Both work on the distinct terms of a corpus, never per document, and are
-joined back to documents by term.  The term table is a shuffle-partitioned
-DataFrame; Spark broadcasts it only when its measured size is small.
+joined back to documents by term, in a way that common words do not gather in
+one task (see ``joins``).
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.operators.joins import join_terms
+
 
 def lemma_candidates(term: Column) -> Column:
     """Singular candidates of a noun: drop 's' (not after 's'), drop 'es', 'ies' -> 'y'."""
@@ -61,7 +63,7 @@ def _tagged(col: str, index: int):
 
 
 def map_token_columns(docs: DataFrame, key: str, mapping: DataFrame, columns: list[str], from_col: str = "term",
-                      to_col: str = "lemma") -> DataFrame:
+                      to_col: str = "lemma", stored: bool = False) -> DataFrame:
     """Replace the tokens of several array columns through one (term -> form) table.
 
     All columns are exploded in one pass (tagged by column), joined once to
@@ -72,7 +74,7 @@ def map_token_columns(docs: DataFrame, key: str, mapping: DataFrame, columns: li
          .where(F.col("_term") != F.col("_to")))
     tagged = F.concat(*[_tagged(c, i) for i, c in enumerate(columns)])
     exploded = docs.select(key, F.inline_outer(tagged))
-    joined = exploded.join(m, "_term", "left")
+    joined = join_terms(exploded, m, "_term", key, "left", stored)
     tok = F.coalesce(F.col("_to"), F.col("_term"))
     aggs = [F.sort_array(F.collect_list(F.when((F.col("_c") == i) & F.col("_pos").isNotNull(),
                                                 F.struct(F.col("_pos"), tok.alias("_tok"))))).alias(f"_s{i}")
@@ -82,11 +84,11 @@ def map_token_columns(docs: DataFrame, key: str, mapping: DataFrame, columns: li
 
 
 def map_tokens(docs: DataFrame, key: str, mapping: DataFrame, tokens_col: str = "tokens",
-               from_col: str = "term", to_col: str = "lemma") -> DataFrame:
+               from_col: str = "term", to_col: str = "lemma", stored: bool = False) -> DataFrame:
     """Replace each token through a (term -> normal form) table, keeping token order.
 
     Tokens are exploded with their positions, joined to the entries that
     change a term and regrouped per document; every input document is kept,
-    empty ones too.
+    empty ones too.  Pass ``stored`` if ``mapping`` is read from storage.
     """
-    return map_token_columns(docs, key, mapping, [tokens_col], from_col, to_col)
+    return map_token_columns(docs, key, mapping, [tokens_col], from_col, to_col, stored)

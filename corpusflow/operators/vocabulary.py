@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.operators.joins import join_terms
 from corpusflow.operators.lemmas import explode_tokens
 from corpusflow.operators.ranking import sequential_index
 
@@ -58,7 +59,7 @@ def fit_vocabulary(docs: DataFrame, key: str, tokens_col: str = "tokens", *, max
 
 def bag_of_words(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     """(key, term_id, term, count) for the vocabulary terms of each document."""
-    return counts.join(vocabulary.select("term", "term_id"), "term").select(key, "term_id", "term", "count")
+    return join_terms(counts, vocabulary.select("term", "term_id"), "term", key).select(key, "term_id", "term", "count")
 
 
 def idf_table(vocabulary: DataFrame, n_docs: int) -> DataFrame:
@@ -80,5 +81,5 @@ def tf_weights(bow: DataFrame, key: str) -> DataFrame:
 
 def tfidf_weights(bow: DataFrame, idf: DataFrame, key: str) -> DataFrame:
     """(key, term_id, count, weight): count * idf, normalised to unit length per document."""
-    raw = bow.join(idf.select("term_id", "idf"), "term_id").withColumn("_raw", F.col("count") * F.col("idf"))
+    raw = join_terms(bow, idf.select("term_id", "idf"), "term_id", key).withColumn("_raw", F.col("count") * F.col("idf"))
     return l2_normalise(raw, key, "_raw").select(key, "term_id", "count", "weight")

@@ -127,7 +127,7 @@ def topic_token_tables(spark: SparkSession, tables: str, out_dir: str, stop_word
     """Materialise the cleaned post tokens once: (tokens with split, lemma map)."""
     before = materialize(post_tokens_before_lemmas(spark, tables, stop_words), f"{out_dir}/tokens_before_lemmas")
     lemma_map = materialize(lemmas.fit_lemmas(lemmas.distinct_tokens(before)), f"{out_dir}/lemmas")
-    tokens = materialize(lemmas.map_tokens(before, "post_id", lemma_map).withColumn("split", tx.split_of("post_id")),
+    tokens = materialize(lemmas.map_tokens(before, "post_id", lemma_map, stored=True).withColumn("split", tx.split_of("post_id")),
                          f"{out_dir}/tokens")
     return tokens, lemma_map
 

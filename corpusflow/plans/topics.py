@@ -90,7 +90,7 @@ def current_vectors(spark: SparkSession, tables: str, run: TopicRun, min_known:
     As when the model was fitted, posts with ``min_known`` or fewer known tokens are left out.
     """
     words = ps.post_tokens_before_lemmas(spark, tables)
-    tokens = lemmas.map_tokens(words, "post_id", spark.read.parquet(f"{run.path}/lemma_map"))
+    tokens = lemmas.map_tokens(words, "post_id", spark.read.parquet(f"{run.path}/lemma_map"), stored=True)
     vectors = tp.vectorizer(tp.vocabulary_terms(run.vocab)).transform(tokens)
     known = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda total, n: total + n)
     return vectors.where(known > min_known).select("post_id", tx.split_of("post_id").alias("split"), "features")

@@ -32,7 +32,7 @@ def saved_topic_featurizer(spark: SparkSession, model_dir: str):
         decoded = ps.decode_posts(posts)
         body = decoded.select("post_id", ps.post_body(F.col("text")).alias("body"))
         words = body.select("post_id", ps.topic_tokens_before_lemmas(F.col("body")).alias("tokens"))
-        tokens = lemmas.map_tokens(words, "post_id", lemma_table)
+        tokens = lemmas.map_tokens(words, "post_id", lemma_table, stored=True)
         return tp.mixtures(model, vectorizer.transform(tokens))
     return infer
 
