@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.operators.joins import join_terms
+from corpusflow.session import materialize, run_dir
+
+BROADCAST_LINES = 1_000_000  # line hashes sent to every task at most, 8 MB
+
 _PARTS = (
     (r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->", "\n"),
     (r"(?i)</?(?:p|div|br|hr|li|ul|ol|nav|article|section|header|footer|main|aside|h[1-6]|title|table|tr|td|th|"
@@ -62,10 +67,14 @@ def drop_boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text"
     any line is on a large share of the pages.
     """
     names = [c for c in docs.columns if c != "dropped_lines"]
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.coalesce(site, F.lit("")).alias("site"),
-                        F.col(f"`{text_col}`").alias("text"))
-    often = boilerplate_lines(keyed.select("site", "text"), ratio, min_pages)
-    joined = keyed.join(often, "site", "left").withColumn("all", F.split("text", "\n"))
+    site, text = F.coalesce(site, F.lit("")).alias("site"), F.col(f"`{text_col}`").alias("text")
+    often = materialize(boilerplate_lines(docs.select(site, text), ratio, min_pages), f"{run_dir(docs.sparkSession, 'site-lines')}/often")
+    n_lines = often.agg(F.sum(F.size("lines"))).first()[0] or 0
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), site, F.xxhash64(text).alias("spread"))
+    # Few lines are sent to every task; otherwise the pages of a site are dealt to several tasks.
+    joined = join_terms(keyed, often, "site", "spread", "left", stored=True,
+                        broadcast_terms=often.count() if n_lines <= BROADCAST_LINES else 0)
+    joined = joined.withColumn("text", F.col(f"row.`{text_col}`")).withColumn("all", F.split("text", "\n"))
     kept = F.filter("all", lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line))) | (F.trim(line) == ""))
     joined = joined.withColumn("kept", F.when(F.col("lines").isNotNull(), kept).otherwise(F.col("all")))
     text = F.when(F.size("kept") == F.size("all"), F.col("text")).otherwise(F.array_join("kept", "\n"))

@@ -113,8 +113,8 @@ def judge_fertility(docs: DataFrame, vocabulary: bytes, width: float = 4.0, lang
     bands = fertility_bands(measured.select(F.col(lang_col).alias("lang"), "fertility.*"))
     names = [c for c in measured.columns if c != "fertility"]
     joined = measured.select(F.struct(*names).alias("row"), "fertility", F.coalesce(lang_col, F.lit("")).alias("lang")).join(
-        bands.select(F.col("lang").alias("band"), F.struct(*LEAST_SPREAD).alias("bands")), F.col("lang") == F.col("band"),
-        "left")
+        F.broadcast(bands.select(F.col("lang").alias("band"), F.struct(*LEAST_SPREAD).alias("bands"))),  # one row for each language
+        F.col("lang") == F.col("band"), "left")
     reach = width * F.sqrt(1 + 400 / F.greatest(F.col("fertility.n_tokens"), F.lit(1)))
     outside = ((_distance("token_entropy", True) > reach) | (_distance("byte_share", False) > reach)
                | (_distance("chars_per_token", True) > 2 * reach) | (_distance("chars_per_token", False) > 2 * reach))

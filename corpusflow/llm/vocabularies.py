@@ -16,7 +16,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000  # about 200 MB
+CACHED_WORDS = 1_000_000  # whose number of tokens a process keeps, about 200 MB
+CACHED_IDS = 300_000      # words whose token ids a process keeps; idle processes hold on to them
+CACHED_PARTS = 500_000    # the same for parts of words, which are shorter
 
 _LOADED: dict[str, object] = {}
 
@@ -61,7 +63,7 @@ class WordTable(dict):
 
     def learn(self, documents: list[list[bytes]]) -> None:
         """Encode the words of some documents that are not in the table yet."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_IDS:
             self.clear()
         new = [word for word in set().union(*documents) if word not in self]
         if new:
@@ -121,7 +123,7 @@ class PartTable(dict):
         """The token ids of a whole text, equal to the tokenizer's own encoding of it without added special tokens."""
         if not self.parted:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) > CACHED_WORDS // 2:
+        if len(self) > CACHED_PARTS:
             self.clear()
         if "<|" in text or not LATIN.fullmatch(text):
             return b"".join([self.get(part) or self.learn(part) for part in BLANK.split(text)])

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from corpusflow.llm import collocations, importance, token_store
+from corpusflow.llm import collocations, importance, line_frequency, token_store
 from corpusflow.llm.hashing import shift_crcs
 from corpusflow.llm.vocabularies import bpe, part_table, vocabulary_file
 from tests.llm.conftest import prose
@@ -159,3 +159,26 @@ def test_token_store(spark, odd_docs, tmp_path):
     assert {tuple(row) for row in read.collect()} == {(place, ids[place]) for place, in asked if 0 <= place < start}
     token_store.write_token_store(odd_docs.limit(0), vocabulary, folder + "-empty")
     assert token_store.stored_documents(spark, folder + "-empty").count() == 0
+
+
+# -- boilerplate lines of large sites -------------------------------------------------
+
+def test_many_boilerplate_lines_give_the_same_pages(spark, monkeypatch):
+    pick = random.Random(6)
+    pages = [(i, "big" if i % 3 else f"s{i % 5}", "\n".join(pick.choice(["home", " menu ", f"own {i}", "", "legal"]) for _ in range(6)))
+             for i in range(300)] + [(900, None, None), (901, "big", "")]
+    table = spark.createDataFrame(pages, "page_id long, site string, text string")
+    few = line_frequency.drop_boilerplate_lines(table, table.site).collect()
+    monkeypatch.setattr(line_frequency, "BROADCAST_LINES", 0)
+    many = line_frequency.drop_boilerplate_lines(table, table.site).collect()
+    assert Counter(few) == Counter(many) and len(few) == len(pages)
+    shares = defaultdict(Counter)
+    for _, site, text in pages:
+        shares[site].update({line.strip() for line in (text or "").split("\n") if line.strip()})
+    sizes = Counter(site for _, site, _ in pages)
+    for page in few:
+        text = dict((i, t) for i, _, t in pages)[page.page_id]
+        kept = None if text is None else "\n".join(
+            line for line in text.split("\n") if not line.strip()
+            or not (shares[page.site][line.strip()] > 0.1 * sizes[page.site] and shares[page.site][line.strip()] >= 5))
+        assert page.text == kept
