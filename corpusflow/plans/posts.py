@@ -40,15 +40,15 @@ def ingest_posts(spark: SparkSession, tables: str, out_dir: str | None = None) -
 
 
 def ingest_post_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest a folder tree of raw newsgroup files (``<newsgroup>/<file>``) into
-    the UTF-8 text table; the group comes from the folder name.
+    """Ingest a folder tree of raw newsgroup files (``<newsgroup>/<post_id>``) into the UTF-8 text table.
 
-    Spark's binary file source does not list zero-byte files, so empty files
-    are only kept when ingesting the posts table (:func:`ingest_posts`).
+    The group comes from the folder and the id from the file's name (null if
+    that is no number); empty files are kept.
     """
     out_dir = out_dir or run_dir(spark, "post_files")
     files = read_doc_files(spark, folder).withColumnRenamed("group", "newsgroup")
-    return materialize(files.select("newsgroup", "file_name", "text", "n_bytes"), f"{out_dir}/posts_text")
+    return materialize(files.select(F.col("file_name").try_cast("long").alias("post_id"), "newsgroup", "file_name", "text", "n_bytes"),
+                       f"{out_dir}/posts_text")
 
 
 def newsgroup_post_stats(spark: SparkSession, tables: str) -> DataFrame:

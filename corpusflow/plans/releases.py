@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 from corpusflow.operators import annotations as an
 from corpusflow.operators import extract as ex
 from corpusflow.session import run_dir
+from corpusflow.sources.files import path_value, read_doc_lines
 from corpusflow.sources.tables import SCHEMAS, read_table
 
 ANNOTATION_COLUMNS = ["release_id", "file_name", "line", "entities", "events"]
 
 
+def read_release_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line, text) of press releases from a folder of text files with one release per line.
+
+    Lines are numbered from 0 in each file, however it is split for reading;
+    empty lines count and stay, with an empty text.
+    """
+    name = F.url_decode(F.replace(F.element_at(F.split("file", "/"), -1), F.lit("+"), F.lit("%2B")))  # paths come as URIs
+    return read_doc_lines(spark, folder).select(path_value(name).alias("file_name"), F.col("line").cast("long").alias("line"), "text")
+
+
 def unique_annotations(spark: SparkSession, tables: str) -> DataFrame:
     """One annotation row per release_id."""
     return read_table(spark, tables, "release_annotations").dropDuplicates(["release_id"])

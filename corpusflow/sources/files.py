@@ -13,7 +13,12 @@ split) are summed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import groupby
+from uuid import uuid4
+
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,16 +68,58 @@ def write_doc_lines(df: DataFrame, text_col: str, path: str, order_col: str | No
     out.select("value").write.text(path)
 
 
+def path_name(value: Column | str) -> Column:
+    """``value`` as the name of a file or folder, whatever characters it holds.
+
+    Characters with a meaning in paths are percent-encoded, a leading dot or underscore too, since readers
+    pass over such files.  An empty value becomes ``=``.
+    """
+    name = F.replace(F.replace(F.url_encode(value), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    name = F.regexp_replace(F.regexp_replace(name, r"^\.", "%2E"), "^_", "%5F")
+    return F.when(name == "", "=").otherwise(name)
+
+
+def path_value(name: Column | str) -> Column:
+    """The value that ``path_name`` wrote as ``name``; a name that is no percent-encoded text stays as it is."""
+    name = F.col(name) if isinstance(name, str) else name
+    return F.when(name == "=", "").otherwise(F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name))
+
+
+def write_files(pieces: DataFrame, folder: str, order_cols: list[str] | None = None) -> None:
+    """Write one file for each ``path`` (relative to ``folder``), which holds its rows' ``content`` bytes one after the other.
+
+    A file is written as its rows stream by, under a hidden name until it is complete, so large files need no
+    memory and a task that is run again leaves no half of one.  Works on all storage that pyarrow reaches.
+    """
+    def write(rows: Iterator[Row]) -> None:
+        storage, base = fs.FileSystem.from_uri(folder)
+        for path, parts in groupby(rows, key=lambda row: row["path"]):
+            parent, _, name = f"{base}/{path}".rpartition("/")
+            storage.create_dir(parent, recursive=True)
+            hidden = f"{parent}/.{uuid4().hex}"
+            with storage.open_output_stream(hidden, compression=None) as out:
+                for row in parts:
+                    out.write(row["content"])
+            storage.move(hidden, f"{parent}/{name}")
+    order = order_cols or []
+    pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "content").foreachPartition(write)
+
+
 def read_doc_files(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """(group, file_name, text, n_bytes): every file under ``folder``, decoded.
+    """(group, file_name, text, n_bytes): every file in the folders of ``folder``, decoded, empty files included.
 
-    ``group`` is the name of the folder holding the file.  Spark's binary file
-    source does not list zero-byte files, so empty files do not appear.
+    ``group`` is the name of the folder holding the file; percent-encoded names
+    are decoded.  Spark's ``binaryFile`` source passes over empty files, so the
+    files come from ``SparkContext.binaryFiles``, which reads many small ones in one task.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-             .select("path", "content"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
+        found = spark.sparkContext.binaryFiles(f"{folder}/*", spark.sparkContext.defaultParallelism)
+    else:
+        found = spark.sparkContext.emptyRDD()
+    files = spark.createDataFrame(found, "path string, content binary")
     parts = F.split("path", "/")
-    return files.select(F.element_at(parts, -2).alias("group"), F.element_at(parts, -1).alias("file_name"),
+    return files.select(path_value(F.element_at(parts, -2)).alias("group"), path_value(F.element_at(parts, -1)).alias("file_name"),
                         F.decode("content", encoding).alias("text"), F.length("content").cast("int").alias("n_bytes"))
 
 
@@ -81,6 +128,28 @@ def read_annotations(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).json(path)
 
 
+def _detector_names(kind: T.DataType) -> T.DataType:
+    """The same type with field names as detectors write them: ``begin_offset`` is ``BeginOffset``."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_detector_names(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name.title().replace("_", ""), _detector_names(f.dataType)) for f in kind])
+    return kind
+
+
+def write_detector_records(df: DataFrame, path: str) -> None:
+    """One JSON object on a line for each row, with the detectors' field names at every depth."""
+    named = _detector_names(df.schema)
+    df.select(*[F.col(f.name).cast(new.dataType).alias(new.name) for f, new in zip(df.schema, named)]).write.json(path)
+
+
+def read_detector_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON lines with the detectors' field names, as rows of ``schema``; absent fields are null."""
+    named = _detector_names(schema)
+    return read_annotations(spark, path, named).select(*[
+        F.col(new.name).cast(f.dataType).alias(f.name) for f, new in zip(schema, named)])
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """CSV without index; quotes inside fields are doubled."""
     (df.write.option("header", header).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
@@ -131,17 +200,20 @@ def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """(word_id, word, vector) from a text file whose first line is a header
     (count and dimension) and whose other lines are a word and its floats,
     most frequent word first; ``word_id`` is the 0-based rank."""
-    lines = read_doc_lines(spark, path, strip=True).where(F.col("line") > 0)
+    lines = read_doc_lines(spark, path, strip=False).where(F.col("line") > 0)
     parts = F.split("text", " ")
     return lines.select((F.col("line") - 1).alias("word_id"), F.get(parts, 0).alias("word"),
                         F.transform(F.slice(parts, 2, 1 << 20), lambda x: x.cast("float")).alias("vector"))
 
 
 def write_word_vectors(df: DataFrame, path: str) -> None:
-    """Write (word_id, word, vector) in the word-vector text format, one file."""
-    dim = df.select(F.max(F.size("vector"))).first()[0] or 0
-    n = df.count()
-    header = df.sparkSession.createDataFrame([(-1, f"{n} {dim}")], "word_id long, value string")
+    """Write (word_id, word, vector) in the word-vector text format, one file.
+
+    The format separates values by white space, so words that are null, empty or hold any are left out.
+    """
+    df = df.where((F.col("word") != "") & ~F.col("word").rlike(f"(?U){tx.WS}"))
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("dim")).first()
+    header = df.sparkSession.createDataFrame([(None, f"{found['n']} {found['dim']}")], "word_id long, value string")
     body = df.select("word_id", F.concat_ws(" ", "word", F.array_join(
         F.transform("vector", lambda x: x.cast("string")), " ")).alias("value"))
-    header.unionByName(body).repartition(1).sortWithinPartitions("word_id").select("value").write.text(path)
+    header.unionByName(body).repartition(1).sortWithinPartitions(F.asc_nulls_first("word_id")).select("value").write.text(path)

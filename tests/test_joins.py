@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators import joins
+from corpusflow.operators.components import connected_components
 from corpusflow.plans import plots
 
 
@@ -38,3 +39,9 @@ def test_jobs_do_not_depend_on_the_way(spark, odd, monkeypatch, job):
     small = rows()
     monkeypatch.setattr(joins, "BROADCAST_TERMS", 0)
     assert rows() == small
+
+
+def test_connected_components(spark):
+    edges = [(i, i + 1) for i in range(30)] + [(50, 40), (40, 45), (7, 7), (None, 3)]
+    found = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert found == {i: 0 for i in range(31)} | {40: 40, 45: 40, 50: 40}
