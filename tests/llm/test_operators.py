@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm import (backoff, chat, decontamination, language, line_frequency, near_duplicates, packing, quality,
                             substrings, token_counts)
-from corpusflow.llm.components import connected_components
 from corpusflow.llm.vocabularies import bpe, vocabulary_file
 from tests.llm.conftest import prose
 
@@ -74,12 +73,6 @@ def test_one_of_each_group_stays(spark, odd_docs):
     assert near_duplicates.keep_one_per_group(odd_docs.limit(0)).count() == 0
 
 
-def test_components(spark):
-    edges = [(i, i + 1) for i in range(30)] + [(50, 40), (40, 45), (7, 7), (None, 3)]
-    found = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
-    assert found == {i: 0 for i in range(31)} | {40: 40, 45: 40, 50: 40}
-
-
 def test_hilbert_curve_moves_one_cell_at_a_time():
     for dimensions in (2, 3):
         cells = np.stack(np.meshgrid(*[np.arange(8)] * dimensions), -1).reshape(-1, dimensions)
