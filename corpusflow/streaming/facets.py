@@ -7,20 +7,22 @@ are read as one stream.  Each micro-batch:
    delivery counts once) and stores them under ``batch=<id>``;
 2. finds the films that this batch completes (plot, film row and both
    annotations present) and that no earlier batch counted;
-3. adds their distinct facet values to the stored counts, writing the counts
-   as version ``v=<id>``, and rewrites the top-25 ranking as ``v=<id>``.
+3. adds the numbers of their facet values to a table of sums.
 
-Every write is keyed by the micro-batch id and reads only earlier batches,
-so a micro-batch replayed after a failure rewrites the same rows.
+A batch writes only the annotations it brings and the counts it changes; the
+table merges its parts as they grow, and the ranking is made when it is read.
+Every write is keyed by the micro-batch id and reads only earlier batches, so
+a micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpusflow.plans import search as sr
-from corpusflow.sources.keyed import table_exists
+from corpusflow.sources.keyed import SummedTable, table_exists
 from corpusflow.sources.tables import read_stream_table, read_table
 
 ANNOTATION_SCHEMA = "movie_id bigint, kind string, keyphrases array<string>, persons array<string>, " \
@@ -28,8 +30,8 @@ ANNOTATION_SCHEMA = "movie_id bigint, kind string, keyphrases array<string>, per
 
 
 COUNTED_SCHEMA = "movie_id bigint, batch int"
-COUNTS_SCHEMA = "facet string, text string, n_docs bigint, v int"
-RANKED_SCHEMA = "facet string, rank int, text string, n_docs bigint, v int"
+COUNTS_SCHEMA = T.StructType([T.StructField("facet", T.StringType()), T.StructField("text", T.StringType()),
+                              T.StructField("n_docs", T.LongType())])
 
 
 def _stored(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -49,20 +51,18 @@ def _as_annotations(phrases: DataFrame, entities: DataFrame) -> DataFrame:
     return p.unionByName(e)
 
 
-def _latest_version(stored: DataFrame, before: int) -> int | None:
-    return stored.where(F.col("v") < before).agg(F.max("v")).first()[0]
+def _counts(spark: SparkSession, state: str) -> SummedTable:
+    return SummedTable(spark, f"{state}/counts", COUNTS_SCHEMA, "n_docs")
 
 
 def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entities_dir: str, state: str,
-                     checkpoint: str, k: int = 25, max_files: int | None = None) -> None:
+                     checkpoint: str, max_files: int | None = None) -> None:
     """Process every annotation file now in the two folders and stop (restartable)."""
-    plots = (read_table(spark, tables, "plots").where(F.col("plot").isNotNull())
-             .dropDuplicates(["movie_id"]).select("movie_id", "plot"))
-    films = read_table(spark, tables, "films").select("movie_id", "name")
+    plots = read_table(spark, tables, "plots").where(F.col("plot").isNotNull()).select("movie_id")
+    films = read_table(spark, tables, "films").select("movie_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ann_root, counted_root = f"{state}/annotations", f"{state}/counted"
-        counts_root, ranked_root = f"{state}/counts", f"{state}/ranked"
         fresh = batch.dropDuplicates(["movie_id", "kind"])
         annotated = f"{ANNOTATION_SCHEMA}, batch int"
         stored = _stored(spark, ann_root, annotated).where(F.col("batch") < batch_id).drop("batch")
@@ -77,20 +77,11 @@ def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entitie
         mine = every.join(touched, "movie_id", "left_semi")
         ph = mine.where(F.col("kind") == "phrases").select("movie_id", "keyphrases")
         en = mine.where(F.col("kind") == "entities").select("movie_id", *[n for n, _ in sr.ENTITY_FACETS])
-        docs = ph.join(en, "movie_id").join(plots, "movie_id").join(films, "movie_id").select(*sr.DOC_COLUMNS)
-        docs.select("movie_id").withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+        docs = (ph.join(en, "movie_id").join(plots, "movie_id", "left_semi").join(films, "movie_id", "left_semi")
+                .withColumn("batch", F.lit(batch_id)))
+        docs.select("movie_id", "batch").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(counted_root)
-        delta = sr.facet_counts(docs)
-        before = _stored(spark, counts_root, COUNTS_SCHEMA)
-        base_v = _latest_version(before, batch_id)
-        if base_v is not None:
-            base = before.where(F.col("v") == base_v).drop("v")
-            delta = base.unionByName(delta).groupBy("facet", "text").agg(F.sum("n_docs").alias("n_docs"))
-        delta.withColumn("v", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(counts_root)
-        counts = _stored(spark, counts_root, COUNTS_SCHEMA).where(F.col("v") == batch_id).drop("v")
-        sr.rank_facets(counts, k).withColumn("v", F.lit(batch_id)).coalesce(1).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(ranked_root)
+        _counts(spark, state).upsert(sr.facet_counts(docs), f"batch {batch_id}")
 
     phrases = read_stream_table(spark, phrases_dir, "plot_phrases", max_files)
     entities = read_stream_table(spark, entities_dir, "plot_entities", max_files)
@@ -99,7 +90,6 @@ def run_facet_stream(spark: SparkSession, tables: str, phrases_dir: str, entitie
     query.awaitTermination()
 
 
-def current_ranking(spark: SparkSession, state: str) -> DataFrame:
-    """The latest ranked facet table (facet, rank, text, n_docs)."""
-    ranked = _stored(spark, f"{state}/ranked", RANKED_SCHEMA)
-    return ranked.where(F.col("v") == _latest_version(ranked, 1 << 30)).select("facet", "rank", "text", "n_docs")
+def current_ranking(spark: SparkSession, state: str, k: int = 25) -> DataFrame:
+    """(facet, rank, text, n_docs): the ``k`` values of each facet that most films have by now."""
+    return sr.rank_facets(_counts(spark, state).read(), k)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.plans.review_history import month_batch, review_table, stage_months, version_report
 from corpusflow.plans.reviews import ingest_reviews
-from corpusflow.sources.keyed import KeyedTable
+from corpusflow.sources.keyed import KeyedTable, SummedTable
 
 
 def rows(df):
@@ -64,6 +64,19 @@ def test_small_batches_do_not_rewrite_the_table(spark, table):
     assert [run.n_rows for run in last.runs] == [1000, 1] and last.runs[0].path == first
 
 
+def test_sums_add_up_once_for_each_batch(spark, tmp_path):
+    schema = spark.createDataFrame([], "facet string, text string, n long").schema
+    table = SummedTable(spark, str(tmp_path / "sums"), schema, "n")
+    batches = [[("a", f"t{i}", 1) for i in range(200)], [("a", "t1", 2), ("b", "t1", 5), (None, None, 1)], [], [("a", "t1", -1), (None, None, 3)]]
+    for number, batch in enumerate(batches):
+        for _ in range(2):  # the second time as if a stream had lost its progress
+            table.upsert(spark.createDataFrame(batch, schema), f"batch {number}")
+    sums = {(row.facet, row.text): row.n for row in table.read().collect()}
+    assert sums == {("a", f"t{i}"): 1 for i in range(200)} | {("a", "t1"): 2, ("b", "t1"): 5, (None, None): 4}
+    last = table.versions().orderBy(F.desc("version")).first()
+    assert last.runs[0].path == table.versions().where("version = 1").first().runs[0].path and last.runs[0].n_rows == 200
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_monthly_versions_end_as_the_whole_ingest(spark, request, tmp_path, folder):
     tables, arrived = request.getfixturevalue(folder), str(tmp_path / "arrived")
