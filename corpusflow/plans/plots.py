@@ -15,8 +15,10 @@ from corpusflow.functions import text as tx
 from corpusflow.functions.wordlists import ENGLISH_STOP_WORDS
 from corpusflow.operators import extract as ex
 from corpusflow.operators import lemmas, profile, vocabulary as vb
+from corpusflow.operators.joins import join_terms
 from corpusflow.operators.ranking import sequential_index, top_k, top_k_per_group
-from corpusflow.session import run_dir
+from corpusflow.operators.similarity import most_similar_rows
+from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import read_table
 
 
@@ -186,6 +188,18 @@ def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return vb.tfidf_weights(bow, idf, "movie_id").select("movie_id", "term_id", "weight")
 
 
+def similar_films(spark: SparkSession, tables: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """(movie_id, rank, similar_id, similar_name, similarity): the ``k`` films with the most similar plots, by TF-IDF weights.
+
+    The table is written too.  Films without a word in their plot have no rows; names are null for films without metadata.
+    """
+    found = most_similar_rows(tfidf_vectors(spark, tables), "movie_id", "term_id", "weight", k)
+    names = read_table(spark, tables, "films").select(F.col("movie_id").alias("neighbour_id"), F.col("name").alias("similar_name"))
+    return materialize(join_terms(found, names, "neighbour_id", "id", "left", stored=True).select(
+        F.col("id").alias("movie_id"), "rank", F.col("neighbour_id").alias("similar_id"), "similar_name", "similarity"),
+        f"{out_dir or run_dir(spark, 'similar_films')}/films")
+
+
 def transform_unseen(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """TF-IDF of held-out plots with a vocabulary and idf frozen on training plots.
 
