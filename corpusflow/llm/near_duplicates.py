@@ -154,18 +154,13 @@ class _Choice:
 
 def _similar(near, far, size: np.ndarray, sketch: np.ndarray, columns: np.ndarray, percent: int) -> np.ndarray:
     """(near, far, alike) for the pairs of positions that can reach the threshold."""
-    threshold = percent / 100
-    # For sets too large for the sketch: 3.5 standard errors below the threshold, so that
-    # estimates rarely hide a true pair.
-    least = threshold - 3.5 * (threshold * (1 - threshold) / COLUMNS) ** 0.5
-    fits = np.minimum(size[near], size[far]) >= threshold * np.maximum(size[near], size[far])
+    fits = 100 * np.minimum(size[near], size[far]) >= percent * np.maximum(size[near], size[far])
     near, far = near[fits], far[fits]
     unshared = np.bitwise_count(sketch[near] ^ sketch[far]).sum(axis=1, dtype=np.int64)
     both = size[near] + size[far]
     fits = (100 + percent) * unshared <= (100 - percent) * both
-    near, far, both = near[fits], far[fits], both[fits]
-    alike = (columns[near] == columns[far]).mean(axis=1)
-    return np.stack([near, far, alike])[:, (alike >= least) | (both <= 2 * PARITY_BITS)]
+    near, far = near[fits], far[fits]
+    return np.stack([near, far, (columns[near] == columns[far]).mean(axis=1)])
 
 
 def _neighbours(percent: int, partners: int):
@@ -248,10 +243,10 @@ def _with_groups(sets: DataFrame, labels: DataFrame | None, tested: DataFrame |
     return sets.join(labels, "name", "left").join(no, "name", "left").withColumn("label", F.coalesce("label", "name"))
 
 
-def _full_sets(sets: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _full_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(name, n_shingles, shingles) for the sets in ``pairs``."""
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
-    return (sets.join(ends, "name", "left_semi").join(texts, "text_key")
+    return (texts.join(ends, "name", "left_semi")
             .select("name", "n_shingles", F.pandas_udf(_shingles, "binary")("text").alias("shingles")))
 
 
@@ -284,6 +279,9 @@ def _set_links(sets: DataFrame, texts: DataFrame, percent: int, folder: str) ->
     near = materialize(sets.join(crowded, "name", "left_semi"), f"{folder}/crowded")
     regions = materialize(alone.join(shared.where(F.col("count") > REACH + 1), "key"), f"{folder}/regions")
     everyone = near
+    # Only these texts are looked at again, so the whole collection is shuffled once.
+    texts = materialize(near.select("name", "n_shingles", "text_key").join(texts, "text_key").select("name", "n_shingles", "text"),
+                        f"{folder}/texts")
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     labels, tested, full, turn = None, None, None, 0
     while True:
@@ -300,7 +298,7 @@ def _set_links(sets: DataFrame, texts: DataFrame, percent: int, folder: str) ->
             # Sets without a candidate among their neighbours can only have one in a crowded region.
             ends = pairs.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
             near = materialize(near.join(ends, "name", "left_semi"), f"{folder}/near")
-            full = materialize(_full_sets(near, pairs, texts), f"{folder}/sets")
+            full = materialize(_full_sets(pairs, texts), f"{folder}/sets")
         result = materialize(_confirmed(pairs, full, percent), f"{folder}/tested-{turn}")
         tested = result if tested is None else tested.union(result)
         labels = _components(tested)
@@ -316,7 +314,7 @@ def _set_links(sets: DataFrame, texts: DataFrame, percent: int, folder: str) ->
                             f"{folder}/crowd-pairs-{turn}")
         if pairs.isEmpty():
             return labels
-        full = materialize(_full_sets(everyone, pairs, texts), f"{folder}/crowd-sets-{turn}")
+        full = materialize(_full_sets(pairs, texts), f"{folder}/crowd-sets-{turn}")
         result = materialize(_confirmed(pairs, full, percent), f"{folder}/crowd-tested-{turn}")
         tested = result if tested is None else tested.union(result)
         labels = _components(tested)
