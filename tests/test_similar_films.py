@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -44,3 +45,11 @@ def test_given_plots(spark, request, folder):
         assert abs(found[key].similarity - score) < 2e-9 and found[key].similar_name == names.get(found[key].similar_id)
     same = sum(found[key].similar_id == b for key, (b, _) in wanted.items())
     assert same >= 0.999 * len(wanted)  # sums in another order can round apart
+
+
+def test_blocks_meet_without_a_shuffle(spark):
+    df = spark.createDataFrame([(i, t, 0.5) for i in range(40) for t in range(i % 4, i % 4 + 3)], "id long, term int, weight double")
+    plan = most_similar_rows(df, "id", "term", "weight", 4, 10)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert moved and not any("units" in columns for columns in moved)
