@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,19 +107,50 @@ def write_files(pieces: DataFrame, folder: str, order_cols: list[str] | None = N
     pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "content").foreachPartition(write)
 
 
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The paths of the files in each folder, hidden ones left out."""
+    for batch in batches:
+        for folder in batch.column("folder").to_pylist():
+            storage, base = fs.FileSystem.from_uri(folder)
+            found = storage.get_file_info(fs.FileSelector(base))
+            yield pa.RecordBatch.from_arrays([pa.array([file.path for file in found if file.is_file and file.base_name[0] not in "._"],
+                                                       pa.string())], ["path"])
+
+
+def _read_files(folder: str):
+    """Task that reads whole files on the storage of ``folder``, some 16 MB at once."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, _ = fs.FileSystem.from_uri(folder)
+        paths, contents, size = [], [], 0
+        for path in (path for batch in batches for path in batch.column("path").to_pylist()):
+            with storage.open_input_stream(path, compression=None) as file:
+                contents.append(file.read())
+            paths.append(path)
+            size += len(contents[-1])
+            if size >= 16_000_000 or len(paths) >= 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(contents, pa.binary())], ["path", "content"])
+                paths, contents, size = [], [], 0
+        if paths:
+            yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(contents, pa.binary())], ["path", "content"])
+    return task
+
+
 def read_doc_files(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """(group, file_name, text, n_bytes): every file in the folders of ``folder``, decoded, empty files included.
 
     ``group`` is the name of the folder holding the file; percent-encoded names
-    are decoded.  Spark's ``binaryFile`` source passes over empty files, so the
-    files come from ``SparkContext.binaryFiles``, which reads many small ones in one task.
+    are decoded.  Spark's ``binaryFile`` source passes over empty files, and
+    ``SparkContext.binaryFiles`` looks at every file on the driver first.  So here tasks
+    list the folders, and the files are dealt to tasks that read many each.
+    Works on all storage that pyarrow reaches.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*")
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
-        found = spark.sparkContext.binaryFiles(f"{folder}/*", spark.sparkContext.defaultParallelism)
-    else:
-        found = spark.sparkContext.emptyRDD()
-    files = spark.createDataFrame(found, "path string, content binary")
+    storage, base = fs.FileSystem.from_uri(folder)
+    groups = [(f"{folder}/{quote(entry.base_name)}" if "://" in folder else f"{folder}/{entry.base_name}",)
+              for entry in storage.get_file_info(fs.FileSelector(base, allow_not_found=True))
+              if not entry.is_file and entry.base_name[0] not in "._"]
+    listed = spark.createDataFrame(groups, "folder string").repartition(len(groups) or 1).mapInArrow(_list_files, "path string")
+    files = (listed.repartition(4 * spark.sparkContext.defaultParallelism)
+             .mapInArrow(_read_files(folder), "path string, content binary"))
     parts = F.split("path", "/")
     return files.select(path_value(F.element_at(parts, -2)).alias("group"), path_value(F.element_at(parts, -1)).alias("file_name"),
                         F.decode("content", encoding).alias("text"), F.length("content").cast("int").alias("n_bytes"))

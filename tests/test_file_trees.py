@@ -38,6 +38,15 @@ def test_empty_tree(spark, tmp_path):
     assert ingest_post_files(spark, str(tmp_path / "none"), str(tmp_path / "out")).count() == 0
 
 
+def test_driver_does_not_look_at_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "binaryFiles", None)  # lists all files on the driver, one by one
+    for name in ("1", "2", ".hidden", "_hidden"):
+        (tmp_path / "a group").mkdir(exist_ok=True)
+        (tmp_path / "a group" / name).write_bytes(name.encode())
+    got = files.read_doc_files(spark, f"file://{tmp_path}").collect()
+    assert sorted(map(tuple, got)) == [("a group", "1", "1", 1), ("a group", "2", "2", 1)]
+
+
 def test_given_posts_come_back(spark, odd, tmp_path):
     posts = read_table(spark, odd, "posts")
     path = F.concat_ws("/", files.path_name("newsgroup"), "post_id")
