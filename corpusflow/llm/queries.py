@@ -58,10 +58,10 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     The run starts with an empty cache; pass a folder to ``cached_token_counts``
     to keep counts from run to run.
     """
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    counted = cached_token_counts(docs, vocabulary_file("byte_bpe_50k.json"))
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    counted = cached_token_counts(docs, vocabulary_file("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:

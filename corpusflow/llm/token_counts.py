@@ -2,8 +2,9 @@
 
 Counts are stored under the digest of the content and the digest of the
 tokenizer file, so a changed text or another tokenizer never meets an old
-count.  Only distinct contents without a stored count are encoded, and their
-counts are appended for the next run.
+count.  Only contents without a stored count are encoded, and their counts are
+appended for the next run.  Texts are encoded where they are read; only their
+digests and counts are shuffled.
 """
 
 from __future__ import annotations
@@ -54,8 +55,9 @@ def cached_token_counts(docs: DataFrame, vocabulary: bytes, cache: str | None =
     stored = (spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer_digest") == version)
               .select("content_digest", "n_tokens").dropDuplicates(["content_digest"]))
     content = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    misses = (docs.select(F.sha2(content, 256).alias("content_digest"), content.alias("text"))
-              .join(stored, "content_digest", "left_anti").dropDuplicates(["content_digest"]))
+    misses = docs.select(F.sha2(content, 256).alias("content_digest"), content.alias("text"))
+    if not stored.isEmpty():
+        misses = misses.join(stored, "content_digest", "left_anti")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -63,7 +65,7 @@ def cached_token_counts(docs: DataFrame, vocabulary: bytes, cache: str | None =
             yield pd.DataFrame({"content_digest": batch["content_digest"], "tokenizer_digest": version,
                                 "n_tokens": counts})
 
-    misses.mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    misses.mapInPandas(encode, CACHE_SCHEMA).dropDuplicates(["content_digest"]).write.mode("append").parquet(cache)
     counts = (spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer_digest") == version)
               .dropDuplicates(["content_digest"]).select(F.col("content_digest").alias("_digest"), "n_tokens"))
     return (docs.drop("n_tokens").withColumn("_content", F.sha2(content, 256))

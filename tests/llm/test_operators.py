@@ -122,6 +122,15 @@ def test_token_counts_equal_the_tokenizer_and_are_cached(spark, odd_docs, tmp_pa
     assert spark.read.parquet(cache).count() == stored
 
 
+def test_token_counts_shuffle_no_texts(spark, odd_docs, monkeypatch):
+    encoded = []
+    write = type(odd_docs).mapInPandas
+    monkeypatch.setattr(type(odd_docs), "mapInPandas", lambda df, *given: encoded.append(df) or write(df, *given))
+    counted = token_counts.cached_token_counts(odd_docs, vocabulary_file("byte_bpe_50k.json"))
+    assert counted.count() == 45
+    assert len(encoded) == 1 and "Exchange" not in encoded[0]._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("length", [8, 40])
 def test_repeated_strings_match_brute_force(spark, length):
     pick = random.Random(length)
