@@ -87,7 +87,7 @@ def topic_run(spark: SparkSession, tables: str) -> TopicRun:
 def current_vectors(spark: SparkSession, tables: str, run: TopicRun, min_known: int = 25) -> DataFrame:
     """(post_id, split, features) of the posts as they are now, counted against the run's frozen vocabulary.
 
-    As when the model was fitted, posts with ``min_known`` or fewer known tokens are left out.
+    Posts with ``min_known`` or fewer known tokens are left out; by default as when the model was fitted.
     """
     words = ps.post_tokens_before_lemmas(spark, tables)
     tokens = lemmas.map_tokens(words, "post_id", spark.read.parquet(f"{run.path}/lemma_map"), stored=True)
@@ -163,7 +163,7 @@ def pivot_doc_topics(spark: SparkSession, tables: str, post_ids: list[int] | Non
     By default the chosen posts are the ``n_default`` posts with the smallest ids.  The pivot values are given, so the column set is bounded.
     """
     run = topic_run(spark, tables)
-    shares = doc_topics(run.model, current_vectors(spark, tables, run))
+    shares = doc_topics(run.model, current_vectors(spark, tables, run, min_known=0))
     if post_ids is None:
         post_ids = [r["post_id"] for r in shares.select("post_id").distinct().orderBy("post_id")
                     .limit(n_default).collect()]
@@ -176,7 +176,7 @@ def pivot_doc_topics(spark: SparkSession, tables: str, post_ids: list[int] | Non
 
 
 def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None = None) -> DataFrame:
-    """(post_id, topic, topic_name, weight): each post's mixture by topic name.
+    """(post_id, topic, topic_name, weight): the mixture by topic name of each post with a known word.
 
     Names default to the topic's three top terms joined by '/'.
     """
@@ -187,7 +187,7 @@ def label_topics(spark: SparkSession, tables: str, names: dict[int, str] | None
     else:
         labels = (terms.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("s"))
                   .select("topic", F.array_join("s.term", "/").alias("topic_name")))
-    mix = tp.mixtures(run.model, current_vectors(spark, tables, run))
+    mix = tp.mixtures(run.model, current_vectors(spark, tables, run, min_known=0))
     long = mix.select("post_id", F.posexplode("topic_weights").alias("topic", "weight"))
     return (long.withColumn("topic", F.col("topic").cast("int"))
             .join(F.broadcast(labels), "topic", "left").select("post_id", "topic", "topic_name", "weight"))
