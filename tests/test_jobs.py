@@ -335,3 +335,16 @@ def test_facet_stream_takes_any_arrival_order(spark, sf001, tmp_path, order):
         run()
     found, wanted = current_ranking(spark, f"file://{tmp_path}/state"), facet_top_terms(spark, sf001)
     assert found.exceptAll(wanted.select(found.columns)).isEmpty() and found.count() == wanted.count()
+
+
+def test_training_rows_are_dealt_evenly(spark):
+    from pyspark.sql import functions as F
+    from corpusflow.plans import reviews
+    rows = spark.range(400, numPartitions=1).select(
+        F.when(F.col("id") < 360, "train").otherwise("test").alias("split"), (F.col("id") % 2).cast("int").alias("label"),
+        F.array(F.col("id").cast("double"), *[F.lit(0.0)] * 9).alias("features"))
+    dealt = reviews.training_rows(rows, rows_a_task=20)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 20 and max(n for _, n in sizes) <= 20
+    vectors = [r["fv"] for r in dealt.collect()]
+    assert sorted(v.toArray()[0] for v in vectors) == list(range(360)) and {len(v.indices) for v in vectors} == {0, 1}
