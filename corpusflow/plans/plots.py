@@ -21,6 +21,8 @@ from corpusflow.operators.similarity import most_similar_rows
 from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import read_table
 
+NGRAM_PLOTS_A_TASK = 2_000  # plots whose n-grams one task counts at once
+
 
 def unique_plots(spark: SparkSession, tables: str) -> DataFrame:
     """One row per movie_id (repeated rows are identical copies)."""
@@ -221,7 +223,9 @@ def transform_unseen(spark: SparkSession, tables: str, out_dir: str | None = Non
 def plot_ngram_counts(spark: SparkSession, tables: str, stop_words=ENGLISH_STOP_WORDS, max_df: float = 0.8,
                       max_features: int = 10000) -> DataFrame:
     """(movie_id, term_id, term, count) over 1- to 3-word terms, df-pruned and capped."""
-    words = unique_plots(spark, tables).select(
+    # A task holds the counts of all its plots' terms, many times the size of the texts, so it gets few plots.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-read_table(spark, tables, "plots").count() // NGRAM_PLOTS_A_TASK))
+    words = unique_plots(spark, tables).repartition(tasks, "movie_id").select(
         "movie_id", tx.drop_tokens(tx.vectorizer_tokens(tx.fill_missing("plot")), stop_words).alias("words"))
     docs = words.select("movie_id", tx.ngram_range("words", 1, 3).alias("tokens"))
     counts = vb.term_counts(docs, "movie_id")

@@ -348,3 +348,15 @@ def test_training_rows_are_dealt_evenly(spark):
     assert len(sizes) == 20 and max(n for _, n in sizes) <= 20
     vectors = [r["fv"] for r in dealt.collect()]
     assert sorted(v.toArray()[0] for v in vectors) == list(range(360)) and {len(v.indices) for v in vectors} == {0, 1}
+
+
+def test_few_plots_share_a_task_when_their_ngrams_are_counted(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from corpusflow.plans import plots
+    texts = F.concat_ws(" ", F.lit("castle"), F.concat(F.lit("river"), F.col("id") % 7), F.concat(F.lit("hero"), F.col("id")))
+    spark.range(200).select(F.col("id").alias("movie_id"), texts.alias("plot")).write.parquet(f"{tmp_path}/plots.parquet")
+    monkeypatch.setattr(plots, "NGRAM_PLOTS_A_TASK", 10)
+    counts = plots.plot_ngram_counts(spark, f"file://{tmp_path}", max_df=1.0)
+    shares = counts.groupBy(F.spark_partition_id()).agg(F.countDistinct("movie_id").alias("n")).collect()
+    assert sum(r["n"] for r in shares) == 200 and max(r["n"] for r in shares) < 40
+    assert counts.count() == 200 * 6
