@@ -1,18 +1,18 @@
-"""Topic model helpers: vectors for MLlib, top terms, softmax and quality scores.
+"""Topic model helpers: count vectors, top terms, softmax and quality scores.
 
-Models are MLlib LDA models.  Only bounded model state reaches the driver:
-the capped vocabulary (a few thousand terms) and the topic-term matrix
-(vocabulary x topics).
+Only bounded model state reaches the driver: the capped vocabulary (a few
+thousand terms) and the topic-term matrix (vocabulary x topics).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDAModel
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusflow.operators.lda import TopicModel, topic_mixtures
+
 
 def vectorizer(vocab_terms: list[str], input_col: str = "tokens", output_col: str = "features") -> CountVectorizerModel:
     """A frozen count vectoriser over ``vocab_terms`` (index = term_id)."""
@@ -42,24 +42,19 @@ def frozen_lemma_table(lemma_map: DataFrame, vocab: DataFrame) -> DataFrame:
     return known
 
 
-def top_terms(model: LDAModel, vocab: DataFrame, k: int = 10) -> DataFrame:
+def top_terms(model: TopicModel, vocab: DataFrame, k: int = 10) -> DataFrame:
     """(topic, rank, term, weight): the k most probable terms of each topic."""
-    described = model.describeTopics(k)
-    exploded = described.select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    return (exploded.select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
-                            F.col("tw.termIndices").cast("int").alias("term_id"),
-                            F.col("tw.termWeights").alias("weight"))
-            .join(F.broadcast(vocab.select("term_id", "term")), "term_id")
-            .select("topic", "rank", "term", "weight"))
-
-
-def topic_logits(spark: SparkSession, model: LDAModel, vocab_terms: list[str]) -> DataFrame:
+    shares = model.weights / model.weights.sum(1, keepdims=True)  # topics x vocabulary, bounded by the cap
+    rows = [(topic, rank, int(i), float(of_topic[i])) for topic, of_topic in enumerate(shares)
+            for rank, i in enumerate(np.argsort(-of_topic, kind="stable")[:k], 1)]
+    listed = vocab.sparkSession.createDataFrame(rows, "topic int, rank int, term_id int, weight double")
+    return listed.join(F.broadcast(vocab.select("term_id", "term")), "term_id").select("topic", "rank", "term", "weight")
+
+
+def topic_logits(spark: SparkSession, model: TopicModel, vocab_terms: list[str]) -> DataFrame:
     """(topic, term, logit): natural log of each term's unnormalised topic weight."""
-    matrix = model.topicsMatrix().toArray()  # vocabulary x topics, bounded by the cap
-    rows = [(int(t), vocab_terms[i], float(matrix[i, t])) for i in range(matrix.shape[0])
-            for t in range(matrix.shape[1])]
+    rows = [(topic, term, float(weight)) for topic, of_topic in enumerate(model.weights)  # bounded by the cap
+            for term, weight in zip(vocab_terms, of_topic)]
     df = spark.createDataFrame(rows, "topic int, term string, weight double")
     return df.select("topic", "term", F.log("weight").alias("logit"))
 
@@ -124,6 +119,6 @@ def coherence(terms: DataFrame, vectors: DataFrame) -> DataFrame:
     return _with_overall(per, "coherence")
 
 
-def mixtures(model: LDAModel, vectors: DataFrame, key: str = "post_id") -> DataFrame:
+def mixtures(model: TopicModel, vectors: DataFrame, key: str = "post_id") -> DataFrame:
     """(key, topic_weights) from a fitted model."""
-    return model.transform(vectors).select(key, vector_to_array("topicDistribution").alias("topic_weights"))
+    return topic_mixtures(model, vectors, key)

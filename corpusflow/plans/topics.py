@@ -1,7 +1,6 @@
 """Topic jobs on newsgroup posts: fit, validate, infer, inspect and score topics.
 
-The model is MLlib's online LDA over count vectors of the capped train
-vocabulary.  A fitted run stores everything needed to reuse the model in a
+The model is an online LDA over count vectors of the capped train vocabulary.  A fitted run stores everything needed to reuse the model in a
 later job or a stream: the model, the vocabulary and the small lemma map that
 matters for counting against that vocabulary.
 """
@@ -10,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +17,14 @@ from corpusflow import models
 from corpusflow.functions import text as tx
 from corpusflow.operators import lemmas
 from corpusflow.operators import topics as tp
+from corpusflow.operators.lda import TopicModel, deal_documents, fit_topics, log_perplexity
 from corpusflow.plans import posts as ps
 from corpusflow.session import materialize, run_dir
 from corpusflow.sources.tables import read_table
 
 N_TOPICS = 20
 SEED = 324
+MODEL = "post_topic_weights"  # kind of the stored versions
 
 
 @dataclass
@@ -33,12 +33,15 @@ class TopicRun:
     path: str
     vocab: DataFrame          # (term, term_id, tf, df)
     vectors: DataFrame        # (post_id, split, features) of posts kept in the matrix
-    model: LocalLDAModel
+    model: TopicModel
 
 
-def lda(k: int = N_TOPICS, max_iter: int = 15, subsampling: float = 0.5, seed: int = SEED) -> LDA:
-    return LDA(k=k, optimizer="online", maxIter=max_iter, subsamplingRate=subsampling, seed=seed,
-               featuresCol="features")
+def fit_train_topics(vocab: DataFrame, vectors: DataFrame, ks: tuple[int, ...] = (N_TOPICS,)) -> list[TopicModel]:
+    """A model of the train posts for each number of topics in ``ks``."""
+    n_terms, train = vocab.count(), deal_documents(vectors.where(F.col("split") == "train"))
+    fitted = [fit_topics(train, n_terms, k, seed=SEED) for k in ks]
+    train.unpersist()
+    return fitted
 
 
 def prepare_topic_inputs(spark: SparkSession, tables: str, out_dir: str):
@@ -61,11 +64,10 @@ def fit_topic_model(spark: SparkSession, tables: str, out_dir: str | None = None
     """
     stored = out_dir is None
     basis = models.fingerprint(read_table(spark, tables, "posts")) if stored else ""
-    out_dir = out_dir or models.new_version(spark, "post_topics", tables)
+    out_dir = out_dir or models.new_version(spark, MODEL, tables)
     vocab, vectors = prepare_topic_inputs(spark, tables, out_dir)
-    model = lda(k).fit(vectors.where(F.col("split") == "train"))
-    model.save(f"{out_dir}/model")
-    model = LocalLDAModel.load(f"{out_dir}/model")
+    model, = fit_train_topics(vocab, vectors, (k,))
+    model.save(spark, f"{out_dir}/topics")
     doc_topics(model, vectors.where(F.col("split") == "train")).write.parquet(f"{out_dir}/doc_topics")
     if stored:
         models.mark_complete(spark, out_dir, basis)
@@ -75,12 +77,12 @@ def fit_topic_model(spark: SparkSession, tables: str, out_dir: str | None = None
 def load_topic_run(spark: SparkSession, path: str) -> TopicRun:
     """A fitted run stored under ``path``."""
     return TopicRun(path, spark.read.parquet(f"{path}/vocabulary_table"), spark.read.parquet(f"{path}/vectors"),
-                    LocalLDAModel.load(f"{path}/model"))
+                    TopicModel.load(spark, f"{path}/topics"))
 
 
 def topic_run(spark: SparkSession, tables: str) -> TopicRun:
     """The stored topic model of the posts of ``tables`` as they are now; one is fitted if there is none."""
-    path = models.latest_version(spark, "post_topics", tables, models.fingerprint(read_table(spark, tables, "posts")))
+    path = models.latest_version(spark, MODEL, tables, models.fingerprint(read_table(spark, tables, "posts")))
     return load_topic_run(spark, path) if path else fit_topic_model(spark, tables)
 
 
@@ -96,7 +98,7 @@ def current_vectors(spark: SparkSession, tables: str, run: TopicRun, min_known:
     return vectors.where(known > min_known).select("post_id", tx.split_of("post_id").alias("split"), "features")
 
 
-def doc_topics(model: LocalLDAModel, vectors: DataFrame, cutoff: float = 0.01) -> DataFrame:
+def doc_topics(model: TopicModel, vectors: DataFrame, cutoff: float = 0.01) -> DataFrame:
     """(post_id, topic, proportion) for shares at or above ``cutoff``."""
     mix = tp.mixtures(model, vectors)
     return (mix.select("post_id", F.posexplode("topic_weights").alias("topic", "proportion"))
@@ -116,17 +118,12 @@ def fit_post_topics_validated(spark: SparkSession, tables: str, grid=(10, 20, 30
     keep (and save) the lowest."""
     out_dir = out_dir or run_dir(spark, "post_topics_validated")
     grid = tuple(sorted(set(grid) | {N_TOPICS}))
-    _, vectors = prepare_topic_inputs(spark, tables, out_dir)
-    train = vectors.where(F.col("split") == "train")
+    vocab, vectors = prepare_topic_inputs(spark, tables, out_dir)
+    fitted = fit_train_topics(vocab, vectors, grid)
     validation = vectors.where(F.col("split") == "validation")
-    scores = []
-    models = []
-    for i, k in enumerate(grid):
-        model = lda(k).fit(train)
-        scores.append((i, k, float(model.logPerplexity(validation))))
-        models.append(model)
+    scores = [(i, k, log_perplexity(model, validation)) for i, (k, model) in enumerate(zip(grid, fitted))]
     best = min(scores, key=lambda s: (s[2], s[0]))
-    models[best[0]].save(f"{out_dir}/chosen_model")
+    fitted[best[0]].save(spark, f"{out_dir}/chosen_model")
     rows = [(i, k, p, i == best[0]) for i, k, p in scores]
     return spark.createDataFrame(rows, "candidate int, n_topics int, validation_log_perplexity double, chosen boolean")
 
@@ -170,7 +167,7 @@ def pivot_doc_topics(spark: SparkSession, tables: str, post_ids: list[int] | Non
     names = [f"post_{p}" for p in post_ids]
     chosen = shares.where(F.col("post_id").isin(post_ids)).withColumn(
         "doc", F.concat(F.lit("post_"), F.col("post_id").cast("string")))
-    topics = spark.range(run.model.getK()).select(F.col("id").cast("int").alias("topic"))
+    topics = spark.range(len(run.model.weights)).select(F.col("id").cast("int").alias("topic"))
     wide = chosen.groupBy("topic").pivot("doc", names).avg("proportion")
     return topics.join(wide, "topic", "left").select("topic", *names)
 
@@ -223,9 +220,9 @@ def topic_coherence(spark: SparkSession, tables: str) -> DataFrame:
 def save_load_topic_model(spark: SparkSession, tables: str) -> DataFrame:
     """Infer test posts with a model as fitted, and again with everything reloaded in a new session."""
     path = run_dir(spark, "saved_topics")
-    _, vectors = prepare_topic_inputs(spark, tables, path)
-    model = lda().fit(vectors.where(F.col("split") == "train"))
-    model.save(f"{path}/model")
+    vocab, vectors = prepare_topic_inputs(spark, tables, path)
+    model, = fit_train_topics(vocab, vectors)
+    model.save(spark, f"{path}/topics")
     fitted = tp.mixtures(model, vectors.where(F.col("split") == "test")).withColumnRenamed(
         "topic_weights", "weights_saved")
     again = load_topic_run(spark.newSession(), path)

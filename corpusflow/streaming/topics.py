@@ -10,12 +10,12 @@ that Spark replays after a failure replaces its own rows and nothing repeats.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import lemmas
 from corpusflow.operators import topics as tp
+from corpusflow.operators.lda import TopicModel
 from corpusflow.plans import posts as ps
 from corpusflow.sources.tables import read_stream_table
 
@@ -26,7 +26,7 @@ def saved_topic_featurizer(spark: SparkSession, model_dir: str):
     vocab = spark.read.parquet(f"{model_dir}/vocabulary_table")
     vectorizer = tp.vectorizer(tp.vocabulary_terms(vocab))  # bounded by the vocabulary cap
     lemma_table = spark.read.parquet(f"{model_dir}/lemma_map")
-    model = LocalLDAModel.load(f"{model_dir}/model")
+    model = TopicModel.load(spark, f"{model_dir}/topics")
 
     def infer(posts: DataFrame) -> DataFrame:
         decoded = ps.decode_posts(posts)
