@@ -179,7 +179,7 @@ def _moved_prior(prior: np.ndarray, log_shares: np.ndarray, n: float, step: floa
 
 def deal_documents(vectors: DataFrame) -> DataFrame:
     """(ids, counts) of all documents, kept in memory and dealt evenly to tasks; unpersist it after the fits."""
-    tasks = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-vectors.count() // DOCS_A_TASK))
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-vectors.count() // DOCS_A_TASK))
     return word_counts(vectors).repartition(tasks).cache()
 
 

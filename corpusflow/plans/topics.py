@@ -1,8 +1,9 @@
 """Topic jobs on newsgroup posts: fit, validate, infer, inspect and score topics.
 
-The model is an online LDA over count vectors of the capped train vocabulary.  A fitted run stores everything needed to reuse the model in a
-later job or a stream: the model, the vocabulary and the small lemma map that
-matters for counting against that vocabulary.
+The model is an online LDA over count vectors of the capped train vocabulary.
+A fitted run stores everything needed to reuse the model in a later job or a
+stream: the model, the vocabulary and the small lemma map that matters for
+counting against that vocabulary.
 """
 
 from __future__ import annotations
