@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,6 +229,19 @@ def test_backoff_scores_match_a_plain_model(odd_docs):
     assert np.allclose(found, wanted, atol=1e-3)
 
 
+def test_triples_of_unknown_pairs_are_not_counted():
+    # Made-up texts: the first two share one passage, the third shares nothing.
+    texts = pa.table({"block": [0] * 3, "text": ["a b c d e", "x b c d y", "p q r s t"]})
+    pairs = backoff._add_up(backoff._send_short(1)(texts))
+    sent = backoff._send_long(1)(texts, pairs)
+    assert [backoff.unpack(n).tolist() for n in sent["n"].to_pylist()] == [[2]]  # "b c d" alone, seen twice
+
+
+def test_packed_numbers_read_back():
+    for numbers in ([], [0], [1, 255, 256, 2**63 + 5]):
+        assert backoff.unpack(backoff.pack(np.array(numbers, np.uint64))).tolist() == numbers
+
+
 def test_shuffled_words_score_lower(spark):
     # Made-up sentences, and one with its words out of order.
     usual = "the old harbour was silent in winter and the market stayed open until evening"
