@@ -90,3 +90,12 @@ def test_split_is_stable(spark):
 ])
 def test_porter2(word, expected):
     assert stem(word) == expected
+
+
+def test_documents_are_stemmed_without_a_shuffle(spark):
+    from corpusflow.plans.reviews import stem_tokens
+    docs = spark.createDataFrame([(1, ["running", "dogs", "running"], ["cats"]), (2, [], None), (None, ["easily"], ["dogs"]), (1, ["x"], [])],
+                                 "id long, a array<string>, b array<string>")
+    stemmed = stem_tokens(docs, "id", ["a", "b"])
+    assert [tuple(r) for r in stemmed.collect()] == [(1, "run dog run", "cat"), (2, "", ""), (None, "easili", "dog"), (1, "x", "")]
+    assert "Exchange" not in stemmed._jdf.queryExecution().executedPlan().toString()
